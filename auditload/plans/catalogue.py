@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditload.operators import reports
+from auditload.operators import discovery, numbering, quality, reports, transitions
 from auditload.plans import params
 from auditload.sources.tables import TableFolder
 
@@ -108,3 +108,142 @@ def stuck_running_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def job_health_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.job_health_report(_tables(spark, folder).ledger)
+
+
+# ---------------------------------------------------------------- discovery
+
+
+def _final(t: TableFolder) -> params.JobChoice:
+    return params.final_job(t.registry, t.ledger)
+
+
+def pending_items(spark: SparkSession, folder: str) -> DataFrame:
+    return discovery.pending_items(_tables(spark, folder).ledger)
+
+
+def source_items(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return discovery.source_items(t.sources, _final(t).source)
+
+
+def pending_source_items(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return discovery.pending_source_items(t.sources, t.ledger, _final(t).source)
+
+
+def discover_items(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return discovery.discover_items(t.sources, t.ledger, _final(t).source)
+
+
+def unregistered_items(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    choice = _final(t)
+    return discovery.unregistered_items(t.sources, t.ledger, choice.source, choice.job)
+
+
+def pending_records(spark: SparkSession, folder: str) -> DataFrame:
+    return discovery.pending_records(_tables(spark, folder).ledger)
+
+
+def batch_rows(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    choice = _final(t)
+    return discovery.batch_rows(t.sources, t.ledger, choice.source, job=choice.job)
+
+
+def assign_batches(spark: SparkSession, folder: str) -> DataFrame:
+    return numbering.assign_batches(_tables(spark, folder).ledger, size=100)
+
+
+# ---------------------------------------------------------------- transitions
+
+
+def finalize_items(spark: SparkSession, folder: str) -> DataFrame:
+    ledger = _tables(spark, folder).ledger
+    return transitions.finalize(ledger, params.ledger_clock(ledger))
+
+
+def reset_processed(spark: SparkSession, folder: str) -> DataFrame:
+    return transitions.reset_processed(_tables(spark, folder).ledger)
+
+
+def requeue_failed_items(spark: SparkSession, folder: str) -> DataFrame:
+    ledger = _tables(spark, folder).ledger
+    return transitions.requeue_failed(ledger, params.ledger_clock(ledger))
+
+
+def record_failures(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return transitions.record_failures(t.ledger, t.failures, params.ledger_clock(t.ledger))
+
+
+def mark_running(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    choice = _final(t)
+    first = reports.pending_batches(t.ledger, choice.job).select("batch_no").first()
+    batches = [] if first is None else [first["batch_no"]]
+    return transitions.mark_running(t.ledger, batches, "load", params.ledger_clock(t.ledger), job=choice.job)
+
+
+def purge_processed_staging_rows(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    staging = params.chg_job(t.registry, t.ledger).target
+    return transitions.purge_processed_rows(t.targets.where(F.col("target_table") == staging))
+
+
+# ---------------------------------------------------------------- quality
+
+
+def target_count_pending(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return quality.target_count_pending(t.targets, t.ledger, _final(t).target)
+
+
+def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    choice = _final(t)
+    return quality.reconcile_counts(t.sources, t.targets, choice.source, choice.target)
+
+
+def fill_ledger_counts(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    choice = _final(t)
+    return quality.fill_ledger_counts(t.registry, t.ledger, t.sources, t.targets, choice.job, choice.target)
+
+
+def check_ledger_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.ledger_constraint_violations(_tables(spark, folder).ledger)
+
+
+def check_registry_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.registry_constraint_violations(_tables(spark, folder).registry)
+
+
+def ledger_changes(spark: SparkSession, folder: str) -> DataFrame:
+    feed = _tables(spark, folder).feed
+    v1, v2 = quality.feed_versions(feed)
+    return quality.ledger_changes(feed, v1, v2)
+
+
+def close_fully_loaded_items(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    job = params.multi_target_job(t.registry, t.ledger).job
+    return quality.close_fully_loaded_items(t.registry, t.ledger, t.targets, job)
+
+
+def orphan_ledger_items(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return quality.orphan_ledger_items(t.registry, t.ledger, t.sources)
+
+
+def duplicate_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_registrations(_tables(spark, folder).ledger)
+
+
+def source_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.source_duplicate_rows(_tables(spark, folder).sources)
+
+
+def late_source_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_source_rows(_tables(spark, folder).sources, lag_days=1)

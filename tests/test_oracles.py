@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from auditload.operators import reports
+from auditload.operators import discovery, numbering, quality, reports, transitions
 from auditload.plans import catalogue
 from conftest import assert_same_rows, duck_over, duck_rows, scale_folder, spark_rows
 
@@ -34,6 +34,33 @@ CASES = {
     "top_errors": (catalogue.top_errors, reports.TOP_ERRORS_SQL, True),
     "stuck_running_items": (catalogue.stuck_running_items, reports.STUCK_RUNNING_ITEMS_SQL, False),
     "job_health_report": (catalogue.job_health_report, reports.JOB_HEALTH_REPORT_SQL, False),
+    "pending_items": (catalogue.pending_items, discovery.PENDING_ITEMS_SQL, False),
+    "source_items": (catalogue.source_items, discovery.SOURCE_ITEMS_SQL, False),
+    "pending_source_items": (catalogue.pending_source_items, discovery.PENDING_SOURCE_ITEMS_SQL, False),
+    "discover_items": (catalogue.discover_items, discovery.DISCOVER_ITEMS_SQL, False),
+    "unregistered_items": (catalogue.unregistered_items, discovery.UNREGISTERED_ITEMS_SQL, False),
+    "pending_records": (catalogue.pending_records, discovery.PENDING_RECORDS_SQL, False),
+    "batch_rows": (catalogue.batch_rows, discovery.BATCH_ROWS_SQL, False),
+    "assign_batches": (catalogue.assign_batches, numbering.ASSIGN_BATCHES_SQL, False),
+    "finalize_items": (catalogue.finalize_items, transitions.FINALIZE_ITEMS_SQL, False),
+    "reset_processed": (catalogue.reset_processed, transitions.RESET_PROCESSED_SQL, False),
+    "requeue_failed_items": (catalogue.requeue_failed_items, transitions.REQUEUE_FAILED_ITEMS_SQL, False),
+    "record_failures": (catalogue.record_failures, transitions.RECORD_FAILURES_SQL, False),
+    "mark_running": (catalogue.mark_running, transitions.MARK_RUNNING_SQL, False),
+    "purge_processed_staging_rows": (
+        catalogue.purge_processed_staging_rows, transitions.PURGE_PROCESSED_STAGING_ROWS_SQL, False),
+    "target_count_pending": (catalogue.target_count_pending, quality.TARGET_COUNT_PENDING_SQL, False),
+    "reconcile_counts": (catalogue.reconcile_counts, quality.RECONCILE_COUNTS_SQL, False),
+    "fill_ledger_counts": (catalogue.fill_ledger_counts, quality.FILL_LEDGER_COUNTS_SQL, False),
+    "check_ledger_constraints": (catalogue.check_ledger_constraints, quality.CHECK_LEDGER_CONSTRAINTS_SQL, False),
+    "check_registry_constraints": (
+        catalogue.check_registry_constraints, quality.CHECK_REGISTRY_CONSTRAINTS_SQL, False),
+    "ledger_changes": (catalogue.ledger_changes, quality.LEDGER_CHANGES_SQL, False),
+    "close_fully_loaded_items": (catalogue.close_fully_loaded_items, quality.CLOSE_FULLY_LOADED_ITEMS_SQL, False),
+    "orphan_ledger_items": (catalogue.orphan_ledger_items, quality.ORPHAN_LEDGER_ITEMS_SQL, False),
+    "duplicate_registrations": (catalogue.duplicate_registrations, quality.DUPLICATE_REGISTRATIONS_SQL, False),
+    "source_duplicate_rows": (catalogue.source_duplicate_rows, quality.SOURCE_DUPLICATE_ROWS_SQL, False),
+    "late_source_rows": (catalogue.late_source_rows, quality.LATE_SOURCE_ROWS_SQL, False),
 }
 
 
