@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditload.operators import discovery, numbering, quality, reports, transitions
-from auditload.plans import params
-from auditload.sources.tables import TableFolder
+from auditload import schema as S
+from auditload.operators import discovery, numbering, quality, registry, reports, transitions
+from auditload.plans import jobs, load, params, staging_ops
+from auditload.plans.workspace import Workspace
+from auditload.sources import sinks
+from auditload.sources.tables import TableFolder, table_path
 
 
 def _tables(spark: SparkSession, folder: str) -> TableFolder:
@@ -159,9 +162,17 @@ def assign_batches(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- transitions
 
 
+def _next_state(spark: SparkSession, folder: str, purpose: str, transition) -> DataFrame:
+    """Copy the ledger to a workspace, publish transition(ledger) as its next state, read it back."""
+    t = _tables(spark, folder)
+    ws = Workspace(spark, purpose)
+    name = ws.save(t.ledger, "audit_ledger")
+    sinks.publish_version(spark, transition(spark.table(name), params.ledger_clock(t.ledger)), name, ws.root)
+    return spark.table(name)
+
+
 def finalize_items(spark: SparkSession, folder: str) -> DataFrame:
-    ledger = _tables(spark, folder).ledger
-    return transitions.finalize(ledger, params.ledger_clock(ledger))
+    return _next_state(spark, folder, "finalize", lambda ledger, now: staging_ops.finalize_with_report(ledger, now))
 
 
 def reset_processed(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,8 +180,7 @@ def reset_processed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def requeue_failed_items(spark: SparkSession, folder: str) -> DataFrame:
-    ledger = _tables(spark, folder).ledger
-    return transitions.requeue_failed(ledger, params.ledger_clock(ledger))
+    return _next_state(spark, folder, "requeue", transitions.requeue_failed)
 
 
 def record_failures(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,10 +196,6 @@ def mark_running(spark: SparkSession, folder: str) -> DataFrame:
     return transitions.mark_running(t.ledger, batches, "load", params.ledger_clock(t.ledger), job=choice.job)
 
 
-def purge_processed_staging_rows(spark: SparkSession, folder: str) -> DataFrame:
-    t = _tables(spark, folder)
-    staging = params.chg_job(t.registry, t.ledger).target
-    return transitions.purge_processed_rows(t.targets.where(F.col("target_table") == staging))
 
 
 # ---------------------------------------------------------------- quality
@@ -247,3 +253,160 @@ def source_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_source_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_source_rows(_tables(spark, folder).sources, lag_days=1)
+
+
+# ---------------------------------------------------------------- registry
+
+
+def job_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    choice = _final(t)
+    return registry.job_lookup(t.registry, choice.job, choice.source)
+
+
+def job_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return registry.job_by_name(t.registry, _final(t).job)
+
+
+# ---------------------------------------------------------------- writing jobs
+
+
+def _run_tables(spark: SparkSession, t: TableFolder, ws: Workspace, with_targets: bool = True) -> jobs.RunTables:
+    """Writable copies of the ledger, the targets and the batch results in a workspace."""
+    ledger = ws.save(t.ledger, "audit_ledger")
+    results = ws.save(t.batch_results, "batch_results")
+    targets: dict[str, str] = {}
+    if with_targets:
+        names = [r["target_table"] for r in t.registry.select("target_table").distinct().collect()]
+        for i, name in enumerate(sorted(n for n in names if n is not None)):
+            rows = t.targets.where(F.col("target_table") == name)
+            targets[name] = ws.save(rows.select(*S.TARGET_COLUMNS, "processed_flag"), f"target_{i}")
+    return jobs.RunTables(
+        registry=table_path(t.folder, "job_registry"),
+        ledger=ledger,
+        sources=table_path(t.folder, "source_rows"),
+        batch_results=results,
+        targets=targets,
+    )
+
+
+def register_new_items(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    choice = _final(t)
+    ws = Workspace(spark, "register")
+    tables = _run_tables(spark, t, ws, with_targets=False)
+    rows, _ = jobs.register_new_items(spark, tables, choice.job, choice.source, params.ledger_clock(t.ledger))
+    return rows
+
+
+def _load_target(spark: SparkSession, folder: str, route: str) -> DataFrame:
+    t = _tables(spark, folder)
+    choice = _final(t) if route == S.KIND_FINAL else params.chg_job(t.registry, t.ledger)
+    if registry.target_route(t.registry, choice.job, choice.target) != route:
+        raise ValueError(f"target {choice.target!r} of job {choice.job!r} does not load as {route}")
+    ws = Workspace(spark, f"load_{route.lower()}")
+    tables = _run_tables(spark, t, ws)
+    target = tables.target(choice.target)
+    ledger = spark.table(tables.ledger)
+    items = load.loadable_items(ledger, choice.job).checkpoint(eager=True)
+    sources = t.sources
+    if route == S.KIND_FINAL:
+        rows = load.final_load_rows(sources, ledger, spark.table(target), choice.job, choice.source, choice.target)
+    else:
+        rows = load.chg_load_rows(sources, ledger, choice.job, choice.source, choice.target)
+    now = params.ledger_clock(t.ledger)
+    outcome = load.load_batches(rows, items, target, route, "catalogue-run", choice.job, now)
+    sinks.append(outcome.results, tables.batch_results)
+    if route == S.KIND_FINAL:
+        return outcome.loaded.select(*S.TARGET_COLUMNS)
+    return spark.table(target).select(*S.TARGET_COLUMNS, "processed_flag")
+
+
+def load_final_target(spark: SparkSession, folder: str) -> DataFrame:
+    return _load_target(spark, folder, S.KIND_FINAL)
+
+
+def load_chg_target(spark: SparkSession, folder: str) -> DataFrame:
+    return _load_target(spark, folder, S.KIND_CHG)
+
+
+def purge_chg_staging(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    target = params.chg_job(t.registry, t.ledger).target
+    ws = Workspace(spark, "purge")
+    staging = ws.save(t.targets.where(F.col("target_table") == target), "staging")
+    return staging_ops.purge_staging(spark, t.registry, target, staging, mode="DELETE")
+
+
+def retention_purge(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    ws = Workspace(spark, "retention")
+    ledger_name = ws.save(t.ledger, "audit_ledger")
+    purged_name = ws.name("purged_items")
+    now = params.ledger_clock(t.ledger)
+    staging_ops.apply_retention(spark, ledger_name, purged_name, now, days=30, root=ws.root)
+    return spark.table(ledger_name)
+
+
+def write_ledger_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    ws = Workspace(spark, "partitioned")
+    path = sinks.write_partitioned(sinks.ledger_with_audit_date(t.ledger), ws.path("audit_ledger"), "audit_date")
+    return spark.read.parquet(path).select(*S.LEDGER_COLUMNS, "audit_date")
+
+
+def compact_table(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    ws = Workspace(spark, "compact")
+    name = ws.save(t.targets, "target_rows")
+    sinks.compact(spark, name, ws.root)
+    return spark.table(name)
+
+
+def create_control_tables(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    ws = Workspace(spark, "control")
+    namespace = ws.db
+    sinks.create_control_tables(spark, namespace)
+    sinks.append(t.registry, f"{namespace}.job_registry")
+    sinks.append(t.ledger, f"{namespace}.audit_ledger")
+    return sinks.create_control_tables(spark, namespace)
+
+
+def purge_processed_staging_rows(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    target = params.chg_job(t.registry, t.ledger).target
+    ws = Workspace(spark, "staging_rows")
+    staging = ws.save(t.targets.where(F.col("target_table") == target), "staging")
+    kept = transitions.purge_processed_rows(spark.table(staging))
+    sinks.publish_version(spark, kept, staging, ws.root)
+    return spark.table(staging)
+
+
+def run_audited_load(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    choice = _final(t)
+    ws = Workspace(spark, "run")
+    tables = _run_tables(spark, t, ws)
+    return jobs.run_audited_load(spark, tables, choice.job, choice.source, params.ledger_clock(t.ledger))
+
+
+def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """A run stopped after loading, then rerun: per item, source rows against FINAL target rows."""
+    t = _tables(spark, folder)
+    choice = _final(t)
+    ws = Workspace(spark, "resume")
+    tables = _run_tables(spark, t, ws)
+    now = params.ledger_clock(t.ledger)
+    jobs.run_audited_load(spark, tables, choice.job, choice.source, now, stop_after_load=True)
+    jobs.run_audited_load(spark, tables, choice.job, choice.source, now)
+    return quality.reconcile_counts(t.sources, spark.table(tables.target(choice.target)), choice.source, choice.target)
+
+
+def drain_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    choice = _final(t)
+    ws = Workspace(spark, "drain")
+    tables = _run_tables(spark, t, ws)
+    return jobs.drain_backlog(spark, tables, choice.job, choice.source, params.ledger_clock(t.ledger), max_rounds=3)

@@ -1,20 +1,19 @@
-"""Shared fixtures: one local Spark session, the test tables and a DuckDB comparer.
+"""Shared fixtures: one local Spark session and the test tables.
 
 The folder holding sf0.001, sf0.01, sf0.1 and odd comes from TEST_DATA_DIR.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from auditload.session import local_session
-from auditload.sources.tables import TABLE_NAMES, table_path
+from rowcompare import assert_same_rows, duck_over, duck_rows, spark_rows
+
+__all__ = ["assert_same_rows", "duck_over", "duck_rows", "spark_rows", "data_dir", "scale_folder"]
 
 
 def data_dir() -> str:
@@ -32,47 +31,3 @@ def spark():
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="auditload-test-"))
     yield session
     session.stop()
-
-
-def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with every table of the folder as a view under its name."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
-        path = table_path(folder, name)
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(value):
-    if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
-    if isinstance(value, dict):
-        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
-    if isinstance(value, dt.datetime) and value.tzinfo is not None:
-        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return value
-
-
-def _sort_key(row):
-    return tuple((v is None, repr(v)) for v in row)
-
-
-def spark_rows(df) -> list[tuple]:
-    return [tuple(_norm(v) for v in r) for r in df.collect()]
-
-
-def duck_rows(con, sql: str) -> list[tuple]:
-    return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False):
-    if not ordered:
-        actual = sorted(actual, key=_sort_key)
-        expected = sorted(expected, key=_sort_key)
-    assert len(actual) == len(expected), (len(actual), len(expected))
-    for a, e in zip(actual, expected):
-        assert a == e, (a, e)
