@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditload import schema as S
-from auditload.operators import discovery, numbering, quality, registry, reports, transitions
+from auditload.operators import discovery, estimates, models, numbering, quality, registry, reports, transitions
 from auditload.plans import jobs, load, params, staging_ops
 from auditload.plans.workspace import Workspace
 from auditload.sources import sinks
 from auditload.sources.tables import TableFolder, table_path
+from auditload.streaming import jobs as stream_jobs
+from auditload.streaming import sinks as stream_sinks
 
 
 def _tables(spark: SparkSession, folder: str) -> TableFolder:
@@ -410,3 +412,93 @@ def drain_backlog(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace(spark, "drain")
     tables = _run_tables(spark, t, ws)
     return jobs.drain_backlog(spark, tables, choice.job, choice.source, params.ledger_clock(t.ledger), max_rounds=3)
+
+
+# ---------------------------------------------------------------- estimates and models
+
+
+def approx_distinct_items(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_distinct_items(_tables(spark, folder).sources)
+
+
+def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_duration_quantiles(_tables(spark, folder).ledger)
+
+
+def approx_top_error_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.top_error_codes(_tables(spark, folder).failures, k=5)
+
+
+def duration_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.duration_outliers(_tables(spark, folder).ledger)
+
+
+def predict_item_failure(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return models.predict_item_failure(t.ledger, t.sources)
+
+
+def forecast_daily_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    return models.forecast_daily_registrations(_tables(spark, folder).ledger)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _run_stream(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_item_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    ws = Workspace(spark, "stream_counts")
+    sources = stream_sinks.stream_table_file(spark, table_path(folder, "source_rows"))
+    _run_stream(stream_jobs.item_row_counts(sources, ws.path("counts"), ws.path("checkpoint")))
+    return stream_sinks.read_upserted(spark, ws.path("counts")).select("source_table", "item_id", "rows", "last_load_ts")
+
+
+def stream_ledger_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    ws = Workspace(spark, "stream_state")
+    feed = stream_sinks.stream_table_file(spark, table_path(folder, "ledger_feed"))
+    _run_stream(stream_jobs.ledger_current_state(feed, ws.path("state"), ws.path("checkpoint")))
+    return stream_jobs.current_state_rows(spark, ws.path("state"))
+
+
+def stream_register_new_items(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    choice = _final(t)
+    ws = Workspace(spark, "stream_register")
+    ledger = ws.save(t.ledger, "audit_ledger")
+    before = numbering.max_audit_id(spark.table(ledger))
+    sources = stream_sinks.stream_table_file(spark, table_path(folder, "source_rows"))
+    now = params.ledger_clock(t.ledger)
+    _run_stream(stream_jobs.register_new_items(sources, ledger, choice.job, choice.source, now, ws.path("checkpoint")))
+    spark.catalog.refreshTable(ledger)
+    return spark.table(ledger).where(F.col("audit_id") > before).select(*stream_jobs.LEDGER_STREAM_COLUMNS)
+
+
+def stream_failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    ws = Workspace(spark, "stream_alerts")
+    failures = stream_sinks.stream_table_file(spark, table_path(folder, "item_failures"))
+    _run_stream(stream_jobs.failure_alerts(failures, ws.path("alerts"), ws.path("checkpoint"), threshold=3))
+    return stream_sinks.read_upserted(spark, ws.path("alerts")).select("job_name", "item_id", "failures", "alert_at")
+
+
+def stream_hourly_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    ws = Workspace(spark, "stream_hourly")
+    sources = stream_sinks.stream_table_file(spark, table_path(folder, "source_rows"))
+    _run_stream(stream_jobs.hourly_arrivals(sources, ws.path("hours"), ws.path("checkpoint")))
+    if not _path_exists(spark, ws.path("hours")):
+        return sources.sparkSession.read.parquet(table_path(folder, "source_rows")).select(
+            "source_table", F.lit(None).cast("timestamp_ntz").alias("hour_start"),
+            F.lit(None).cast("timestamp_ntz").alias("hour_end"),
+            F.lit(0).cast("bigint").alias("rows"), F.lit(0).cast("bigint").alias("late_rows"),
+        ).where(F.lit(False))
+    return spark.read.parquet(ws.path("hours"))
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -56,6 +56,7 @@ def append(df: DataFrame, table: str, partition_by: list[str] | None = None) ->
         writer.parquet(table)
     else:
         _aligned(counted, table).write.insertInto(table)
+        df.sparkSession.catalog.refreshTable(table)
     return int(obs.get.get("rows", 0))
 
 
@@ -66,6 +67,7 @@ def replace_contents(df: DataFrame, table: str) -> int:
         counted.write.mode("overwrite").parquet(table)
     else:
         _aligned(counted, table).write.insertInto(table, overwrite=True)
+        df.sparkSession.catalog.refreshTable(table)
     return int(obs.get.get("rows", 0))
 
 
