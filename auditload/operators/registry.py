@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from auditload.functions import equals, is_active, is_chg_kind
+from auditload import schema as S
+from auditload.functions import equals, is_active, is_chg_kind, ts_lit
 from auditload.plans.params import FINAL_JOB_SQL
 
 LOOKUP_COLUMNS = ["job_name", "source_table", "target_table", "target_kind", "description"]
@@ -73,3 +75,15 @@ def target_route(registry: DataFrame, job: str, target_table: str) -> str:
     if not rows:
         raise JobNotRegistered(f"target {target_table!r} is not registered for job {job!r}")
     return "CHG" if any(r["chg"] for r in rows) else "FINAL"
+
+
+def registry_rows(rows: DataFrame, now) -> DataFrame:
+    """Registry-shaped rows: omitted columns take defaults (active 'Y', both timestamps now) or NULL."""
+    defaults = {"active_flag": F.lit(S.ACTIVE_YES), "create_ts": ts_lit(now), "update_ts": ts_lit(now)}
+    present = set(rows.columns)
+    return rows.select(
+        *[
+            (F.col(f.name) if f.name in present else defaults.get(f.name, F.lit(None))).cast(f.dataType).alias(f.name)
+            for f in S.REGISTRY_SCHEMA.fields
+        ]
+    )

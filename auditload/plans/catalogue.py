@@ -18,6 +18,7 @@ from auditload.plans import jobs, load, params, staging_ops
 from auditload.plans.workspace import Workspace
 from auditload.sources import sinks
 from auditload.sources.tables import TableFolder, table_path
+from auditload.sources.tables import scan_table as scan
 from auditload.streaming import jobs as stream_jobs
 from auditload.streaming import sinks as stream_sinks
 
@@ -502,3 +503,34 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+# ---------------------------------------------------------------- building blocks
+
+
+def scan_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The source rows, read by location the way a run reads any source table."""
+    return scan(spark, table_path(folder, "source_rows"))
+
+
+def new_ledger_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Pending ledger rows for the busiest job's unregistered items, before numbering."""
+    t = _tables(spark, folder)
+    choice = _final(t)
+    ids = discovery.unregistered_items(t.sources, t.ledger, choice.source, choice.job)
+    return discovery.new_ledger_rows(ids, choice.job, params.ledger_clock(t.ledger))
+
+
+def process_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every loadable batch of the busiest job into its FINAL target; one result row per batch."""
+    t = _tables(spark, folder)
+    choice = _final(t)
+    ws = Workspace(spark, "process")
+    tables = _run_tables(spark, t, ws)
+    ledger = spark.table(tables.ledger)
+    items = load.loadable_items(ledger, choice.job).checkpoint(eager=True)
+    target = tables.target(choice.target)
+    rows = load.final_load_rows(t.sources, ledger, spark.table(target), choice.job, choice.source, choice.target)
+    outcome = load.load_batches(rows, items, target, S.KIND_FINAL, "process-batches", choice.job,
+                                params.ledger_clock(t.ledger))
+    return outcome.results
