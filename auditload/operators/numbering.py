@@ -12,10 +12,13 @@ positions into dense numbers in key order.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditload.functions import is_pending, matches_optional
+from auditload.plans.params import FINAL_JOB_SQL
 from auditload.session import work_root
 
 _POSITION_MASK = (1 << 33) - 1
@@ -91,3 +94,174 @@ k AS (SELECT item_id, row_number() OVER (ORDER BY item_id) AS k FROM (SELECT DIS
 SELECT c.audit_id, c.item_id, CAST((SELECT h FROM h) + 1 + (k.k - 1) // 100 AS INTEGER) AS batch_no
 FROM c JOIN k ON c.item_id = k.item_id
 """
+
+
+# ---------------------------------------------------------------- batches bounded by weight
+#
+# Greedy packing in item order: an item joins the open batch if the batch's
+# weight plus its own stays within the limit, else it opens the next batch.
+# With prefix sums P (P_i = w_1 + ... + w_i) a batch opened at item a ends at
+# the last item j with P_j <= P_(a-1) + limit (at least a itself), so the
+# batch openings form a chain a -> next(a).  Items are range partitioned in
+# item order; each partition works out, for every way a batch carried in from
+# the left could end inside it, where its own chain of openings continues and
+# how many batches it opens.  Those summaries hold one row per distinct prefix
+# value within one limit of the partition start; resolving them left to right
+# on the driver gives every partition its entry point and first batch number,
+# and a second partition-local pass numbers the items.
+
+_SUMMARY_SCHEMA = "part int, entry long, prev_weight long, exit long, exit_prev_weight long, opened long"
+_OUT_SCHEMA = "item_id string, weight long, batch_no int"
+
+
+def _chain(prev: np.ndarray, total: np.ndarray, limit: int) -> np.ndarray:
+    """Local index of the next batch opening after a batch opened at each item (n if beyond)."""
+    last_fit = np.searchsorted(total, prev + limit, side="right") - 1
+    return np.maximum(np.arange(len(prev)), last_fit) + 1
+
+
+def _partition_frame(batches) -> pd.DataFrame:
+    frames = list(batches)
+    return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
+
+
+def weighted_batches(items: DataFrame, limit: int, first_batch: int, partitions: int | None = None) -> DataFrame:
+    """Greedy batches of items (``item_id``, ``weight``) bounded by total weight, in item_id order.
+
+    An item heavier than the limit gets a batch of its own.  Batches are
+    numbered from ``first_batch``.
+    """
+    if limit < 1:
+        raise ValueError("weight limit must be at least 1")
+    spark = items.sparkSession
+    work_root(spark)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        items.select("item_id", F.col("weight").cast("long").alias("weight"))
+        .repartitionByRange(n_parts, "item_id")
+        .sortWithinPartitions("item_id")
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    sizes = {
+        r["_part"]: (r["n"], r["w"])
+        for r in ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("w")).collect()
+    }
+    offsets, running = {}, 0
+    for p in sorted(sizes):
+        offsets[p] = running
+        running += sizes[p][1]
+
+    def summarize(batches):
+        pdf = _partition_frame(batches)
+        if pdf.empty:
+            return
+        part = int(pdf["_part"].iloc[0])
+        w = pdf["weight"].to_numpy(dtype=np.int64)
+        total = offsets[part] + np.cumsum(w)
+        prev = total - w
+        nxt = _chain(prev, total, limit)
+        n = len(w)
+        exit_, opened = np.empty(n, dtype=np.int64), np.empty(n, dtype=np.int64)
+        for a in range(n - 1, -1, -1):
+            if nxt[a] >= n:
+                exit_[a], opened[a] = a, 1
+            else:
+                exit_[a], opened[a] = exit_[nxt[a]], opened[nxt[a]] + 1
+        reach = int(np.searchsorted(prev, offsets[part] + limit, side="right"))
+        cand = pd.DataFrame({"entry": np.arange(reach), "prev_weight": prev[:reach]})
+        cand = cand.groupby("prev_weight", as_index=False)["entry"].max()
+        e = np.union1d(cand["entry"].to_numpy(), [0])
+        yield pd.DataFrame(
+            {
+                "part": part,
+                "entry": e,
+                "prev_weight": prev[e],
+                "exit": exit_[e],
+                "exit_prev_weight": prev[exit_[e]],
+                "opened": opened[e],
+            }
+        )
+
+    summaries: dict[int, list] = {}
+    for r in ranged.mapInPandas(summarize, _SUMMARY_SCHEMA).collect():
+        summaries.setdefault(r["part"], []).append((r["entry"], r["prev_weight"], r["exit_prev_weight"], r["opened"]))
+
+    plan: dict[int, tuple[int, int, int]] = {}
+    open_prev, open_batch = None, first_batch - 1
+    for p in sorted(sizes):
+        if sizes[p][0] == 0:
+            continue
+        rows = sorted(summaries[p])
+        if open_prev is None:
+            entry = rows[0]
+        else:
+            bound = open_prev + limit
+            if bound >= offsets[p] + sizes[p][1]:
+                plan[p] = (sizes[p][0], open_batch, open_batch)
+                continue
+            fitting = [r for r in rows if r[1] <= bound]
+            entry = fitting[-1] if fitting else rows[0]
+        plan[p] = (int(entry[0]), open_batch, open_batch)
+        open_prev, open_batch = int(entry[2]), open_batch + int(entry[3])
+
+    def assign(batches):
+        pdf = _partition_frame(batches)
+        if pdf.empty:
+            return
+        part = int(pdf["_part"].iloc[0])
+        entry, carried, base = plan[part]
+        w = pdf["weight"].to_numpy(dtype=np.int64)
+        total = offsets[part] + np.cumsum(w)
+        nxt = _chain(total - w, total, limit)
+        opens = np.zeros(len(w), dtype=np.int64)
+        s = entry
+        while s < len(w):
+            opens[s] = 1
+            s = int(nxt[s])
+        batch = base + np.cumsum(opens)
+        batch[:entry] = carried
+        yield pd.DataFrame({"item_id": pdf["item_id"], "weight": w, "batch_no": batch.astype(np.int32)})
+
+    return ranged.mapInPandas(assign, _OUT_SCHEMA)
+
+
+def assign_weighted_batches(ledger: DataFrame, sources: DataFrame, job: str, source_table: str,
+                            limit: int = 50_000) -> DataFrame:
+    """Batches for a job's unbatched pending items, bounded by their source rows in one source.
+
+    An item's weight is its row count in the source (0 if none); batches are
+    numbered after the ledger's largest batch number.
+    """
+    items = ledger.where(
+        is_pending() & F.col("batch_no").isNull() & F.coalesce(F.col("job_name") == job, F.lit(False))
+    ).select("item_id").distinct()
+    weights = (
+        sources.where(F.coalesce(F.col("source_table") == source_table, F.lit(False)) & F.col("item_id").isNotNull())
+        .groupBy("item_id")
+        .agg(F.count(F.lit(1)).alias("weight"))
+    )
+    weighted = items.join(weights, "item_id", "left").select("item_id", F.coalesce("weight", F.lit(0)).alias("weight"))
+    return weighted_batches(weighted, limit, max_batch_no(ledger) + 1).select(
+        "item_id", F.col("weight").cast("bigint"), F.col("batch_no").cast("int")
+    )
+
+
+ASSIGN_WEIGHTED_BATCHES_SQL = f"""
+WITH RECURSIVE p AS ({FINAL_JOB_SQL}),
+h AS (SELECT coalesce(max(batch_no), 0) AS h FROM audit_ledger),
+it AS (SELECT DISTINCT item_id FROM audit_ledger
+       WHERE job_name = (SELECT job FROM p) AND processed_flag = 'N' AND batch_no IS NULL),
+sc AS (SELECT item_id, count(*) AS n FROM source_rows
+       WHERE source_table = (SELECT source FROM p) AND item_id IS NOT NULL GROUP BY item_id),
+w AS (SELECT it.item_id, coalesce(sc.n, 0) AS weight, row_number() OVER (ORDER BY it.item_id) AS i
+      FROM it LEFT JOIN sc ON sc.item_id = it.item_id),
+g(i, batch_no, cur) AS (
+  SELECT i, (SELECT h FROM h) + 1, weight FROM w WHERE i = 1
+  UNION ALL
+  SELECT w.i,
+         CASE WHEN g.cur + w.weight <= 50000 THEN g.batch_no ELSE g.batch_no + 1 END,
+         CASE WHEN g.cur + w.weight <= 50000 THEN g.cur + w.weight ELSE w.weight END
+  FROM g JOIN w ON w.i = g.i + 1)
+SELECT w.item_id, w.weight, CAST(g.batch_no AS INTEGER) AS batch_no FROM w JOIN g ON g.i = w.i
+"""

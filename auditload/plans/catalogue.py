@@ -162,6 +162,12 @@ def assign_batches(spark: SparkSession, folder: str) -> DataFrame:
     return numbering.assign_batches(_tables(spark, folder).ledger, size=100)
 
 
+def assign_weighted_batches(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    choice = _final(t)
+    return numbering.assign_weighted_batches(t.ledger, t.sources, choice.job, choice.source, limit=50_000)
+
+
 # ---------------------------------------------------------------- transitions
 
 
