@@ -11,6 +11,7 @@ from auditload.functions.columns import (
     is_closed,
     is_pending,
     matches_optional,
+    present_and,
     set_where,
     status_label,
     sum_where,
@@ -30,6 +31,7 @@ __all__ = [
     "is_closed",
     "is_pending",
     "matches_optional",
+    "present_and",
     "set_where",
     "status_label",
     "sum_where",

@@ -28,8 +28,18 @@ def holds(pred: Column) -> Column:
 
 
 def equals(name: str, value) -> Column:
-    """Exact comparison with a value; a NULL column value never matches."""
-    return holds(F.col(name) == F.lit(value))
+    """Exact comparison with a value; a NULL column value never matches.
+
+    Written as ``col IS NOT NULL AND col = value``, which is never NULL and,
+    unlike a coalesce, is pushed down into Parquet scans.
+    """
+    return F.col(name).isNotNull() & (F.col(name) == F.lit(value))
+
+
+def present_and(name: str, pred: Column) -> Column:
+    """``name IS NOT NULL AND pred``: a comparison of a column with a literal that is never NULL
+    and still reaches the Parquet scan as a pushed filter."""
+    return F.col(name).isNotNull() & pred
 
 
 def matches_optional(name: str, value) -> Column:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditload.functions import is_pending, matches_optional
+from auditload.functions import equals, is_pending, matches_optional
 from auditload.plans.params import FINAL_JOB_SQL
 from auditload.session import work_root
 
@@ -234,10 +234,10 @@ def assign_weighted_batches(ledger: DataFrame, sources: DataFrame, job: str, sou
     numbered after the ledger's largest batch number.
     """
     items = ledger.where(
-        is_pending() & F.col("batch_no").isNull() & F.coalesce(F.col("job_name") == job, F.lit(False))
+        is_pending() & F.col("batch_no").isNull() & equals("job_name", job)
     ).select("item_id").distinct()
     weights = (
-        sources.where(F.coalesce(F.col("source_table") == source_table, F.lit(False)) & F.col("item_id").isNotNull())
+        sources.where(equals("source_table", source_table) & F.col("item_id").isNotNull())
         .groupBy("item_id")
         .agg(F.count(F.lit(1)).alias("weight"))
     )

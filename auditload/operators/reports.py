@@ -25,6 +25,7 @@ from auditload.functions import (
     is_closed,
     is_pending,
     matches_optional,
+    present_and,
     status_label,
     sum_where,
     ts_lit,
@@ -109,7 +110,7 @@ FROM a
 
 def recently_finalized_count(ledger: DataFrame, now) -> DataFrame:
     """Closed rows updated at or after now minus one minute, over all batches and jobs."""
-    return ledger.where(is_closed() & holds(F.col("update_ts") >= _minus(now, minutes=1))).agg(
+    return ledger.where(is_closed() & present_and("update_ts", F.col("update_ts") >= _minus(now, minutes=1))).agg(
         F.count(F.lit(1)).alias("updated_count")
     )
 
@@ -126,7 +127,7 @@ def finalize_summary(ledger: DataFrame, now, batch_no: int | None = None) -> Dat
     return (
         ledger.where(
             is_closed()
-            & holds(F.col("update_ts") >= _minus(now, hours=1))
+            & present_and("update_ts", F.col("update_ts") >= _minus(now, hours=1))
             & matches_optional("batch_no", batch_no)
         )
         .groupBy("run_status")
@@ -153,7 +154,7 @@ GROUP BY run_status
 
 def expired(now, days: int = 30) -> Column:
     """Rows the retention rule removes: closed and last updated strictly before now minus days."""
-    return is_closed() & holds(F.col("update_ts") < _minus(now, days=days))
+    return is_closed() & present_and("update_ts", F.col("update_ts") < _minus(now, days=days))
 
 
 def expired_count(ledger: DataFrame, now, days: int = 30) -> DataFrame:
@@ -391,7 +392,7 @@ FROM audit_ledger ORDER BY create_ts DESC NULLS LAST, audit_id LIMIT 20
 def top_errors(ledger: DataFrame, k: int = 10) -> DataFrame:
     """The k most frequent error messages among rows with errors, with the last occurrence."""
     return (
-        ledger.where(holds(F.col("error_count") > 0))
+        ledger.where(present_and("error_count", F.col("error_count") > 0))
         .groupBy("error_message")
         .agg(F.count(F.lit(1)).alias("occurrence_count"), F.max("update_ts").alias("last_occurrence"))
         .orderBy(F.desc("occurrence_count"), F.asc_nulls_first("error_message"))
@@ -411,7 +412,7 @@ def stuck_running_items(ledger: DataFrame, now, hours: int = 12) -> DataFrame:
     return ledger.where(
         is_pending()
         & equals("run_status", S.STATUS_RUNNING)
-        & holds(F.col("job_start_time") < _minus(now, hours=hours))
+        & present_and("job_start_time", F.col("job_start_time") < _minus(now, hours=hours))
     ).select(
         "audit_id", "job_name", "item_id", "batch_no", "job_start_time",
         whole_hours(F.col("job_start_time"), ts_lit(now)).alias("hours_running"),
