@@ -462,7 +462,9 @@ def stream_item_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace(spark, "stream_counts")
     sources = stream_sinks.stream_table_file(spark, table_path(folder, "source_rows"))
     _run_stream(stream_jobs.item_row_counts(sources, ws.path("counts"), ws.path("checkpoint")))
-    return stream_sinks.read_upserted(spark, ws.path("counts")).select("source_table", "item_id", "rows", "last_load_ts")
+    return stream_sinks.read_upserted(
+        spark, ws.path("counts"), "source_table string, item_id string, rows bigint, last_load_ts timestamp_ntz"
+    ).select("source_table", "item_id", "rows", "last_load_ts")
 
 
 def stream_ledger_current_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -489,7 +491,9 @@ def stream_failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace(spark, "stream_alerts")
     failures = stream_sinks.stream_table_file(spark, table_path(folder, "item_failures"))
     _run_stream(stream_jobs.failure_alerts(failures, ws.path("alerts"), ws.path("checkpoint"), threshold=3))
-    return stream_sinks.read_upserted(spark, ws.path("alerts")).select("job_name", "item_id", "failures", "alert_at")
+    return stream_sinks.read_upserted(
+        spark, ws.path("alerts"), "job_name string, item_id string, failures bigint, alert_at timestamp_ntz"
+    ).select("job_name", "item_id", "failures", "alert_at")
 
 
 def stream_hourly_arrivals(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,7 +68,11 @@ def ledger_current_state(feed: DataFrame, result_path: str, checkpoint: str,
 
 def current_state_rows(spark: SparkSession, result_path: str) -> DataFrame:
     """Rows of the maintained ledger state that are not deleted."""
-    return read_upserted(spark, result_path).where(F.col("change_type") != "delete").select(
+    schema = (
+        "audit_id bigint, change_type string, commit_version bigint, job_name string, item_id string,"
+        " processed_flag string, run_status string, error_count bigint, batch_no int, update_ts timestamp_ntz"
+    )
+    return read_upserted(spark, result_path, schema).where(F.col("change_type") != "delete").select(
         "audit_id", *FEED_VALUE_COLUMNS, "commit_version"
     )
 

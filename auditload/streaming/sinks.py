@@ -48,12 +48,14 @@ def keyed_upsert(batch: DataFrame, path: str, keys: list[str], buckets: int = 64
     grouped streaming aggregation.
     """
     spark = batch.sparkSession
+    if batch.isEmpty():
+        return
     updates = batch.withColumn(BUCKET, _bucket(keys, buckets))
     if not _exists(spark, path):
         updates.write.partitionBy(BUCKET).parquet(path)
         return
     touched = updates.select(BUCKET).distinct()
-    current = spark.read.parquet(path).join(touched, BUCKET, "left_semi")
+    current = spark.read.schema(updates.schema).parquet(path).join(touched, BUCKET, "left_semi")
     cond = [current[k].eqNullSafe(updates[k]) for k in keys]
     kept = current.join(updates, cond, "left_anti")
     merged = kept.unionByName(updates.select(*current.columns)).checkpoint(eager=True)
@@ -65,8 +67,14 @@ def keyed_upsert(batch: DataFrame, path: str, keys: list[str], buckets: int = 64
     )
 
 
-def read_upserted(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a table maintained by ``keyed_upsert``."""
+def read_upserted(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """The current rows of a table maintained by ``keyed_upsert``.
+
+    Before the first non-empty micro-batch the table has no files; it then
+    reads as empty with ``schema``.
+    """
+    if not _exists(spark, path) and schema is not None:
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(path).drop(BUCKET)
 
 

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import pytest
 
-from auditload.operators import discovery, numbering, quality, reports, transitions
+from auditload.operators import discovery, estimates, numbering, quality, registry, reports, transitions
 from auditload.plans import catalogue
+from auditload.streaming import jobs as streaming
 from conftest import assert_same_rows, duck_over, duck_rows, scale_folder, spark_rows
 
 # (query function, reference SQL, whether the row order is part of the result)
@@ -61,6 +62,16 @@ CASES = {
     "duplicate_registrations": (catalogue.duplicate_registrations, quality.DUPLICATE_REGISTRATIONS_SQL, False),
     "source_duplicate_rows": (catalogue.source_duplicate_rows, quality.SOURCE_DUPLICATE_ROWS_SQL, False),
     "late_source_rows": (catalogue.late_source_rows, quality.LATE_SOURCE_ROWS_SQL, False),
+    "job_lookup": (catalogue.job_lookup, registry.JOB_LOOKUP_SQL, False),
+    "job_by_name": (catalogue.job_by_name, registry.JOB_BY_NAME_SQL, False),
+    "approx_top_error_codes": (catalogue.approx_top_error_codes, estimates.APPROX_TOP_ERROR_CODES_SQL, False),
+    "duration_outliers": (catalogue.duration_outliers, estimates.DURATION_OUTLIERS_SQL, False),
+    "assign_weighted_batches": (catalogue.assign_weighted_batches, numbering.ASSIGN_WEIGHTED_BATCHES_SQL, False),
+    "retention_purge": (catalogue.retention_purge, transitions.RETENTION_PURGE_SQL, False),
+    "stream_item_row_counts": (catalogue.stream_item_row_counts, streaming.STREAM_ITEM_ROW_COUNTS_SQL, False),
+    "stream_ledger_current_state": (
+        catalogue.stream_ledger_current_state, streaming.STREAM_LEDGER_CURRENT_STATE_SQL, False),
+    "stream_failure_alerts": (catalogue.stream_failure_alerts, streaming.STREAM_FAILURE_ALERTS_SQL, False),
 }
 
 
