@@ -375,12 +375,23 @@ FROM audit_ledger GROUP BY job_name, item_id HAVING count(*) > 1
 def source_duplicate_rows(sources: DataFrame) -> DataFrame:
     """Per (source, item) with exact copies: the surplus rows beyond the distinct ones.
 
-    Copies are found by grouping on every column (structs and lists compared
-    whole, NULL equal to NULL); the second aggregation sums the surplus per item.
+    Two rows are copies when every column is equal (structs and lists whole,
+    NULL equal to NULL).  The first pass shuffles only the source, the item and
+    two hashes of the whole row, so wide payloads never cross the network; only
+    rows whose hashes repeat are then compared in full, which keeps the result
+    exact even if two different rows ever share both hashes.
     """
     cols = sources.columns
+    hashed = sources.withColumns({"_h1": F.xxhash64(*cols), "_h2": F.hash(*cols)})
+    repeated = (
+        hashed.groupBy("_h1", "_h2")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("_h1", "_h2")
+    )
+    candidates = hashed.join(repeated, ["_h1", "_h2"], "left_semi").select(*cols)
     return (
-        sources.groupBy(*cols)
+        candidates.groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
         .groupBy("source_table", "item_id")

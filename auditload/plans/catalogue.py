@@ -281,13 +281,13 @@ def job_by_name(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- writing jobs
 
 
-def _run_tables(spark: SparkSession, t: TableFolder, ws: Workspace, with_targets: bool = True) -> jobs.RunTables:
-    """Writable copies of the ledger, the targets and the batch results in a workspace."""
+def _run_tables(spark: SparkSession, t: TableFolder, ws: Workspace, job: str | None = None) -> jobs.RunTables:
+    """Writable copies of the ledger, the job's targets and the batch results in a workspace."""
     ledger = ws.save(t.ledger, "audit_ledger")
     results = ws.save(t.batch_results, "batch_results")
     targets: dict[str, str] = {}
-    if with_targets:
-        names = [r["target_table"] for r in t.registry.select("target_table").distinct().collect()]
+    if job is not None:
+        names = [r["target_table"] for r in registry.job_by_name(t.registry, job).select("target_table").distinct().collect()]
         for i, name in enumerate(sorted(n for n in names if n is not None)):
             rows = t.targets.where(F.col("target_table") == name)
             targets[name] = ws.save(rows.select(*S.TARGET_COLUMNS, "processed_flag"), f"target_{i}")
@@ -304,7 +304,7 @@ def register_new_items(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     choice = _final(t)
     ws = Workspace(spark, "register")
-    tables = _run_tables(spark, t, ws, with_targets=False)
+    tables = _run_tables(spark, t, ws)
     rows, _ = jobs.register_new_items(spark, tables, choice.job, choice.source, params.ledger_clock(t.ledger))
     return rows
 
@@ -315,7 +315,7 @@ def _load_target(spark: SparkSession, folder: str, route: str) -> DataFrame:
     if registry.target_route(t.registry, choice.job, choice.target) != route:
         raise ValueError(f"target {choice.target!r} of job {choice.job!r} does not load as {route}")
     ws = Workspace(spark, f"load_{route.lower()}")
-    tables = _run_tables(spark, t, ws)
+    tables = _run_tables(spark, t, ws, choice.job)
     target = tables.target(choice.target)
     ledger = spark.table(tables.ledger)
     items = load.loadable_items(ledger, choice.job).checkpoint(eager=True)
@@ -397,7 +397,7 @@ def run_audited_load(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     choice = _final(t)
     ws = Workspace(spark, "run")
-    tables = _run_tables(spark, t, ws)
+    tables = _run_tables(spark, t, ws, choice.job)
     return jobs.run_audited_load(spark, tables, choice.job, choice.source, params.ledger_clock(t.ledger))
 
 
@@ -406,7 +406,7 @@ def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     choice = _final(t)
     ws = Workspace(spark, "resume")
-    tables = _run_tables(spark, t, ws)
+    tables = _run_tables(spark, t, ws, choice.job)
     now = params.ledger_clock(t.ledger)
     jobs.run_audited_load(spark, tables, choice.job, choice.source, now, stop_after_load=True)
     jobs.run_audited_load(spark, tables, choice.job, choice.source, now)
@@ -417,7 +417,7 @@ def drain_backlog(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     choice = _final(t)
     ws = Workspace(spark, "drain")
-    tables = _run_tables(spark, t, ws)
+    tables = _run_tables(spark, t, ws, choice.job)
     return jobs.drain_backlog(spark, tables, choice.job, choice.source, params.ledger_clock(t.ledger), max_rounds=3)
 
 
@@ -536,7 +536,7 @@ def process_batches(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     choice = _final(t)
     ws = Workspace(spark, "process")
-    tables = _run_tables(spark, t, ws)
+    tables = _run_tables(spark, t, ws, choice.job)
     ledger = spark.table(tables.ledger)
     items = load.loadable_items(ledger, choice.job).checkpoint(eager=True)
     target = tables.target(choice.target)

@@ -13,7 +13,7 @@ rules pick them from the data, the same way every time:
 * the multi-target job is the busiest job with at least two distinct active targets.
 
 Each rule is also written as SQL (``*_SQL`` fragments, usable as CTEs), so
-that reference queries over the same tables can bind the same parameters.
+that SQL cross-checks over the same tables can bind the same parameters.
 """
 
 from __future__ import annotations

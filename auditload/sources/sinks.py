@@ -61,13 +61,16 @@ def append(df: DataFrame, table: str, partition_by: list[str] | None = None) ->
 
 
 def replace_contents(df: DataFrame, table: str) -> int:
-    """Overwrite a table's rows with these rows in one write; return the count."""
-    counted, obs = _counted(df, "replace")
+    """Overwrite a catalog table's rows with these rows in one write; return the count.
+
+    Only catalog tables are replaced, so the table's own storage is what
+    changes; a bare path is refused rather than overwritten.
+    """
     if is_path(table):
-        counted.write.mode("overwrite").parquet(table)
-    else:
-        _aligned(counted, table).write.insertInto(table, overwrite=True)
-        df.sparkSession.catalog.refreshTable(table)
+        raise ValueError(f"replace needs a catalog table, not a path: {table}")
+    counted, obs = _counted(df, "replace")
+    _aligned(counted, table).write.insertInto(table, overwrite=True)
+    df.sparkSession.catalog.refreshTable(table)
     return int(obs.get.get("rows", 0))
 
 

@@ -152,6 +152,7 @@ def test_record_failures_counts_distinct_events_and_keeps_latest_message(spark):
 
 
 def test_quotes_in_ids_are_ordinary_characters(spark):
+    # Made-up ids and names with quotes and SQL-looking text, to show they are only compared as values.
     led = fx.ledger(spark, [(1, "it's", "N", None, 0, 1, "2024-01-01 00:00:00")], job="job 'x'")
     src = fx.sources(spark, ids=("it's", "new'); DROP"), table="s'rc")
     assert ids(discovery.pending_source_items(src, led, "s'rc", "job 'x'")) == ["it's"]

@@ -1,4 +1,4 @@
-"""Each query against its reference SQL in DuckDB, over the sf0.01 tables and the odd tables.
+"""Each query against the SQL statement of the same result, run in DuckDB, over the sf0.01 tables and the odd tables.
 
 The odd tables carry NULLs, repeated rows and repeated keys, so NULL groups,
 ties and duplicates are exercised on both engines.
@@ -13,7 +13,7 @@ from auditload.plans import catalogue
 from auditload.streaming import jobs as streaming
 from conftest import assert_same_rows, duck_over, duck_rows, scale_folder, spark_rows
 
-# (query function, reference SQL, whether the row order is part of the result)
+# (query function, cross-check SQL, whether the row order is part of the result)
 CASES = {
     "pending_batches": (catalogue.pending_batches, reports.PENDING_BATCHES_SQL, True),
     "run_summary": (catalogue.run_summary, reports.RUN_SUMMARY_SQL, False),
@@ -77,7 +77,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, name, scale):
+def test_query_matches_its_sql(spark, name, scale):
     query, sql, ordered = CASES[name]
     folder = scale_folder(scale)
     actual = spark_rows(query(spark, folder))
