@@ -7,7 +7,7 @@ and the forecast is a windowed aggregate over a zero-filled daily series.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -68,30 +68,56 @@ def training_rows(ledger: DataFrame) -> DataFrame:
     )
 
 
-def fit_failure_model(train: DataFrame, features: DataFrame):
+class FailureModel:
+    """A fitted failure classifier: feature stages plus logistic-regression weights.
+
+    Scoring applies the feature stages and then ``1 / (1 + exp(-(b + w.x)))``
+    as built-in column expressions, so no model object travels with the tasks.
+    """
+
+    def __init__(self, features: PipelineModel, weights: list[float], intercept: float):
+        self.features = features
+        self.weights = weights
+        self.intercept = intercept
+
+    def score(self, rows: DataFrame, item_feats: DataFrame) -> DataFrame:
+        """audit_id and the predicted probability of failure for the given ledger rows."""
+        x = vector_to_array(F.col("features"))
+        w = F.array(*[F.lit(float(v)) for v in self.weights])
+        margin = F.lit(self.intercept) + F.aggregate(
+            F.zip_with(x, w, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v
+        )
+        return self.features.transform(_with_features(rows, item_feats)).select(
+            "audit_id", (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("failure_probability")
+        )
+
+
+def fit_failure_model(train: DataFrame, features: DataFrame) -> FailureModel:
     """Fit the failure classifier on labelled ledger rows."""
-    pipeline = Pipeline(
+    stages = Pipeline(
         stages=[
             StringIndexer(inputCol="job", outputCol="job_ix", handleInvalid="keep"),
             OneHotEncoder(inputCols=["job_ix"], outputCols=["job_vec"], handleInvalid="keep"),
             VectorAssembler(inputCols=[*ITEM_FEATURES, "batch"], outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="scaled"),
             VectorAssembler(inputCols=["scaled", "job_vec"], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
         ]
     )
-    return pipeline.fit(_with_features(train, features))
+    rows = _with_features(train, features)
+    prepared = stages.fit(rows)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
+    fitted = lr.fit(prepared.transform(rows))
+    return FailureModel(prepared, fitted.coefficients.toArray().tolist(), float(fitted.intercept))
 
 
-def score(model, rows: DataFrame, features: DataFrame) -> DataFrame:
+def score(model: FailureModel, rows: DataFrame, features: DataFrame) -> DataFrame:
     """audit_id and the predicted probability of failure for the given ledger rows."""
-    scored = model.transform(_with_features(rows, features))
-    return scored.select("audit_id", vector_to_array("probability")[1].alias("failure_probability"))
+    return model.score(rows, features)
 
 
 def predict_item_failure(ledger: DataFrame, sources: DataFrame) -> DataFrame:
     """Train on closed items and score every pending ledger row."""
-    features = item_features(sources).cache()
+    features = item_features(sources).checkpoint(eager=True)
     model = fit_failure_model(training_rows(ledger), features)
     pending = ledger.where(is_pending()).select("audit_id", "job_name", "item_id", "batch_no")
     return score(model, pending, features)

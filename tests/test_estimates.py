@@ -84,6 +84,6 @@ def test_failure_model_scores_every_pending_row_and_ranks_held_out_rows(spark):
     train = models.training_rows(t.ledger)
     held = F.abs(F.xxhash64("audit_id")) % 5 == 0
     model = models.fit_failure_model(train.where(~held), features)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(
-        model.transform(models._with_features(train.where(held), features)))
+    scored_held = model.score(train.where(held), features).join(train.select("audit_id", "label"), "audit_id")
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="failure_probability").evaluate(scored_held)
     assert auc >= 0.55
