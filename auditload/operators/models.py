@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from auditload import schema as S
 from auditload.functions import count_where, equals, is_closed, is_pending
+from auditload.session import materialize
 
 # Closed statuses a model learns from; every status but SUCCESS counts as a failure.
 TRAINING_STATUSES = (S.STATUS_SUCCESS, S.STATUS_FAILED, S.STATUS_WITH_ERRORS)
@@ -117,7 +118,7 @@ def score(model: FailureModel, rows: DataFrame, features: DataFrame) -> DataFram
 
 def predict_item_failure(ledger: DataFrame, sources: DataFrame) -> DataFrame:
     """Train on closed items and score every pending ledger row."""
-    features = item_features(sources).checkpoint(eager=True)
+    features = materialize(item_features(sources))
     model = fit_failure_model(training_rows(ledger), features)
     pending = ledger.where(is_pending()).select("audit_id", "job_name", "item_id", "batch_no")
     return score(model, pending, features)

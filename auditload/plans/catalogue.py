@@ -16,6 +16,7 @@ from auditload import schema as S
 from auditload.operators import discovery, estimates, models, numbering, quality, registry, reports, transitions
 from auditload.plans import jobs, load, params, staging_ops
 from auditload.plans.workspace import Workspace
+from auditload.session import materialize
 from auditload.sources import sinks
 from auditload.sources.tables import TableFolder, table_path
 from auditload.sources.tables import scan_table as scan
@@ -318,7 +319,7 @@ def _load_target(spark: SparkSession, folder: str, route: str) -> DataFrame:
     tables = _run_tables(spark, t, ws, choice.job)
     target = tables.target(choice.target)
     ledger = spark.table(tables.ledger)
-    items = load.loadable_items(ledger, choice.job).checkpoint(eager=True)
+    items = materialize(load.loadable_items(ledger, choice.job))
     sources = t.sources
     if route == S.KIND_FINAL:
         rows = load.final_load_rows(sources, ledger, spark.table(target), choice.job, choice.source, choice.target)
@@ -538,7 +539,7 @@ def process_batches(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace(spark, "process")
     tables = _run_tables(spark, t, ws, choice.job)
     ledger = spark.table(tables.ledger)
-    items = load.loadable_items(ledger, choice.job).checkpoint(eager=True)
+    items = materialize(load.loadable_items(ledger, choice.job))
     target = tables.target(choice.target)
     rows = load.final_load_rows(t.sources, ledger, spark.table(target), choice.job, choice.source, choice.target)
     outcome = load.load_batches(rows, items, target, S.KIND_FINAL, "process-batches", choice.job,

@@ -31,7 +31,7 @@ from auditload import schema as S
 from auditload.functions import equals, finalized_status, holds, is_pending, set_where, ts_lit
 from auditload.operators import discovery, numbering, quality, registry, transitions
 from auditload.plans import load
-from auditload.session import work_root
+from auditload.session import materialize, work_root
 from auditload.sources import sinks
 from auditload.sources.tables import scan_table
 
@@ -198,7 +198,7 @@ def run_audited_load(
     sinks.publish_version(spark, running, tables.ledger, f"{root}/auditload/ledger_states")
 
     ledger = spark.table(tables.ledger)
-    items = load.loadable_items(ledger, job).checkpoint(eager=True)
+    items = materialize(load.loadable_items(ledger, job))
     results: list[DataFrame] = []
     failed: dict[int, str] = {}
     chg_failed = False
@@ -221,7 +221,7 @@ def run_audited_load(
     run_results = results[0]
     for r in results[1:]:
         run_results = run_results.unionByName(r)
-    run_results = run_results.checkpoint(eager=True)
+    run_results = materialize(run_results)
     sinks.append(run_results, tables.batch_results)
     if stop_after_load:
         return run_results

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from auditload import schema as S
 from auditload.functions import equals, ts_lit
 from auditload.operators.discovery import batched_pending_items
+from auditload.session import materialize
 from auditload.sources import sinks
 
 LoadStep = Callable[[DataFrame], DataFrame]
@@ -109,7 +110,7 @@ def load_batches(rows: DataFrame, items: DataFrame, target_table: str, route: st
     step = step or (lambda df: df)
     failed: dict[int, str] = {}
     try:
-        staged = step(rows).checkpoint(eager=True)
+        staged = materialize(step(rows))
     except Exception:
         staged, failed = _per_batch(rows, items, step)
     if route == S.KIND_CHG:
@@ -127,7 +128,7 @@ def _per_batch(rows: DataFrame, items: DataFrame, step: LoadStep) -> tuple[DataF
     failed: dict[int, str] = {}
     for b in batch_nos:
         try:
-            good.append(step(rows.where(F.col("batch_no") == b)).checkpoint(eager=True))
+            good.append(materialize(step(rows.where(F.col("batch_no") == b))))
         except Exception as exc:
             failed[b] = str(exc).splitlines()[0][:500] if str(exc) else type(exc).__name__
     staged = rows.where(F.lit(False)) if not good else good[0]

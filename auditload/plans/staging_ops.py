@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from auditload.functions import equals, is_chg_kind
 from auditload.operators import transitions
 from auditload.operators.reports import table_row_count
+from auditload.session import materialize
 from auditload.sources import sinks
 
 PURGE_MODES = ("DELETE", "TRUNCATE")
@@ -55,7 +56,7 @@ def apply_retention(spark: SparkSession, ledger_table: str, purged_table: str, n
     """
     ledger = spark.table(ledger_table)
     kept, purged = transitions.retention_split(ledger, now, days)
-    purged = purged.withColumn("purged_at", F.lit(str(now)).cast("timestamp_ntz")).checkpoint(eager=True)
+    purged = materialize(purged.withColumn("purged_at", F.lit(str(now)).cast("timestamp_ntz")))
     if spark.catalog.tableExists(purged_table):
         deleted = sinks.append(purged, purged_table)
     else:
@@ -72,7 +73,7 @@ def finalize_with_report(ledger: DataFrame, now, batch_no: int | None = None, jo
     The report is materialized before the new state is written, so it
     describes exactly the rows this call closes.
     """
-    summary = transitions.finalize_report(ledger, batch_no, job).checkpoint(eager=True)
+    summary = materialize(transitions.finalize_report(ledger, batch_no, job))
     if report is not None:
         report.append(summary)
     return transitions.finalize(ledger, now, batch_no, job)

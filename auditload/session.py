@@ -68,3 +68,13 @@ def work_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A folder path no earlier run used, under the shared work folder."""
     return f"{work_root(spark)}/auditload/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute a DataFrame once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Used where a plan must not be evaluated twice (sampled range bounds,
+    reads of a table that is about to be written, inputs of several actions).
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from auditload import schema as S
 from auditload.functions import ts_lit
 from auditload.operators import numbering
+from auditload.session import materialize
 from auditload.sources import sinks
 
 
@@ -39,5 +40,5 @@ def append_to_ledger(spark: SparkSession, rows: DataFrame, ledger_table: str, no
         return conform_to_ledger(rows, now), 0
     if "audit_id" not in rows.columns:
         rows = numbering.assign_audit_ids(rows, numbering.max_audit_id(ledger), ["job_name", "item_id"])
-    conformed = conform_to_ledger(rows, now).checkpoint(eager=True)
+    conformed = materialize(conform_to_ledger(rows, now))
     return conformed, sinks.append(conformed, ledger_table)

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from auditload.session import materialize
+
 BUCKET = "_bucket"
 
 
@@ -58,7 +60,7 @@ def keyed_upsert(batch: DataFrame, path: str, keys: list[str], buckets: int = 64
     current = spark.read.schema(updates.schema).parquet(path).join(touched, BUCKET, "left_semi")
     cond = [current[k].eqNullSafe(updates[k]) for k in keys]
     kept = current.join(updates, cond, "left_anti")
-    merged = kept.unionByName(updates.select(*current.columns)).checkpoint(eager=True)
+    merged = materialize(kept.unionByName(updates.select(*current.columns)))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
