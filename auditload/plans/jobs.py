@@ -33,7 +33,7 @@ from auditload.operators import discovery, numbering, quality, registry, transit
 from auditload.plans import load
 from auditload.session import materialize, work_root
 from auditload.sources import sinks
-from auditload.sources.tables import scan_table
+from auditload.sources.tables import qualified, scan_table
 
 
 @dataclass(frozen=True)
@@ -45,27 +45,34 @@ class RunTables:
     sources: str
     batch_results: str
     targets: dict[str, str]
+    purged: str | None = None
+    database: str | None = None
 
     def target(self, registered_name: str) -> str:
-        """The physical table behind a registry target name."""
-        return self.targets.get(registered_name, registered_name)
+        """The physical table behind a registry target name; bare names are qualified with the database."""
+        return self.targets.get(registered_name, qualified(registered_name, self.database))
 
 
 def registration_rows(registry_df: DataFrame, ledger: DataFrame, sources: DataFrame, job: str,
-                      source_table: str, now, batch_size: int = 100) -> DataFrame:
+                      source_table: str, now, batch_size: int = 100, purged: DataFrame | None = None) -> DataFrame:
     """New pending ledger rows for the source items a job has not registered.
 
     Ids continue after the ledger's largest audit id and batches after its
     largest batch number (NULL counts as 0), at most ``batch_size`` items per
     batch; both are dense in item order, and the rows are materialized so
-    appending them to the ledger cannot change them.
+    appending them to the ledger cannot change them.  ``purged`` holds the
+    (job, item, id, batch) of rows removed by retention: those items are not
+    new again, and their ids and batch numbers are never reused.
     """
     if batch_size < 1:
         raise ValueError("batch size must be at least 1")
     registry.require_job(registry_df, job, source_table)
-    new_ids = discovery.unregistered_items(sources, ledger, source_table, job)
-    last_id = numbering.max_audit_id(ledger)
-    highest = numbering.max_batch_no(ledger)
+    known = ledger.select("job_name", "item_id", "audit_id", "batch_no")
+    if purged is not None:
+        known = known.unionByName(purged.select("job_name", "item_id", "audit_id", "batch_no"))
+    new_ids = discovery.unregistered_items(sources, known, source_table, job)
+    last_id = numbering.max_audit_id(known)
+    highest = numbering.max_batch_no(known)
     numbered = numbering.dense_number(new_ids, ["item_id"], "_k")
     items = numbered.select(
         "item_id",
@@ -78,9 +85,10 @@ def registration_rows(registry_df: DataFrame, ledger: DataFrame, sources: DataFr
 def register_new_items(spark: SparkSession, tables: RunTables, job: str, source_table: str, now,
                        batch_size: int = 100) -> tuple[DataFrame, int]:
     """Append the job's new source items to the ledger; return the rows and how many were written."""
+    purged = spark.table(tables.purged) if tables.purged and spark.catalog.tableExists(tables.purged) else None
     rows = registration_rows(
         scan_table(spark, tables.registry), spark.table(tables.ledger), scan_table(spark, tables.sources),
-        job, source_table, now, batch_size,
+        job, source_table, now, batch_size, purged,
     )
     written = sinks.append(rows, tables.ledger)
     return rows, written
@@ -134,6 +142,20 @@ def _failure_events(items: DataFrame, failed: dict[int, str], job: str, now) ->
     )
 
 
+def _mismatch_events(items: DataFrame, job: str, now) -> DataFrame:
+    """One failure event per item whose target row count differs from its source."""
+    return items.select(
+        F.xxhash64(F.lit(job), "item_id", ts_lit(now), F.lit("COUNT_MISMATCH")).alias("failure_id"),
+        F.lit(job).alias("job_name"),
+        "item_id",
+        F.lit(None).cast("int").alias("batch_no"),
+        F.lit(1).alias("attempt"),
+        F.lit("COUNT_MISMATCH").alias("error_code"),
+        F.lit("target row count differs from source").alias("error_message"),
+        ts_lit(now).alias("failed_at"),
+    )
+
+
 def close_state(ledger: DataFrame, counts: DataFrame | None, events: DataFrame | None, closable: DataFrame,
                 job: str, now) -> DataFrame:
     """Next ledger state after loading: counts stored, failures recorded, loaded items closed.
@@ -180,11 +202,15 @@ def run_audited_load(
     purge_chg: bool = True,
     stop_after_load: bool = False,
     run_id: str | None = None,
+    fail_on_mismatch: bool = False,
 ) -> DataFrame:
     """One whole run of a job; returns the batch results it wrote.
 
     ``stop_after_load`` ends the run after the targets are written and before
     the ledger closes anything, which is where an interrupted run stops.
+    With ``fail_on_mismatch`` an item whose FINAL target holds a different
+    number of rows than its source stays open as FAILED instead of closing;
+    by default counts are only recorded, since a load step may filter rows.
     """
     run_id = run_id or f"run-{uuid.uuid4().hex[:12]}"
     root = work_root(spark)
@@ -241,6 +267,11 @@ def run_audited_load(
             reg, ledger, sources, spark.table(tables.target(final_targets[0])), job, final_targets[0]
         )
     events = _failure_events(items, failed, job, now) if failed else None
+    if fail_on_mismatch and counts is not None:
+        mismatched = counts.where(~F.col("matched")).select("item_id").distinct()
+        closable = closable.join(mismatched, "item_id", "left_anti")
+        mismatch_events = _mismatch_events(mismatched, job, now)
+        events = mismatch_events if events is None else events.unionByName(mismatch_events)
     closed = close_state(ledger, counts, events, closable, job, now)
     sinks.publish_version(spark, closed, tables.ledger, f"{root}/auditload/ledger_states")
 

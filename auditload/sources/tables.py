@@ -31,6 +31,13 @@ def scan_table(spark: SparkSession, name_or_path: str) -> DataFrame:
     return spark.table(name_or_path)
 
 
+def qualified(name: str, database: str | None) -> str:
+    """A table name with the database prefixed only when the name is bare (has no dot)."""
+    if database is None or "." in name or "/" in name:
+        return name
+    return f"{database}.{name}"
+
+
 def table_path(folder: str, name: str) -> str:
     """Location of a table stored as ``<folder>/<name>.parquet``."""
     return f"{folder.rstrip('/')}/{name}.parquet"

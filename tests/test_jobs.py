@@ -172,3 +172,42 @@ def test_ledger_append_counts_during_the_write(spark, setup):
     empty = spark.createDataFrame([], "job_name string, item_id string")
     assert ledger_io.append_to_ledger(spark, empty, tables.ledger, fx.NOW)[1] == 0
     assert reports.table_row_count(spark.table(tables.ledger)) == 3
+
+
+def test_purged_items_are_not_registered_again_and_ids_are_not_reused(spark, setup):
+    tables, root = setup
+    jobs.run_audited_load(spark, tables, "J1", "src", fx.NOW)
+    closed_long_ago = fx.NOW.replace(year=2030)
+    side = tables.ledger + "_purged"
+    staging_ops.apply_retention(spark, tables.ledger, side, closed_long_ago, days=1, root=root)
+    assert spark.table(tables.ledger).count() == 0
+    with_side = jobs.RunTables(tables.registry, tables.ledger, tables.sources, tables.batch_results,
+                               tables.targets, purged=side)
+    fx.sources(spark, ids=("E",)).write.mode("append").parquet(tables.sources)
+    rows, written = jobs.register_new_items(spark, with_side, "J1", "src", fx.NOW)
+    assert written == 1
+    row = spark.table(tables.ledger).first()
+    assert (row["item_id"], row["audit_id"]) == ("E", 4)
+    assert row["batch_no"] > max(r["batch_no"] for r in spark.table(side).collect())
+
+
+def test_count_mismatch_keeps_the_item_open_when_asked(spark, setup):
+    tables, _ = setup
+
+    def drop_one_row_of_a(df):
+        return df.where(~((F.col("item_id") == "A") & (F.col("record_key") == 0)))
+
+    jobs.run_audited_load(spark, tables, "J1", "src", fx.NOW, step=drop_one_row_of_a, fail_on_mismatch=True)
+    rows = state(spark, tables)
+    assert (rows["A"]["processed_flag"], rows["A"]["run_status"]) == ("N", "FAILED")
+    assert (rows["A"]["source_count"], rows["A"]["target_count"]) == (3, 2)
+    assert rows["B"]["processed_flag"] == "Y"
+
+
+def test_only_bare_names_are_qualified():
+    from auditload.sources.tables import qualified
+
+    assert qualified("t", "db") == "db.t"
+    assert qualified("cat.db.t", "db") == "cat.db.t"
+    assert qualified("db2.t", "db") == "db2.t"
+    assert qualified("t", None) == "t"
