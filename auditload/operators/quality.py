@@ -425,3 +425,23 @@ SELECT source_table, CAST(load_ts AS DATE) AS load_date, count(*) AS rows,
        max(CAST(trunc((epoch_us(load_ts) - epoch_us(event_ts)) / 1000000.0) AS BIGINT)) AS max_lag_seconds
 FROM source_rows GROUP BY 1, 2
 """
+
+
+def constraint_violations(registry: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Rule violations of the registry and the ledger in one report: table_name, rule, violations."""
+    return (
+        registry_constraint_violations(registry)
+        .select(F.lit("job_registry").alias("table_name"), "rule", "violations")
+        .unionByName(
+            ledger_constraint_violations(ledger).select(F.lit("audit_ledger").alias("table_name"), "rule", "violations")
+        )
+    )
+
+
+CHECK_CONSTRAINTS_SQL = (
+    "SELECT 'job_registry' AS table_name, rule, violations FROM ("
+    + CHECK_REGISTRY_CONSTRAINTS_SQL
+    + ") UNION ALL SELECT 'audit_ledger' AS table_name, rule, violations FROM ("
+    + CHECK_LEDGER_CONSTRAINTS_SQL
+    + ")"
+)

@@ -545,3 +545,9 @@ def process_batches(spark: SparkSession, folder: str) -> DataFrame:
     outcome = load.load_batches(rows, items, target, S.KIND_FINAL, "process-batches", choice.job,
                                 params.ledger_clock(t.ledger))
     return outcome.results
+
+
+def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations per declared rule of both control tables, with the table each rule belongs to."""
+    t = _tables(spark, folder)
+    return quality.constraint_violations(t.registry, t.ledger)

@@ -63,6 +63,7 @@ CASES = {
     "source_duplicate_rows": (catalogue.source_duplicate_rows, quality.SOURCE_DUPLICATE_ROWS_SQL, False),
     "late_source_rows": (catalogue.late_source_rows, quality.LATE_SOURCE_ROWS_SQL, False),
     "job_lookup": (catalogue.job_lookup, registry.JOB_LOOKUP_SQL, False),
+    "check_constraints": (catalogue.check_constraints, quality.CHECK_CONSTRAINTS_SQL, False),
     "job_by_name": (catalogue.job_by_name, registry.JOB_BY_NAME_SQL, False),
     "approx_top_error_codes": (catalogue.approx_top_error_codes, estimates.APPROX_TOP_ERROR_CODES_SQL, False),
     "duration_outliers": (catalogue.duration_outliers, estimates.DURATION_OUTLIERS_SQL, False),
