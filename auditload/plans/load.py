@@ -38,14 +38,14 @@ def final_load_rows(sources: DataFrame, ledger: DataFrame, target: DataFrame, jo
     """Source rows of a job's loadable items that a FINAL target does not hold yet.
 
     Rows are copied as they are, repeats included, once per item however many
-    pending ledger rows it has.
+    pending ledger rows it has.  Items the target holds are removed at item
+    level first, so the raw source rows meet a single one-row-per-item side.
     """
-    items = loadable_items(ledger, job)
     held = target.where(equals("target_table", target_table)).select("item_id").distinct()
+    to_load = loadable_items(ledger, job).join(held, "item_id", "left_anti")
     return (
         sources.where(equals("source_table", source_table))
-        .join(items, "item_id")
-        .join(held, "item_id", "left_anti")
+        .join(to_load, "item_id")
         .select(F.lit(target_table).alias("target_table"), *S.TARGET_COLUMNS[1:])
     )
 
