@@ -285,7 +285,7 @@ def job_by_name(spark: SparkSession, folder: str) -> DataFrame:
 def _run_tables(spark: SparkSession, t: TableFolder, ws: Workspace, job: str | None = None) -> jobs.RunTables:
     """Writable copies of the ledger, the job's targets and the batch results in a workspace."""
     ledger = ws.save(t.ledger, "audit_ledger")
-    results = ws.save(t.batch_results, "batch_results")
+    results = ws.empty("batch_results", S.BATCH_RESULT_SCHEMA)
     targets: dict[str, str] = {}
     if job is not None:
         names = [r["target_table"] for r in registry.job_by_name(t.registry, job).select("target_table").distinct().collect()]
@@ -302,35 +302,43 @@ def _run_tables(spark: SparkSession, t: TableFolder, ws: Workspace, job: str | N
 
 
 def register_new_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the busiest job's new items; the rows are appended to a new workspace table."""
     t = _tables(spark, folder)
     choice = _final(t)
     ws = Workspace(spark, "register")
-    tables = _run_tables(spark, t, ws)
-    rows, _ = jobs.register_new_items(spark, tables, choice.job, choice.source, params.ledger_clock(t.ledger))
+    appended = ws.empty("audit_ledger", S.LEDGER_SCHEMA)
+    rows = jobs.registration_rows(
+        t.registry, t.ledger, t.sources, choice.job, choice.source, params.ledger_clock(t.ledger)
+    )
+    sinks.append(rows, appended)
     return rows
 
 
 def _load_target(spark: SparkSession, folder: str, route: str) -> DataFrame:
+    """Load the chosen job's target by its route into a new workspace table.
+
+    The ledger and sources are read where they are; items already in the
+    given target rows or in the new table count as loaded.
+    """
     t = _tables(spark, folder)
     choice = _final(t) if route == S.KIND_FINAL else params.chg_job(t.registry, t.ledger)
     if registry.target_route(t.registry, choice.job, choice.target) != route:
         raise ValueError(f"target {choice.target!r} of job {choice.job!r} does not load as {route}")
     ws = Workspace(spark, f"load_{route.lower()}")
-    tables = _run_tables(spark, t, ws, choice.job)
-    target = tables.target(choice.target)
-    ledger = spark.table(tables.ledger)
-    items = materialize(load.loadable_items(ledger, choice.job))
-    sources = t.sources
+    columns = [*S.TARGET_COLUMNS, "processed_flag"]
+    target = ws.empty("target", t.targets.select(*columns).schema)
+    results = ws.empty("batch_results", S.BATCH_RESULT_SCHEMA)
+    items = materialize(load.loadable_items(t.ledger, choice.job))
     if route == S.KIND_FINAL:
-        rows = load.final_load_rows(sources, ledger, spark.table(target), choice.job, choice.source, choice.target)
+        held = t.targets.select(*columns).unionByName(spark.table(target))
+        rows = load.final_load_rows(t.sources, t.ledger, held, choice.job, choice.source, choice.target)
     else:
-        rows = load.chg_load_rows(sources, ledger, choice.job, choice.source, choice.target)
-    now = params.ledger_clock(t.ledger)
-    outcome = load.load_batches(rows, items, target, route, "catalogue-run", choice.job, now)
-    sinks.append(outcome.results, tables.batch_results)
+        rows = load.chg_load_rows(t.sources, t.ledger, choice.job, choice.source, choice.target)
+    outcome = load.load_batches(rows, items, target, route, "catalogue-run", choice.job, params.ledger_clock(t.ledger))
+    sinks.append(outcome.results, results)
     if route == S.KIND_FINAL:
         return outcome.loaded.select(*S.TARGET_COLUMNS)
-    return spark.table(target).select(*S.TARGET_COLUMNS, "processed_flag")
+    return spark.table(target).select(*columns)
 
 
 def load_final_target(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from auditload.session import new_run_folder
 
@@ -35,3 +36,9 @@ class Workspace:
         full = self.name(table)
         df.write.format("parquet").saveAsTable(full)
         return full
+
+    def empty(self, table: str, schema: StructType) -> str:
+        """Create an empty Parquet table of this workspace (a catalog entry, no Spark job)."""
+        full = self.name(table)
+        self.spark.catalog.createTable(full, source="parquet", schema=schema)
+        return full
