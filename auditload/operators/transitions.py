@@ -183,7 +183,7 @@ def record_failures(ledger: DataFrame, failures: DataFrame, now) -> DataFrame:
                 "update_ts": now_col,
             },
         )
-    ).select(*S.LEDGER_COLUMNS)
+    ).select(*ledger.columns)
 
 
 RECORD_FAILURES_SQL = f"""
@@ -205,13 +205,18 @@ LEFT JOIN agg a ON a.job_name = l.job_name AND a.item_id = l.item_id
 """
 
 
+def requeue_hits(job: str | None = None):
+    """Rows a requeue reopens: status exactly FAILED, of the job where given."""
+    return equals("run_status", S.STATUS_FAILED) & matches_optional("job_name", job)
+
+
 def requeue_failed(ledger: DataFrame, now, job: str | None = None) -> DataFrame:
     """Reopen rows with status exactly FAILED: flag 'N', status and end time cleared.
 
     Error count, message, batch and everything else stay, so the next run
     retries the item and its history is kept.
     """
-    hit = equals("run_status", S.STATUS_FAILED) & matches_optional("job_name", job)
+    hit = requeue_hits(job)
     return ledger.withColumns(
         set_where(
             hit,

@@ -172,17 +172,24 @@ def assign_weighted_batches(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- transitions
 
 
-def _next_state(spark: SparkSession, folder: str, purpose: str, transition) -> DataFrame:
-    """Copy the ledger to a workspace, publish transition(ledger) as its next state, read it back."""
+def _next_state(spark: SparkSession, folder: str, purpose: str, transition, hit) -> DataFrame:
+    """Copy the ledger, laid out by creation date, to a workspace; apply a transition; read it back.
+
+    Only the dates holding rows the transition may change are rewritten.
+    """
     t = _tables(spark, folder)
     ws = Workspace(spark, purpose)
-    name = ws.save(t.ledger, "audit_ledger")
-    sinks.publish_version(spark, transition(spark.table(name), params.ledger_clock(t.ledger)), name, ws.root)
-    return spark.table(name)
+    name = ws.save_partitioned(sinks.ledger_with_audit_date(t.ledger), "audit_ledger", "audit_date")
+    now = params.ledger_clock(t.ledger)
+    sinks.apply_transition(spark, name, lambda rows: transition(rows, now), hit, ws.root)
+    return spark.table(name).select(*S.LEDGER_COLUMNS)
 
 
 def finalize_items(spark: SparkSession, folder: str) -> DataFrame:
-    return _next_state(spark, folder, "finalize", lambda ledger, now: staging_ops.finalize_with_report(ledger, now))
+    return _next_state(
+        spark, folder, "finalize", lambda ledger, now: staging_ops.finalize_with_report(ledger, now),
+        transitions.finalize_hits(),
+    )
 
 
 def reset_processed(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,7 +197,9 @@ def reset_processed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def requeue_failed_items(spark: SparkSession, folder: str) -> DataFrame:
-    return _next_state(spark, folder, "requeue", transitions.requeue_failed)
+    return _next_state(
+        spark, folder, "requeue", transitions.requeue_failed, transitions.requeue_hits()
+    )
 
 
 def record_failures(spark: SparkSession, folder: str) -> DataFrame:

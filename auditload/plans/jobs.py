@@ -94,13 +94,12 @@ def register_new_items(spark: SparkSession, tables: RunTables, job: str, source_
     return rows, written
 
 
-def _with_batches(ledger: DataFrame, batch_size: int, job: str) -> DataFrame:
-    """The ledger with batch numbers given to the job's unbatched pending rows."""
-    assigned = numbering.assign_batches(ledger, batch_size, job).select("audit_id", F.col("batch_no").alias("_b"))
+def _with_assigned(ledger: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Ledger rows with the batch numbers of ``assigned`` (audit_id, _b) filled in where missing."""
     return (
         ledger.join(assigned, "audit_id", "left")
         .withColumn("batch_no", F.coalesce(F.col("batch_no"), F.col("_b")))
-        .select(*S.LEDGER_COLUMNS)
+        .drop("_b")
     )
 
 
@@ -169,7 +168,7 @@ def close_state(ledger: DataFrame, counts: DataFrame | None, events: DataFrame |
         state = (
             state.join(c, "audit_id", "left")
             .withColumns(set_where(F.col("_sc").isNotNull(), {"source_count": F.col("_sc"), "target_count": F.col("_tc")}))
-            .select(*S.LEDGER_COLUMNS)
+            .drop("_sc", "_tc")
         )
     if events is not None:
         state = transitions.record_failures(state, events, now)
@@ -187,7 +186,7 @@ def close_state(ledger: DataFrame, counts: DataFrame | None, events: DataFrame |
                 "update_ts": now_col,
             },
         )
-    ).select(*S.LEDGER_COLUMNS)
+    ).drop("_close")
 
 
 def run_audited_load(
@@ -220,8 +219,16 @@ def run_audited_load(
     register_new_items(spark, tables, job, source_table, now, batch_size)
 
     ledger = spark.table(tables.ledger)
-    running = mark_loadable_running(_with_batches(ledger, batch_size, job), job, "load", now)
-    sinks.publish_version(spark, running, tables.ledger, f"{root}/auditload/ledger_states")
+    assigned = materialize(
+        numbering.assign_batches(ledger, batch_size, job).select("audit_id", F.col("batch_no").alias("_b"))
+    )
+    sinks.apply_transition(
+        spark,
+        tables.ledger,
+        lambda rows: mark_loadable_running(_with_assigned(rows, assigned), job, "load", now),
+        is_pending() & equals("job_name", job),
+        f"{root}/auditload/ledger_states",
+    )
 
     ledger = spark.table(tables.ledger)
     items = materialize(load.loadable_items(ledger, job))
@@ -267,13 +274,22 @@ def run_audited_load(
             reg, ledger, sources, spark.table(tables.target(final_targets[0])), job, final_targets[0]
         )
     events = _failure_events(items, failed, job, now) if failed else None
+    if counts is not None:
+        counts = materialize(counts)
     if fail_on_mismatch and counts is not None:
         mismatched = counts.where(~F.col("matched")).select("item_id").distinct()
         closable = closable.join(mismatched, "item_id", "left_anti")
         mismatch_events = _mismatch_events(mismatched, job, now)
         events = mismatch_events if events is None else events.unionByName(mismatch_events)
-    closed = close_state(ledger, counts, events, closable, job, now)
-    sinks.publish_version(spark, closed, tables.ledger, f"{root}/auditload/ledger_states")
+    closable = materialize(closable)
+    events = materialize(events) if events is not None else None
+    sinks.apply_transition(
+        spark,
+        tables.ledger,
+        lambda rows: close_state(rows, counts, events, closable, job, now),
+        is_pending() & equals("job_name", job),
+        f"{root}/auditload/ledger_states",
+    )
 
     if purge_chg and chg_targets and not failed:
         for physical in chg_targets:
@@ -299,9 +315,13 @@ def drain_backlog(spark: SparkSession, tables: RunTables, job: str, source_table
     """
     rounds = []
     for n in range(1, max_rounds + 1):
-        ledger = spark.table(tables.ledger)
-        requeued = transitions.requeue_failed(ledger, now, job)
-        sinks.publish_version(spark, requeued, tables.ledger, f"{work_root(spark)}/auditload/ledger_states")
+        sinks.apply_transition(
+            spark,
+            tables.ledger,
+            lambda rows: transitions.requeue_failed(rows, now, job),
+            equals("run_status", S.STATUS_FAILED) & equals("job_name", job),
+            f"{work_root(spark)}/auditload/ledger_states",
+        )
         results = run_audited_load(spark, tables, job, source_table, now, batch_size, step, purge_chg=False)
         summary = results.agg(
             F.count(F.lit(1)).alias("batches"), F.count_if(~F.col("success")).alias("failed")

@@ -37,6 +37,12 @@ class Workspace:
         df.write.format("parquet").saveAsTable(full)
         return full
 
+    def save_partitioned(self, df: DataFrame, table: str, column: str) -> str:
+        """Store rows as a new table of this workspace, partitioned by ``column``."""
+        full = self.name(table)
+        df.write.format("parquet").partitionBy(column).saveAsTable(full)
+        return full
+
     def empty(self, table: str, schema: StructType) -> str:
         """Create an empty Parquet table of this workspace (a catalog entry, no Spark job)."""
         full = self.name(table)

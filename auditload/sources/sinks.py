@@ -18,12 +18,14 @@ see its own output.
 
 from __future__ import annotations
 
+import contextlib
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from auditload import schema as S
+from auditload.session import materialize
 
 
 def is_path(table: str) -> bool:
@@ -35,14 +37,27 @@ def _counted(df: DataFrame, label: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
+# Layout columns a table may carry that are derived from a stored column.
+DERIVED_COLUMNS = {"audit_date": ("create_ts", lambda: F.to_date("create_ts"))}
+
+
 def _aligned(df: DataFrame, table: str) -> DataFrame:
-    """Rows in the column order and types of a catalog table; absent columns are NULL."""
+    """Rows in the column order and types of a catalog table.
+
+    An absent layout column (such as the ledger's ``audit_date``) is derived
+    from its stored column; any other absent column is NULL.
+    """
     present = set(df.columns)
+
+    def value(name: str):
+        if name in present:
+            return F.col(name)
+        if name in DERIVED_COLUMNS and DERIVED_COLUMNS[name][0] in present:
+            return DERIVED_COLUMNS[name][1]()
+        return F.lit(None)
+
     return df.select(
-        *[
-            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in df.sparkSession.table(table).schema.fields
-        ]
+        *[value(f.name).cast(f.dataType).alias(f.name) for f in df.sparkSession.table(table).schema.fields]
     )
 
 
@@ -180,3 +195,43 @@ def create_control_tables(spark: SparkSession, namespace: str, location: str | N
         t = spark.table(f"{namespace}.{name}")
         rows.append((name, len(t.columns), t.count()))
     return spark.createDataFrame(rows, "table_name string, column_count int, row_count bigint")
+
+
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    """Partition columns of a catalog table, in order."""
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
+def apply_transition(spark: SparkSession, table: str, transition, hit, root: str) -> None:
+    """Write ``transition(rows)`` as the next state of a catalog table.
+
+    ``hit`` is a predicate covering every row the transition may change.  On
+    a partitioned table only the partitions holding such rows are recomputed,
+    materialized and replaced with a dynamic partition overwrite, which Spark
+    commits after the job succeeds; a replay recomputes the same partitions.
+    An unpartitioned table gets a whole new version (``publish_version``).
+    """
+    current = spark.table(table)
+    parts = partition_columns(spark, table)
+    if not parts:
+        publish_version(spark, transition(current).select(*current.columns), table, root)
+        return
+    touched = current.where(hit).select(*parts).distinct()
+    cond = [current[c].eqNullSafe(touched[c]) for c in parts]
+    scope = current.join(touched, cond, "left_semi")
+    changed = materialize(transition(scope).select(*current.columns))
+    with dynamic_partition_overwrite(spark):
+        changed.write.insertInto(table, overwrite=True)
+    spark.catalog.refreshTable(table)
+
+
+@contextlib.contextmanager
+def dynamic_partition_overwrite(spark: SparkSession):
+    """Within the block, an overwrite replaces only the partitions present in the written rows."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, "static")
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from auditload.session import materialize
+from auditload.sources.sinks import dynamic_partition_overwrite
 
 BUCKET = "_bucket"
 
@@ -61,12 +62,8 @@ def keyed_upsert(batch: DataFrame, path: str, keys: list[str], buckets: int = 64
     cond = [current[k].eqNullSafe(updates[k]) for k in keys]
     kept = current.join(updates, cond, "left_anti")
     merged = materialize(kept.unionByName(updates.select(*current.columns)))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    with dynamic_partition_overwrite(spark):
+        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
 def read_upserted(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

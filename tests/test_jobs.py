@@ -211,3 +211,20 @@ def test_only_bare_names_are_qualified():
     assert qualified("cat.db.t", "db") == "cat.db.t"
     assert qualified("db2.t", "db") == "db2.t"
     assert qualified("t", None) == "t"
+
+
+def test_partitioned_ledger_rewrites_only_touched_dates(spark, setup):
+    tables, root = setup
+    import datetime as dt
+
+    db = tables.ledger.split(".")[0]
+    old_day = fx.ledger(spark, [(1, "OLD", "Y", "SUCCESS", 0, 1, "2023-01-01 00:00:00")]).withColumn(
+        "create_ts", F.lit(dt.datetime(2023, 1, 1)).cast("timestamp_ntz"))
+    sinks.ledger_with_audit_date(old_day).write.partitionBy("audit_date").saveAsTable(f"{db}.pledger")
+    old_files = set(spark.table(f"{db}.pledger").inputFiles())
+    ptables = jobs.RunTables(tables.registry, f"{db}.pledger", tables.sources, tables.batch_results, tables.targets)
+    jobs.run_audited_load(spark, ptables, "J1", "src", fx.NOW)
+    rows = {r["item_id"]: r for r in spark.table(f"{db}.pledger").collect()}
+    assert sorted(rows) == ["A", "B", "C", "OLD"]
+    assert all(rows[i]["processed_flag"] == "Y" and rows[i]["audit_date"] == fx.NOW.date() for i in "ABC")
+    assert old_files <= set(spark.table(f"{db}.pledger").inputFiles())

@@ -94,3 +94,12 @@ def test_ledger_state_keeps_deletes_as_tombstones(spark):
     rows = jobs.current_state_rows(spark, f"{root}/state").collect()
     assert [(r["audit_id"], r["processed_flag"], r["commit_version"]) for r in rows] == [(1, "Y", 2)]
     assert S.LEDGER_COLUMNS[0] == "audit_id"
+
+
+def test_upsert_replaces_only_touched_buckets(spark):
+    root = folder(spark)
+    first = spark.createDataFrame([(f"K{i}", i) for i in range(40)], "k string, v long")
+    sinks.keyed_upsert(first, f"{root}/t", ["k"], buckets=8)
+    sinks.keyed_upsert(spark.createDataFrame([("K1", 100), ("NEW", 1)], "k string, v long"), f"{root}/t", ["k"], buckets=8)
+    got = {r["k"]: r["v"] for r in sinks.read_upserted(spark, f"{root}/t").collect()}
+    assert len(got) == 41 and got["K1"] == 100 and got["K2"] == 2 and got["NEW"] == 1
