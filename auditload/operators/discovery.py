@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from auditload import schema as S
 from auditload.functions import equals, is_pending, matches_optional, ts_lit
+from auditload.operators.joins import join_to_items
 from auditload.plans.params import FINAL_JOB_SQL
 
 
@@ -180,14 +181,11 @@ def batch_rows(
     """Source rows of the pending batched items, tagged with the item's lowest batch.
 
     Every source row of such an item appears once, repeated rows kept.  The
-    item side has one row per item, so the join never multiplies rows.
+    item side has one row per item, so the join never multiplies rows, and it
+    is broadcast when its count proves it small.
     """
     items = batched_pending_items(ledger, job).where(matches_optional("batch_no", batch_no))
-    return (
-        sources.where(equals("source_table", source_table))
-        .join(items, "item_id")
-        .select(*BATCH_ROW_COLUMNS)
-    )
+    return join_to_items(sources.where(equals("source_table", source_table)), items).select(*BATCH_ROW_COLUMNS)
 
 
 BATCH_ROWS_SQL = f"""

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from auditload import schema as S
 from auditload.functions import equals, ts_lit
 from auditload.operators.discovery import batched_pending_items
+from auditload.operators.joins import join_to_items
 from auditload.session import materialize
 from auditload.sources import sinks
 
@@ -42,25 +43,19 @@ def final_load_rows(sources: DataFrame, ledger: DataFrame, target: DataFrame, jo
     level first, so the raw source rows meet a single one-row-per-item side.
     """
     held = target.where(equals("target_table", target_table)).select("item_id").distinct()
-    to_load = loadable_items(ledger, job).join(held, "item_id", "left_anti")
-    return (
-        sources.where(equals("source_table", source_table))
-        .join(to_load, "item_id")
-        .select(F.lit(target_table).alias("target_table"), *S.TARGET_COLUMNS[1:])
+    to_load = materialize(loadable_items(ledger, job).join(held, "item_id", "left_anti"))
+    return join_to_items(sources.where(equals("source_table", source_table)), to_load).select(
+        F.lit(target_table).alias("target_table"), *S.TARGET_COLUMNS[1:]
     )
 
 
 def chg_load_rows(sources: DataFrame, ledger: DataFrame, job: str, source_table: str,
                   target_table: str) -> DataFrame:
     """The complete new contents of a CHG staging target: every source row of the loadable items."""
-    items = loadable_items(ledger, job)
-    return (
-        sources.where(equals("source_table", source_table))
-        .join(items, "item_id")
-        .select(
-            F.lit(target_table).alias("target_table"), *S.TARGET_COLUMNS[1:],
-            F.lit(S.FLAG_PENDING).alias("processed_flag"),
-        )
+    items = materialize(loadable_items(ledger, job))
+    return join_to_items(sources.where(equals("source_table", source_table)), items).select(
+        F.lit(target_table).alias("target_table"), *S.TARGET_COLUMNS[1:],
+        F.lit(S.FLAG_PENDING).alias("processed_flag"),
     )
 
 

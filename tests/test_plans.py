@@ -80,3 +80,13 @@ def test_no_python_in_item_level_operators(spark):
         text = plan(df)
         assert not any(node in text for node in PYTHON_NODES)
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_small_item_side_is_broadcast_so_source_rows_are_not_shuffled(spark):
+    t = tables(spark)
+    text = plan(discovery.batch_rows(t.sources, t.ledger, "S", job="J"))
+    assert "BroadcastHashJoin" in text
+    source_scan = [line for line in text.splitlines() if "FileScan parquet" in line and "record_key" in line][0]
+    lines = text.splitlines()
+    idx = lines.index(source_scan)
+    assert not any("Exchange hashpartitioning" in line for line in lines[idx - 3:idx])
