@@ -228,3 +228,17 @@ def test_partitioned_ledger_rewrites_only_touched_dates(spark, setup):
     assert sorted(rows) == ["A", "B", "C", "OLD"]
     assert all(rows[i]["processed_flag"] == "Y" and rows[i]["audit_date"] == fx.NOW.date() for i in "ABC")
     assert old_files <= set(spark.table(f"{db}.pledger").inputFiles())
+
+
+def test_chg_load_of_two_batches_replaces_once_and_of_no_rows_empties(spark, setup):
+    tables, _ = setup
+    staging = tables.target("tgt_chg")
+    fx.targets(spark, ids=("OLD",), table="tgt_chg").write.insertInto(staging)
+    results = jobs.run_audited_load(spark, tables, "J2", "src", fx.NOW, batch_size=2, purge_chg=False)
+    assert results.count() == 2
+    rows = spark.table(staging).collect()
+    assert sorted(r["item_id"] for r in rows) == ["A", "A", "A", "B", "B", "C"]
+    assert {r["processed_flag"] for r in rows} == {"N"}
+    assert sorted({r["batch_no"] for r in rows}) == [1, 2]
+    jobs.run_audited_load(spark, tables, "J2", "src", fx.NOW, purge_chg=False)
+    assert spark.table(staging).count() == 0
