@@ -173,13 +173,14 @@ def assign_weighted_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _next_state(spark: SparkSession, folder: str, purpose: str, transition, hit) -> DataFrame:
-    """Copy the ledger, laid out by creation date, to a workspace; apply a transition; read it back.
+    """Copy the ledger to a workspace, apply a transition as its next state and read it back.
 
-    Only the dates holding rows the transition may change are rewritten.
+    The copy is unpartitioned, so the state is published as a new version; a
+    ledger laid out by ``audit_date`` would have only the touched dates rewritten.
     """
     t = _tables(spark, folder)
     ws = Workspace(spark, purpose)
-    name = ws.save_partitioned(sinks.ledger_with_audit_date(t.ledger), "audit_ledger", "audit_date")
+    name = ws.save(t.ledger, "audit_ledger")
     now = params.ledger_clock(t.ledger)
     sinks.apply_transition(spark, name, lambda rows: transition(rows, now), hit, ws.root)
     return spark.table(name).select(*S.LEDGER_COLUMNS)
