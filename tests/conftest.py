@@ -11,9 +11,6 @@ import tempfile
 import pytest
 
 from auditload.session import local_session
-from rowcompare import assert_same_rows, duck_over, duck_rows, spark_rows
-
-__all__ = ["assert_same_rows", "duck_over", "duck_rows", "spark_rows", "data_dir", "scale_folder"]
 
 
 def data_dir() -> str:
