@@ -125,7 +125,8 @@ def _per_batch(rows: DataFrame, items: DataFrame, step: LoadStep) -> tuple[DataF
         try:
             good.append(materialize(step(rows.where(F.col("batch_no") == b))))
         except Exception as exc:
-            failed[b] = str(exc).splitlines()[0][:500] if str(exc) else type(exc).__name__
+            text = str(exc).splitlines()[0] if str(exc) else type(exc).__name__
+            failed[b] = text[: S.LEDGER_LENGTHS["error_message"]]
     staged = rows.where(F.lit(False)) if not good else good[0]
     for part in good[1:]:
         staged = staged.unionByName(part)
