@@ -9,6 +9,8 @@ checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ from auditload.streaming import jobs as stream_jobs
 from auditload.streaming import sinks as stream_sinks
 
 
+log = logging.getLogger("auditload")
+
+
 def _tables(spark: SparkSession, folder: str) -> TableFolder:
     return TableFolder(spark, folder)
 
@@ -187,10 +192,18 @@ def _next_state(spark: SparkSession, folder: str, purpose: str, transition, hit)
 
 
 def finalize_items(spark: SparkSession, folder: str) -> DataFrame:
-    return _next_state(
-        spark, folder, "finalize", lambda ledger, now: staging_ops.finalize_with_report(ledger, now),
+    report: list[DataFrame] = []
+    state = _next_state(
+        spark, folder, "finalize", lambda ledger, now: staging_ops.finalize_with_report(ledger, now, report=report),
         transitions.finalize_hits(),
     )
+    for summary in report:
+        log.info(
+            "finalize closed %d rows; per status: %s",
+            staging_ops.closed_count(summary),
+            [tuple(r) for r in summary.orderBy("run_status").collect()],
+        )
+    return state
 
 
 def reset_processed(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,7 +333,7 @@ def register_new_items(spark: SparkSession, folder: str) -> DataFrame:
     rows = jobs.registration_rows(
         t.registry, t.ledger, t.sources, choice.job, choice.source, params.ledger_clock(t.ledger)
     )
-    sinks.append(rows, appended)
+    log.info("registered %d new items of %s", sinks.append(rows, appended), choice.job)
     return rows
 
 
@@ -373,7 +386,8 @@ def retention_purge(spark: SparkSession, folder: str) -> DataFrame:
     ledger_name = ws.save(t.ledger, "audit_ledger")
     purged_name = ws.name("purged_items")
     now = params.ledger_clock(t.ledger)
-    staging_ops.apply_retention(spark, ledger_name, purged_name, now, days=30, root=ws.root)
+    deleted = staging_ops.apply_retention(spark, ledger_name, purged_name, now, days=30, root=ws.root)
+    log.info("retention deleted %d closed rows older than 30 days", deleted)
     return spark.table(ledger_name)
 
 
@@ -388,7 +402,7 @@ def compact_table(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     ws = Workspace(spark, "compact")
     name = ws.save(t.targets, "target_rows")
-    sinks.compact(spark, name, ws.root)
+    log.info("compaction: %s", sinks.compact(spark, name, ws.root))
     return spark.table(name)
 
 
