@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from auditload.functions import equals, is_chg_kind
 from auditload.operators import transitions
-from auditload.operators.reports import table_row_count
-from auditload.session import materialize
+from auditload.operators.reports import expired, table_row_count
+from auditload.session import materialize, work_root
 from auditload.sources import sinks
 
 PURGE_MODES = ("DELETE", "TRUNCATE")
@@ -52,17 +52,18 @@ def apply_retention(spark: SparkSession, ledger_table: str, purged_table: str, n
     The (job, item, id, batch) of purged rows are appended to a side table
     first, so registration never mistakes a purged item for a new one and ids
     and batch numbers are never reused.  The kept rows are then written to a
-    new folder and the ledger switches to it only after that write succeeds.
+    new folder and the ledger switches to it only after that write succeeds;
+    on a ledger partitioned by date only the dates holding expired rows change.
     """
     ledger = spark.table(ledger_table)
-    kept, purged = transitions.retention_split(ledger, now, days)
+    _, purged = transitions.retention_split(ledger, now, days)
     purged = materialize(purged.withColumn("purged_at", F.lit(str(now)).cast("timestamp_ntz")))
     if spark.catalog.tableExists(purged_table):
         deleted = sinks.append(purged, purged_table)
     else:
         purged.write.format("parquet").saveAsTable(purged_table)
         deleted = table_row_count(spark.table(purged_table))
-    sinks.publish_version(spark, kept, ledger_table, root or spark.conf.get("spark.checkpoint.dir"))
+    sinks.delete_where(spark, ledger_table, expired(now, days), root or work_root(spark))
     return deleted
 
 

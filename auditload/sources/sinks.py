@@ -19,6 +19,7 @@ see its own output.
 from __future__ import annotations
 
 import contextlib
+import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -235,3 +236,48 @@ def dynamic_partition_overwrite(spark: SparkSession):
         yield
     finally:
         spark.conf.set(key, previous)
+
+
+def _partition_literal(value) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, _dt.datetime):
+        return f"TIMESTAMP '{value.isoformat(sep=' ')}'"
+    if isinstance(value, _dt.date):
+        return f"DATE '{value.isoformat()}'"
+    if isinstance(value, (int, float)):
+        return repr(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def drop_partitions(spark: SparkSession, table: str, partitions: list[dict]) -> None:
+    """Drop the given partitions (column -> value maps; a NULL value is the NULL partition)."""
+    for spec in partitions:
+        clause = ", ".join(f"{col} = {_partition_literal(val)}" for col, val in spec.items())
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({clause})")
+    spark.catalog.refreshTable(table)
+
+
+def delete_where(spark: SparkSession, table: str, gone, root: str) -> None:
+    """Remove the rows where ``gone`` is true from a catalog table.
+
+    On a partitioned table only partitions holding such rows change: those
+    that keep some rows are rewritten with them (dynamic partition overwrite),
+    and those left empty are dropped, because an overwrite cannot empty a
+    partition.  An unpartitioned table gets a new version without the rows.
+    """
+    current = spark.table(table)
+    parts = partition_columns(spark, table)
+    if not parts:
+        publish_version(spark, current.where(~gone), table, root)
+        return
+    touched = materialize(current.where(gone).select(*parts).distinct())
+    cond = [current[c].eqNullSafe(touched[c]) for c in parts]
+    kept = materialize(current.join(touched, cond, "left_semi").where(~gone).select(*current.columns))
+    kept_parts = kept.select(*parts).distinct()
+    emptied = touched.join(kept_parts, [touched[c].eqNullSafe(kept_parts[c]) for c in parts], "left_anti")
+    emptied_specs = [row.asDict() for row in emptied.collect()]
+    if not kept.isEmpty():
+        with dynamic_partition_overwrite(spark):
+            kept.write.insertInto(table, overwrite=True)
+    drop_partitions(spark, table, emptied_specs)

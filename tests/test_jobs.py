@@ -242,3 +242,28 @@ def test_chg_load_of_two_batches_replaces_once_and_of_no_rows_empties(spark, set
     assert sorted({r["batch_no"] for r in rows}) == [1, 2]
     jobs.run_audited_load(spark, tables, "J2", "src", fx.NOW, purge_chg=False)
     assert spark.table(staging).count() == 0
+
+
+def test_retention_on_a_partitioned_ledger_touches_only_expired_dates(spark, setup):
+    tables, root = setup
+    import datetime as dt
+
+    db = tables.ledger.split(".")[0]
+    rows = fx.ledger(spark).withColumn(
+        "create_ts",
+        F.when(F.col("audit_id") == 7, F.lit(dt.datetime(2023, 12, 1)))
+        .when(F.col("audit_id").isin(8, 9), F.lit(dt.datetime(2023, 12, 2)))
+        .otherwise(F.lit(dt.datetime(2024, 1, 30)))
+        .cast("timestamp_ntz"),
+    )
+    sinks.ledger_with_audit_date(rows).write.partitionBy("audit_date").saveAsTable(f"{db}.pledger")
+    recent_files = set(spark.table(f"{db}.pledger").where(F.col("audit_date") == dt.date(2024, 1, 30)).inputFiles())
+    side = f"{db}.pledger_purged"
+    old = fx.NOW.replace(year=2030)
+    deleted = staging_ops.apply_retention(spark, f"{db}.pledger", side, old, days=30, root=root)
+    assert deleted == 2
+    left = sorted(r["audit_id"] for r in spark.table(f"{db}.pledger").collect())
+    assert left == [1, 2, 3, 4, 5, 6, 9]
+    parts = sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {db}.pledger").collect())
+    assert parts == ["audit_date=2023-12-02", "audit_date=2024-01-30"]
+    assert recent_files <= set(spark.table(f"{db}.pledger").inputFiles())
