@@ -8,6 +8,7 @@ filters and column pruning into whichever scan is used.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,7 @@ def table_path(folder: str, name: str) -> str:
 
 @dataclass(frozen=True)
 class TableFolder:
-    """The audited-load tables stored as Parquet in one folder."""
+    """The audited-load tables stored as Parquet in one folder; each is read once per instance."""
 
     spark: SparkSession
     folder: str
@@ -53,30 +54,30 @@ class TableFolder:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(table_path(self.folder, name))
 
-    @property
+    @functools.cached_property
     def registry(self) -> DataFrame:
         return self.read("job_registry")
 
-    @property
+    @functools.cached_property
     def ledger(self) -> DataFrame:
         return self.read("audit_ledger")
 
-    @property
+    @functools.cached_property
     def sources(self) -> DataFrame:
         return self.read("source_rows")
 
-    @property
+    @functools.cached_property
     def targets(self) -> DataFrame:
         return self.read("target_rows")
 
-    @property
+    @functools.cached_property
     def batch_results(self) -> DataFrame:
         return self.read("batch_results")
 
-    @property
+    @functools.cached_property
     def failures(self) -> DataFrame:
         return self.read("item_failures")
 
-    @property
+    @functools.cached_property
     def feed(self) -> DataFrame:
         return self.read("ledger_feed")
