@@ -18,8 +18,8 @@ def approx_distinct_items(sources: DataFrame, relative_sd: float = 0.02) -> Data
     """Estimated distinct non-NULL items per source table and load date (UTC).
 
     A relative standard error of 2% puts a 5% error at 2.5 standard errors,
-    so about 99% of groups fall within it; small groups are counted exactly by
-    the sketch's sparse mode.
+    so about 99% of groups fall within it; small groups are estimated by
+    linear counting, which is close to exact.
     """
     return sources.groupBy("source_table", F.to_date("load_ts").alias("load_date")).agg(
         F.approx_count_distinct("item_id", rsd=relative_sd).alias("distinct_items")
