@@ -183,27 +183,35 @@ def weighted_batches(items: DataFrame, limit: int, first_batch: int, partitions:
             }
         )
 
-    summaries: dict[int, list] = {}
-    for r in ranged.mapInPandas(summarize, _SUMMARY_SCHEMA).collect():
-        summaries.setdefault(r["part"], []).append((r["entry"], r["prev_weight"], r["exit_prev_weight"], r["opened"]))
-
+    # Partitions are resolved left to right as their summaries stream in
+    # (toLocalIterator fetches one partition at a time, in order), so the
+    # driver holds one partition's summary at most.
     plan: dict[int, tuple[int, int, int]] = {}
-    open_prev, open_batch = None, first_batch - 1
-    for p in sorted(sizes):
-        if sizes[p][0] == 0:
-            continue
-        rows = sorted(summaries[p])
-        if open_prev is None:
+    state = {"prev": None, "batch": first_batch - 1}
+
+    def resolve(p: int, rows: list[tuple]) -> None:
+        rows.sort()
+        if state["prev"] is None:
             entry = rows[0]
         else:
-            bound = open_prev + limit
+            bound = state["prev"] + limit
             if bound >= offsets[p] + sizes[p][1]:
-                plan[p] = (sizes[p][0], open_batch, open_batch)
-                continue
+                plan[p] = (sizes[p][0], state["batch"], state["batch"])
+                return
             fitting = [r for r in rows if r[1] <= bound]
             entry = fitting[-1] if fitting else rows[0]
-        plan[p] = (int(entry[0]), open_batch, open_batch)
-        open_prev, open_batch = int(entry[2]), open_batch + int(entry[3])
+        plan[p] = (int(entry[0]), state["batch"], state["batch"])
+        state["prev"], state["batch"] = int(entry[2]), state["batch"] + int(entry[3])
+
+    current, rows = None, []
+    for r in ranged.mapInPandas(summarize, _SUMMARY_SCHEMA).toLocalIterator():
+        if r["part"] != current and current is not None:
+            resolve(current, rows)
+            rows = []
+        current = r["part"]
+        rows.append((r["entry"], r["prev_weight"], r["exit_prev_weight"], r["opened"]))
+    if current is not None:
+        resolve(current, rows)
 
     def assign(batches):
         pdf = _partition_frame(batches)
