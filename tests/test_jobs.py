@@ -267,3 +267,19 @@ def test_retention_on_a_partitioned_ledger_touches_only_expired_dates(spark, set
     parts = sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {db}.pledger").collect())
     assert parts == ["audit_date=2023-12-02", "audit_date=2024-01-30"]
     assert recent_files <= set(spark.table(f"{db}.pledger").inputFiles())
+
+
+def test_control_tables_declare_defaults_and_a_second_call_keeps_rows(spark):
+    ns = f"ctl_{uuid.uuid4().hex[:10]}"
+    root = f"{work_root(spark)}/tests/{ns}"
+    first = {r["table_name"]: tuple(r) for r in sinks.create_control_tables(spark, ns, root).collect()}
+    assert first == {"job_registry": ("job_registry", 8, 0), "audit_ledger": ("audit_ledger", 15, 0)}
+    spark.sql(f"INSERT INTO {ns}.audit_ledger (audit_id, job_name, item_id) VALUES (1, 'J1', 'A')")
+    spark.sql(f"INSERT INTO {ns}.job_registry (job_name, source_table, target_table) VALUES ('J1', 's', 't')")
+    row = spark.table(f"{ns}.audit_ledger").first()
+    assert (row["processed_flag"], row["error_count"]) == ("N", 0)
+    assert row["create_ts"] is not None and row["update_ts"] is not None
+    reg = spark.table(f"{ns}.job_registry").first()
+    assert reg["active_flag"] == "Y" and reg["create_ts"] is not None
+    again = {r["table_name"]: r["row_count"] for r in sinks.create_control_tables(spark, ns, root).collect()}
+    assert again == {"job_registry": 1, "audit_ledger": 1}
