@@ -94,8 +94,10 @@ def register_new_items(spark: SparkSession, tables: RunTables, job: str, source_
     return rows, written
 
 
-def _with_assigned(ledger: DataFrame, assigned: DataFrame) -> DataFrame:
+def _with_assigned(ledger: DataFrame, assigned: DataFrame | None) -> DataFrame:
     """Ledger rows with the batch numbers of ``assigned`` (audit_id, _b) filled in where missing."""
+    if assigned is None:
+        return ledger
     return (
         ledger.join(assigned, "audit_id", "left")
         .withColumn("batch_no", F.coalesce(F.col("batch_no"), F.col("_b")))
@@ -219,8 +221,13 @@ def run_audited_load(
     register_new_items(spark, tables, job, source_table, now, batch_size)
 
     ledger = spark.table(tables.ledger)
-    assigned = materialize(
-        numbering.assign_batches(ledger, batch_size, job).select("audit_id", F.col("batch_no").alias("_b"))
+    unbatched = ledger.where(is_pending() & F.col("batch_no").isNull() & equals("job_name", job))
+    assigned = (
+        None
+        if unbatched.isEmpty()
+        else materialize(
+            numbering.assign_batches(ledger, batch_size, job).select("audit_id", F.col("batch_no").alias("_b"))
+        )
     )
     sinks.apply_transition(
         spark,
@@ -274,15 +281,19 @@ def run_audited_load(
             reg, ledger, sources, spark.table(tables.target(final_targets[0])), job, final_targets[0]
         )
     events = _failure_events(items, failed, job, now) if failed else None
-    if counts is not None:
+    # An in-place partition overwrite invalidates lazy reads of the ledger, so
+    # everything derived from it is computed before a partitioned ledger changes.
+    in_place = bool(sinks.partition_columns(spark, tables.ledger))
+    if counts is not None and in_place:
         counts = materialize(counts)
     if fail_on_mismatch and counts is not None:
         mismatched = counts.where(~F.col("matched")).select("item_id").distinct()
         closable = closable.join(mismatched, "item_id", "left_anti")
         mismatch_events = _mismatch_events(mismatched, job, now)
         events = mismatch_events if events is None else events.unionByName(mismatch_events)
-    closable = materialize(closable)
-    events = materialize(events) if events is not None else None
+    if in_place:
+        closable = materialize(closable)
+        events = materialize(events) if events is not None else None
     sinks.apply_transition(
         spark,
         tables.ledger,
