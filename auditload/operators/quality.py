@@ -445,3 +445,30 @@ CHECK_CONSTRAINTS_SQL = (
     + CHECK_LEDGER_CONSTRAINTS_SQL
     + ")"
 )
+
+
+def target_duplicate_rows(targets: DataFrame) -> DataFrame:
+    """Per target and item, source records loaded more than once (a retry that appended again).
+
+    A record is its ``record_key``; ``duplicate_keys`` counts keys present more
+    than once and ``surplus_rows`` the rows beyond one per key.  Counting runs
+    per (target, item, key) with partial aggregation, then per item.
+    """
+    return (
+        targets.groupBy("target_table", "item_id", "record_key")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .groupBy("target_table", "item_id")
+        .agg(
+            F.count(F.lit(1)).alias("duplicate_keys"),
+            F.sum(F.col("_n") - 1).cast("bigint").alias("surplus_rows"),
+        )
+    )
+
+
+TARGET_DUPLICATE_ROWS_SQL = """
+SELECT target_table, item_id, count(*) AS duplicate_keys, CAST(sum(n - 1) AS BIGINT) AS surplus_rows
+FROM (SELECT target_table, item_id, record_key, count(*) AS n FROM target_rows
+      GROUP BY target_table, item_id, record_key HAVING count(*) > 1)
+GROUP BY target_table, item_id
+"""

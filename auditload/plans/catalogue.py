@@ -583,3 +583,7 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Violations per declared rule of both control tables, with the table each rule belongs to."""
     t = _tables(spark, folder)
     return quality.constraint_violations(t.registry, t.ledger)
+
+
+def target_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.target_duplicate_rows(_tables(spark, folder).targets)
