@@ -472,3 +472,46 @@ FROM (SELECT target_table, item_id, record_key, count(*) AS n FROM target_rows
       GROUP BY target_table, item_id, record_key HAVING count(*) > 1)
 GROUP BY target_table, item_id
 """
+
+
+def item_failure_history(failures: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per failed (job, item): events, attempts, codes, first and last failure, and time to close.
+
+    Copies of an event (same failure_id) count once.  ``closed_at`` is the
+    latest end time of the item's closed ledger rows of that job (NULL while
+    open) and ``hours_to_close`` the whole hours from its first failure.
+    Both sides are aggregated per (job, item) before they are joined.
+    """
+    events = (
+        failures.dropDuplicates(["failure_id"])
+        .groupBy("job_name", "item_id")
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.max("attempt").alias("attempts"),
+            F.count_distinct("error_code").alias("error_codes"),
+            F.min("failed_at").alias("first_failed_at"),
+            F.max("failed_at").alias("last_failed_at"),
+        )
+    )
+    closed = (
+        ledger.where(equals("processed_flag", S.FLAG_DONE))
+        .groupBy("job_name", "item_id")
+        .agg(F.max("job_end_time").alias("closed_at"))
+    )
+    return events.join(closed, ["job_name", "item_id"], "left").withColumn(
+        "hours_to_close", F.timestamp_diff("HOUR", F.col("first_failed_at"), F.col("closed_at"))
+    )
+
+
+ITEM_FAILURE_HISTORY_SQL = """
+WITH ev AS (SELECT DISTINCT ON (failure_id) * FROM item_failures),
+e AS (SELECT job_name, item_id, count(*) AS events, max(attempt) AS attempts,
+             count(DISTINCT error_code) AS error_codes, min(failed_at) AS first_failed_at,
+             max(failed_at) AS last_failed_at
+      FROM ev GROUP BY job_name, item_id),
+c AS (SELECT job_name, item_id, max(job_end_time) AS closed_at FROM audit_ledger
+      WHERE processed_flag = 'Y' GROUP BY job_name, item_id)
+SELECT e.*, c.closed_at,
+       CAST(trunc((epoch_us(c.closed_at) - epoch_us(e.first_failed_at)) / 3600000000.0) AS BIGINT) AS hours_to_close
+FROM e LEFT JOIN c ON c.job_name = e.job_name AND c.item_id = e.item_id
+"""

@@ -587,3 +587,8 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 def target_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quality.target_duplicate_rows(_tables(spark, folder).targets)
+
+
+def item_failure_history(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return quality.item_failure_history(t.failures, t.ledger)

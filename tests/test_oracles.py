@@ -64,6 +64,7 @@ CASES = {
     "source_duplicate_rows": (catalogue.source_duplicate_rows, quality.SOURCE_DUPLICATE_ROWS_SQL, False),
     "late_source_rows": (catalogue.late_source_rows, quality.LATE_SOURCE_ROWS_SQL, False),
     "target_duplicate_rows": (catalogue.target_duplicate_rows, quality.TARGET_DUPLICATE_ROWS_SQL, False),
+    "item_failure_history": (catalogue.item_failure_history, quality.ITEM_FAILURE_HISTORY_SQL, False),
     "job_lookup": (catalogue.job_lookup, registry.JOB_LOOKUP_SQL, False),
     "check_constraints": (catalogue.check_constraints, quality.CHECK_CONSTRAINTS_SQL, False),
     "job_by_name": (catalogue.job_by_name, registry.JOB_BY_NAME_SQL, False),
