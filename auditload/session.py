@@ -2,8 +2,8 @@
 
 Jobs that write (next ledger states, loaded targets, stream checkpoints) put
 their files under the folder the cluster names in ``spark.checkpoint.dir``, a
-shared location every executor can reach.  Only when that setting is absent,
-as in a local test session, is a fresh folder created and set.
+shared location every executor can reach.  Only a local session without that
+setting gets a fresh temporary folder.
 """
 
 from __future__ import annotations
@@ -53,15 +53,19 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for this library's files: the session's checkpoint folder.
 
-    If the session names none, a new local folder is created and registered
-    as the checkpoint folder, which only suits single-machine sessions.
+    A local session that names none gets a new temporary folder.  On a
+    cluster such a folder would exist on one machine only, so there a missing
+    setting is an error.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or context.getCheckpointDir()
     if not root:
+        if not context.master.split("[")[0] == "local":
+            raise ValueError(f"Set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="auditload-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+        root = spark.conf.get(CHECKPOINT_KEY, None) or context.getCheckpointDir()
     return root.rstrip("/")
 
 

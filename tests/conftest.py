@@ -1,30 +1,14 @@
-"""Shared fixtures: one local Spark session and the test tables.
-
-The folder holding sf0.001, sf0.01, sf0.1 and odd comes from TEST_DATA_DIR.
-"""
+"""One local Spark session for all tests."""
 
 from __future__ import annotations
 
-import os
-import tempfile
-
 import pytest
 
 from auditload.session import local_session
 
 
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def scale_folder(name: str) -> str:
-    return os.path.join(data_dir(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=8, shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="auditload-test-"))
     yield session
     session.stop()

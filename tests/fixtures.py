@@ -6,6 +6,7 @@ The ledger belongs to one job; ``NOW`` is the clock of every test.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,11 @@ NOW = dt.datetime(2024, 1, 31, 12, 0, 0)
 JOB = "J1"
 
 
+def scale_folder(name: str) -> str:
+    """One folder of test tables (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def ts(text: str | None):
     return None if text is None else dt.datetime.fromisoformat(text)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from auditload.functions import duration_seconds
 from auditload.operators import estimates, models
 from auditload.sources.tables import TableFolder
-from conftest import scale_folder
+from fixtures import scale_folder
 
 
 def test_distinct_items_within_five_percent_in_most_groups(spark):

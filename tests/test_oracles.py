@@ -11,7 +11,7 @@ import pytest
 from auditload.operators import discovery, estimates, numbering, quality, registry, reports, transitions
 from auditload.plans import catalogue
 from auditload.streaming import jobs as streaming
-from conftest import scale_folder
+from fixtures import scale_folder
 from rowcompare import assert_same_rows, duck_over, duck_rows, spark_rows
 
 # (query function, cross-check SQL, whether the row order is part of the result)

@@ -7,7 +7,7 @@ import re
 
 from auditload.operators import discovery, quality, reports, transitions
 from auditload.sources.tables import TableFolder
-from conftest import scale_folder
+from fixtures import scale_folder
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
