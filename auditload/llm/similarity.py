@@ -158,7 +158,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         .agg(F.collect_list("shingle").alias("shingles")), "segments",
     )
     spare = F.floor((100 - percent) * F.col("n") / 100) - F.col("own")
-    early = postings.where(F.col("place") <= spare + 1).select("shingle", "id", "n", "own")
+    early = postings.where(F.col("place") <= spare + 1).select("shingle", "id", "n", "own", "place")
     hubs = (
         early.groupBy("shingle").agg(F.min(F.struct((F.col("own") / F.col("n")).alias("edited"), "id", "n")).alias("hub"), F.count(F.lit(1)).alias("size"))
         .where("size > 1").select("shingle", F.col("hub.id").alias("hub"), F.col("hub.n").alias("hub_n"))
@@ -174,7 +174,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     rest = (
         early.join(found.withColumnRenamed("node", "id"), "id", "left")
         .join(spokes.select(F.col("a").alias("id"), F.col("b").alias("hub"), "overlap"), ["id", "hub"], "left")
-        .select("shingle", "id", "n", (F.col("n") - F.col("own")).alias("shared"),
+        .select("shingle", "id", "n", "place", (F.col("n") - F.col("own")).alias("shared"),
                 F.coalesce("component", "id").alias("component"),
                 F.when(F.col("id") == F.col("hub"), F.col("n") - F.col("own")).otherwise(F.coalesce("overlap", F.lit(0))).alias("near_hub"))
     )
@@ -184,9 +184,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     total = F.col("a.n") + F.col("b.n")
     most = F.least("a.near_hub", "b.near_hub") + F.least(
         F.col("a.shared") - F.col("a.near_hub"), F.col("b.shared") - F.col("b.near_hub"))
+    # The first shingle a pair shares has all the others behind it, so it stands early in both documents.
+    least = F.ceil(percent * total / (100 + percent))
+    first = (F.col("a.place") + least <= F.col("a.shared") + 1) & (F.col("b.place") + least <= F.col("b.shared") + 1)
     pairs = stored(
         a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") < F.col("b.id"))
-               & (F.col("a.component") != F.col("b.component")) & _reaches(most, total, percent))
+               & (F.col("a.component") != F.col("b.component")) & first & _reaches(most, total, percent))
         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), total.alias("total")).distinct(),
         "pairs",
     )
