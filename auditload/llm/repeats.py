@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditload.llm import wordscan
@@ -22,7 +22,7 @@ from auditload.llm.tables import if_small, read_table, stored
 
 WINDOW = 20
 # Words in the sequences whose smallest hash is the minimiser.
-GRAM = 5
+GRAM = 7
 # Windows sent on from one task at a time.
 BATCH_WINDOWS = 20_000
 
@@ -69,8 +69,8 @@ def _run_rows(window: int):
             for words in wordscan.scan(batch.column("text")):
                 text, start, windows, minimiser, again = _runs(words, window)
                 yield pa.record_batch({
-                    "doc_id": pa.array(ids[words.first + text], pa.int64()), "start": start.astype(np.int64),
-                    "windows": windows.astype(np.int64), "minimiser": minimiser, "again": again,
+                    "doc_id": pa.array(ids[words.first + text], pa.int64()), "start": start.astype(np.int32),
+                    "windows": windows.astype(np.int32), "minimiser": minimiser, "again": again,
                 })
     return run
 
@@ -81,35 +81,45 @@ def _pack(window: int):
         for batch in batches:
             ids, runs = batch.column("doc_id").to_pylist(), batch.column("runs")
             for words in wordscan.scan(batch.column("text")):
-                packed, doc, place = [], [], []
+                packed, minimiser, doc, place = [], [], [], []
                 for k in range(len(words.texts) - 1):
                     own = words.words(k)
                     for r in runs[words.first + k].as_py():
                         packed.append(b" ".join(own[r["start"]: r["start"] + r["windows"] + window - 1]))
+                        minimiser.append(r["minimiser"])
                         doc.append(ids[words.first + k])
                         place.append(r["start"])
                 yield pa.record_batch({
-                    "packed": pa.array(packed, pa.binary()).cast(pa.string()),
-                    "doc_id": pa.array(doc, pa.int64()), "start": pa.array(place, pa.int64()),
+                    "minimiser": pa.array(minimiser, pa.int64()), "packed": pa.array(packed, pa.binary()).cast(pa.string()),
+                    "doc_id": pa.array(doc, pa.int64()), "start": pa.array(place, pa.int32()),
                 })
     return run
 
 
 def _unpack(window: int):
-    """Every window of each packed string, with its place."""
-    def rows(batch: pa.RecordBatch) -> Iterator[tuple[bytes, int, int]]:
-        for packed, doc, start in zip(*(batch.column(c).to_pylist() for c in ("packed", "doc_id", "start")), strict=True):
+    """Every window of each packed string, with its place.
+
+    The windows of the only string of its minimiser have no equal elsewhere.
+    They go on as one row, under a key no words can have, unless the string
+    repeats a window itself.
+    """
+    def rows(batch: pa.RecordBatch) -> Iterator[tuple[bytes, int, int, int]]:
+        for packed, strings, doc, start in zip(*(batch.column(c).to_pylist() for c in ("packed", "strings", "doc_id", "start")), strict=True):
             text = packed.encode()
             edges = np.flatnonzero(np.frombuffer(text, np.uint8) == 32).tolist()
             begins, ends = [0, *(e + 1 for e in edges)], [*edges, len(text)]
-            for k in range(len(begins) - window + 1):
-                yield text[begins[k]: ends[k + window - 1]], doc, start + k
+            windows = [text[a:b] for a, b in zip(begins, ends[window - 1:], strict=False)]
+            if strings == 1 and len(set(windows)) == len(windows):
+                yield b" %d %d" % (doc, start), doc, start, len(windows)
+            else:
+                for k, words in enumerate(windows):
+                    yield words, doc, start + k, 1
 
     def send(part: list) -> pa.RecordBatch:
-        words, doc, start = zip(*part, strict=True)
+        words, doc, start, windows = zip(*part, strict=True)
         return pa.record_batch({
-            "words": pa.array(words, pa.binary()).cast(pa.string()),
-            "doc_id": pa.array(doc, pa.int64()), "start": pa.array(start, pa.int64()),
+            "words": pa.array(words, pa.binary()).cast(pa.string()), "doc_id": pa.array(doc, pa.int64()),
+            "start": pa.array(start, pa.int32()), "windows": pa.array(windows, pa.int32()),
         })
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +145,8 @@ def _repeated_ranges(window: int):
                 sent = np.zeros(last, bool)
                 for r in runs:
                     sent[r["start"]: r["start"] + r["windows"]] = True
-                sent[np.array(firsts or [], np.int64)] = False
+                for f in firsts or ():
+                    sent[f["start"]: f["start"] + f["windows"]] = False
                 at = np.flatnonzero(sent)
                 if len(at):
                     cut = np.flatnonzero(np.diff(at) > window)
@@ -156,18 +167,22 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Documents without such words are absent, as are rows without an id.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    runs = stored(docs.mapInArrow(_run_rows(window), "doc_id bigint, start bigint, windows bigint, minimiser bigint, again boolean"), "runs")
+    runs = stored(docs.mapInArrow(_run_rows(window), "doc_id bigint, start int, windows int, minimiser bigint, again boolean"), "runs")
     often = runs.groupBy("minimiser").agg(F.count(F.lit(1)).alias("runs"), F.max("again").alias("again")).where(
         (F.col("runs") > 1) | F.col("again"))
     sent = stored(
-        runs.join(often.select("minimiser"), "minimiser").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs")), "sent_runs")
-    size = 16 * F.size("runs") + 16
-    packed = docs.join(if_small(sent, size), "doc_id").mapInArrow(_pack(window), "packed string, doc_id bigint, start bigint")
-    place = F.min(F.struct("doc_id", "start")).alias("first")
-    distinct = packed.groupBy("packed").agg(place).select("packed", "first.*")
+        runs.join(often.select("minimiser"), "minimiser").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "minimiser")).alias("runs")), "sent_runs")
+    size = 24 * F.size("runs") + 16
+    packed = docs.join(if_small(sent, size), "doc_id").mapInArrow(
+        _pack(window), "minimiser bigint, packed string, doc_id bigint, start int")
+    distinct = (
+        packed.groupBy("minimiser", "packed").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+        .select("packed", "first.*", F.count(F.lit(1)).over(Window.partitionBy("minimiser")).alias("strings"))
+    )
     firsts = (
-        distinct.mapInArrow(_unpack(window), "words string, doc_id bigint, start bigint")
-        .groupBy("words").agg(place).groupBy("first.doc_id").agg(F.collect_list("first.start").alias("firsts"))
+        distinct.mapInArrow(_unpack(window), "words string, doc_id bigint, start int, windows int")
+        .groupBy("words").agg(F.min(F.struct("doc_id", "start", "windows")).alias("first"))
+        .groupBy("first.doc_id").agg(F.collect_list(F.struct("first.start", "first.windows")).alias("firsts"))
     )
     return stored(
         sent.join(firsts, "doc_id", "left")
