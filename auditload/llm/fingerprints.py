@@ -100,19 +100,22 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     )
     pairs = stored(next_smaller(signed.select("doc_id")).join(signed.select("doc_id", "n_chars"), "doc_id"), "next_documents")
     wanted = pairs.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("of"), F.expr("CAST(n_chars DIV 2 AS INT)").alias("half"))
-    begins = (
-        docs.join(if_small(wanted, 28), "doc_id").join(signed.drop("n_chars"), "doc_id")
-        .select(F.col("of").alias("doc_id"), "half", F.substring("text", F.lit(1), F.col("half")).alias("begin"),
-                F.col("signatures").alias("next_signatures"))
+    begins = docs.join(if_small(wanted, 28), "doc_id").select(
+        F.col("of").alias("doc_id"), "half", F.substring("text", F.lit(1), F.col("half")).alias("begin"))
+    following = signed.select(F.col("doc_id").alias("next_id"), F.col("signatures").alias("next_signatures"))
+    near_next = stored(
+        pairs.select("doc_id", "next_id").join(signed, "doc_id").join(following, "next_id")
+        .select("doc_id", "n_chars", "signatures", likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next")),
+        "near_next",
     )
-    both = docs.join(begins, "doc_id").join(signed, "doc_id").withColumn(
+    both = docs.join(begins, "doc_id").join(near_next, "doc_id").withColumn(
         "edited", F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - F.col("half")).cast("int")), "begin")).drop("text", "begin")
     return add_signatures(both, "edited", "edited_signatures").select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         F.array_join(F.col("signatures").cast("array<string>"), " ").alias("fingerprint"),
         F.array_join(F.col("edited_signatures").cast("array<string>"), " ").alias("edited_fingerprint"),
         likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
-        likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next"),
+        "near_next",
     )
 
 
