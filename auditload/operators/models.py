@@ -139,8 +139,9 @@ def daily_registrations(ledger: DataFrame) -> DataFrame:
         "job_name", F.explode(F.sequence(F.lit(span["lo"]), F.lit(span["hi"]))).alias("day")
     )
     return (
-        spine.join(counts, ["job_name", "day"], "left")
-        .select("job_name", "day", F.coalesce("registrations", F.lit(0)).cast("double").alias("registrations"))
+        spine.alias("s").join(
+            counts.alias("c"), F.col("s.job_name").eqNullSafe(F.col("c.job_name")) & (F.col("s.day") == F.col("c.day")), "left")
+        .select("s.job_name", "s.day", F.coalesce("registrations", F.lit(0)).cast("double").alias("registrations"))
     )
 
 

@@ -20,6 +20,7 @@ finishes it without loading anything twice.
 
 from __future__ import annotations
 
+import functools
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditload import schema as S
-from auditload.functions import equals, finalized_status, holds, is_pending, set_where, ts_lit
+from auditload.functions import equals, finalized_status, holds, is_active, is_pending, set_where, ts_lit
 from auditload.operators import discovery, numbering, quality, registry, transitions
 from auditload.plans import load
 from auditload.session import materialize, work_root
@@ -191,6 +192,39 @@ def close_state(ledger: DataFrame, counts: DataFrame | None, events: DataFrame |
     ).drop("_close")
 
 
+def items_of_other_sources(reg: DataFrame, sources: DataFrame, job: str, source_table: str) -> DataFrame | None:
+    """Items that only the job's other sources hold, which a run over this source must leave alone.
+
+    None when the job reads a single source.
+    """
+    others = reg.where(equals("job_name", job) & is_active() & ~equals("source_table", source_table))
+    others = others.select("source_table").distinct()
+    if others.isEmpty():
+        return None
+    theirs = sources.join(others, "source_table", "left_semi").select("item_id").distinct()
+    return materialize(theirs.join(discovery.source_items(sources, source_table), "item_id", "left_anti"))
+
+
+def _mark_own_running(ledger: DataFrame, others: DataFrame | None, assigned: DataFrame | None, job: str, now) -> DataFrame:
+    """Mark the loadable rows RUNNING, except those of items that only other sources hold."""
+    if others is None:
+        return mark_loadable_running(_with_assigned(ledger, assigned), job, "load", now)
+    own = ledger.join(others, "item_id", "left_anti").select(ledger.columns)
+    rest = ledger.join(others, "item_id", "left_semi").select(ledger.columns)
+    return mark_loadable_running(_with_assigned(own, assigned), job, "load", now).select(ledger.columns).unionByName(rest)
+
+
+def _counts_of_all(counts: list[DataFrame]) -> DataFrame:
+    """Per ledger row one count for all FINAL targets: a target that doesn't match its source if there is one."""
+    if len(counts) == 1:
+        return counts[0]
+    return functools.reduce(DataFrame.unionByName, counts).groupBy("audit_id", "item_id").agg(
+        F.max("source_count").alias("source_count"),
+        F.min(F.struct("matched", "target_count"))["target_count"].alias("target_count"),
+        F.min("matched").alias("matched"),
+    )
+
+
 def run_audited_load(
     spark: SparkSession,
     tables: RunTables,
@@ -205,7 +239,10 @@ def run_audited_load(
     run_id: str | None = None,
     fail_on_mismatch: bool = False,
 ) -> DataFrame:
-    """One whole run of a job; returns the batch results it wrote.
+    """One whole run of a job over one of its sources; returns the batch results it wrote.
+
+    Only the targets registered for the job with this source are loaded, and
+    only this source's items are marked, loaded and closed.
 
     ``stop_after_load`` ends the run after the targets are written and before
     the ledger closes anything, which is where an interrupted run stops.
@@ -219,6 +256,8 @@ def run_audited_load(
     sources = scan_table(spark, tables.sources)
 
     register_new_items(spark, tables, job, source_table, now, batch_size)
+    others = items_of_other_sources(reg, sources, job, source_table)
+    reg = reg.where(equals("source_table", source_table))
 
     ledger = spark.table(tables.ledger)
     unbatched = ledger.where(is_pending() & F.col("batch_no").isNull() & equals("job_name", job))
@@ -232,13 +271,14 @@ def run_audited_load(
     sinks.apply_transition(
         spark,
         tables.ledger,
-        lambda rows: mark_loadable_running(_with_assigned(rows, assigned), job, "load", now),
+        lambda rows: _mark_own_running(rows, others, assigned, job, now),
         is_pending() & equals("job_name", job),
         f"{root}/auditload/ledger_states",
     )
 
     ledger = spark.table(tables.ledger)
-    items = materialize(load.loadable_items(ledger, job))
+    items = load.loadable_items(ledger, job)
+    items = materialize(items if others is None else items.join(others, "item_id", "left_anti"))
     results: list[DataFrame] = []
     failed: dict[int, str] = {}
     chg_failed = False
@@ -277,9 +317,11 @@ def run_audited_load(
     counts = None
     final_targets = [t for t, route in targets if route != S.KIND_CHG]
     if final_targets:
-        counts = quality.fill_ledger_counts(
-            reg, ledger, sources, spark.table(tables.target(final_targets[0])), job, final_targets[0]
-        )
+        counts = _counts_of_all([
+            quality.fill_ledger_counts(reg, ledger, sources, spark.table(tables.target(t)), job, t) for t in final_targets
+        ])
+        if others is not None:
+            counts = counts.join(others, "item_id", "left_anti")
     events = _failure_events(items, failed, job, now) if failed else None
     # An in-place partition overwrite invalidates lazy reads of the ledger, so
     # everything derived from it is computed before a partitioned ledger changes.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
 
 import pytest
@@ -283,3 +284,38 @@ def test_control_tables_declare_defaults_and_a_second_call_keeps_rows(spark):
     assert reg["active_flag"] == "Y" and reg["create_ts"] is not None
     again = {r["table_name"]: r["row_count"] for r in sinks.create_control_tables(spark, ns, root).collect()}
     assert again == {"job_registry": 1, "audit_ledger": 1}
+
+
+def _two_target_tables(spark, setup, rows):
+    """The fixture's tables under a new registry of (job, source, target, kind, active) rows, with rows landed in two sources."""
+    tables, root = setup
+    fx.registry(spark, rows).write.parquet(f"{root}/registry2")
+    landed = fx.sources(spark, ids=("A", "A", "A"), table="s1").unionByName(fx.sources(spark, ids=("B", "B"), table="s2"))
+    landed.write.parquet(f"{root}/sources2")
+    return dataclasses.replace(tables, registry=f"{root}/registry2", sources=f"{root}/sources2")
+
+
+def test_a_run_touches_only_items_and_targets_of_its_source(spark, setup):
+    rows = [("J", "s1", "tgt_final", "FINAL", "Y"), ("J", "s2", "tgt_chg", "FINAL", "Y")]
+    tables = _two_target_tables(spark, setup, rows)
+    for source in ("s1", "s2"):
+        jobs.register_new_items(spark, tables, "J", source, fx.NOW, 10)
+    jobs.run_audited_load(spark, tables, "J", "s1", fx.NOW)
+    after = state(spark, tables)
+    assert (after["A"]["processed_flag"], after["B"]["processed_flag"], after["B"]["run_status"]) == ("Y", "N", None)
+    assert spark.table(tables.target("tgt_chg")).count() == 0
+    jobs.run_audited_load(spark, tables, "J", "s2", fx.NOW)
+    after = state(spark, tables)
+    assert (after["B"]["processed_flag"], after["B"]["source_count"], after["B"]["target_count"]) == ("Y", 2, 2)
+    assert {r["item_id"] for r in spark.table(tables.target("tgt_final")).collect()} == {"A"}
+    assert {r["item_id"] for r in spark.table(tables.target("tgt_chg")).collect()} == {"B"}
+
+
+def test_every_permanent_target_is_counted(spark, setup):
+    rows = [("J", "s1", "tgt_chg", "FINAL", "Y"), ("J", "s1", "tgt_final", "FINAL", "Y")]
+    tables = _two_target_tables(spark, setup, rows)
+    held = spark.createDataFrame([("tgt_final", "A", 0, None, 1, 1.0, 1, None)], TARGET_SCHEMA)  # one of A's three rows
+    held.write.insertInto(tables.target("tgt_final"))
+    jobs.run_audited_load(spark, tables, "J", "s1", fx.NOW, fail_on_mismatch=True)
+    row = state(spark, tables)["A"]
+    assert (row["processed_flag"], row["run_status"], row["source_count"], row["target_count"]) == ("N", "FAILED", 3, 1)
