@@ -126,7 +126,7 @@ def _per_batch(rows: DataFrame, items: DataFrame, step: LoadStep) -> tuple[DataF
             good.append(materialize(step(rows.where(F.col("batch_no") == b))))
         except Exception as exc:
             text = str(exc).splitlines()[0] if str(exc) else type(exc).__name__
-            failed[b] = text[: S.LEDGER_LENGTHS["error_message"]]
+            failed[b] = text[: S.LEDGER_LENGTHS["error_message"] - len("FAILED: ")]
     staged = rows.where(F.lit(False)) if not good else good[0]
     for part in good[1:]:
         staged = staged.unionByName(part)

@@ -18,7 +18,6 @@ that SQL cross-checks over the same tables can bind the same parameters.
 
 from __future__ import annotations
 
-import functools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -26,47 +25,6 @@ from pyspark.sql import functions as F
 
 from auditload.functions import is_active, is_chg_kind
 
-_CHOICES: dict[tuple, object] = {}
-
-
-def _fingerprint(*dfs: DataFrame) -> tuple:
-    """Identity of the data behind plain file scans: their files with sizes and modification times.
-
-    A DataFrame that is anything but a plain scan of files (filtered, joined,
-    built in memory) has no fingerprint, and choices over it are not remembered.
-    """
-    spark = dfs[0].sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts: list = []
-    for df in dfs:
-        plan = df._jdf.queryExecution().analyzed()
-        files = df.inputFiles()
-        if plan.getClass().getSimpleName() != "LogicalRelation" or not files:
-            return ()
-        for f in sorted(files):
-            path = jvm.org.apache.hadoop.fs.Path(f)
-            status = path.getFileSystem(conf).getFileStatus(path)
-            parts.append((f, status.getLen(), status.getModificationTime()))
-        parts.append(df.schema.simpleString())
-    return tuple(parts)
-
-
-def remembered(fn):
-    """Remember a parameter choice for unchanged input files within one Spark application."""
-
-    @functools.wraps(fn)
-    def wrapper(*dfs: DataFrame):
-        key = _fingerprint(*dfs)
-        if not key:
-            return fn(*dfs)
-        key = (fn.__name__, dfs[0].sparkSession.sparkContext.applicationId, key)
-        if key not in _CHOICES:
-            _CHOICES[key] = fn(*dfs)
-        return _CHOICES[key]
-
-    return wrapper
-
 
 @dataclass(frozen=True)
 class JobChoice:
@@ -83,7 +41,6 @@ def _busiest(candidates: DataFrame, ledger: DataFrame) -> JobChoice:
     return JobChoice(row["job_name"], row["source_table"], row["target_table"])
 
 
-@remembered
 def final_job(registry: DataFrame, ledger: DataFrame) -> JobChoice:
     """The busiest active job with a target that loads by appending."""
     cand = (
@@ -94,7 +51,6 @@ def final_job(registry: DataFrame, ledger: DataFrame) -> JobChoice:
     return _busiest(cand, ledger)
 
 
-@remembered
 def chg_job(registry: DataFrame, ledger: DataFrame) -> JobChoice:
     """The busiest active job with a CHG staging target."""
     cand = (
@@ -105,7 +61,6 @@ def chg_job(registry: DataFrame, ledger: DataFrame) -> JobChoice:
     return _busiest(cand, ledger)
 
 
-@remembered
 def multi_target_job(registry: DataFrame, ledger: DataFrame) -> JobChoice:
     """The busiest active job that loads into two or more distinct targets."""
     cand = (
@@ -122,7 +77,6 @@ def multi_target_job(registry: DataFrame, ledger: DataFrame) -> JobChoice:
     return _busiest(cand, ledger)
 
 
-@remembered
 def ledger_clock(ledger: DataFrame):
     """The latest update time in the ledger, as a naive UTC datetime."""
     return ledger.agg(F.max("update_ts").alias("now")).first()["now"]

@@ -34,7 +34,9 @@ def stream_files(spark: SparkSession, directory: str, pattern: str, schema: Stru
 def stream_table_file(spark: SparkSession, table_path: str) -> DataFrame:
     """A table stored as one ``<name>.parquet`` file or folder, read as a stream of its files."""
     schema = spark.read.parquet(table_path).schema
-    if os.path.isdir(table_path):
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(location).isDirectory():
         return spark.readStream.schema(schema).parquet(table_path)
     directory, name = os.path.split(table_path.rstrip("/"))
     return stream_files(spark, directory, name, schema)

@@ -10,6 +10,7 @@ import fixtures as fx
 from auditload import schema as S
 from auditload.operators import numbering
 from auditload.session import work_root
+from auditload.streaming.sinks import stream_table_file
 from auditload.streaming import jobs, sinks
 
 SOURCE_SCHEMA = "item_id string, source_table string, load_ts timestamp_ntz, event_ts timestamp_ntz"
@@ -103,3 +104,11 @@ def test_upsert_replaces_only_touched_buckets(spark):
     sinks.keyed_upsert(spark.createDataFrame([("K1", 100), ("NEW", 1)], "k string, v long"), f"{root}/t", ["k"], buckets=8)
     got = {r["k"]: r["v"] for r in sinks.read_upserted(spark, f"{root}/t").collect()}
     assert len(got) == 41 and got["K1"] == 100 and got["K2"] == 2 and got["NEW"] == 1
+
+
+def test_a_folder_named_by_uri_is_read_whole(spark, tmp_path):
+    spark.range(300).repartition(3).write.parquet(f"{tmp_path}/rows.parquet")
+    stream = stream_table_file(spark, f"file://{tmp_path}/rows.parquet")
+    query = stream.writeStream.format("memory").queryName("rows_by_uri").trigger(availableNow=True).start()
+    query.awaitTermination(60)
+    assert spark.table("rows_by_uri").count() == 300
