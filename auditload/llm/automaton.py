@@ -29,8 +29,8 @@ from auditload.llm.tables import read_table
 # The split before encoding, and places where a text can be cut without changing it: a space between two solid characters.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 CUT = re.compile(r"(?<=\S) (?=\S)")
-# Entries a cache may hold before it starts afresh.
-CACHE_ENTRIES = 300_000
+# Entries a cache may hold before it drops the unused ones; it may have twice as many for a while.
+CACHE_ENTRIES = 200_000
 
 
 def _letters_of_bytes() -> dict[str, int]:
@@ -41,17 +41,28 @@ def _letters_of_bytes() -> dict[str, int]:
 
 
 class Cache(dict):
-    """Results of a function by argument, emptied when full."""
+    """Results of a function by argument; when full, those not asked for since it was last full are dropped."""
 
     def __init__(self, function, entries: int = CACHE_ENTRIES):
         super().__init__()
-        self.function, self.entries = function, entries
+        self.function, self.entries, self.older = function, entries, {}
 
     def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.function(key)
+        self.learn(((key, value),))
+        return value
+
+    def learn(self, results) -> None:
+        """Add pairs of argument and result."""
         if len(self) >= self.entries:
+            self.older = dict(self)
             self.clear()
-        self[key] = value = self.function(key)
-        return value
+        self.update(results)
+
+    def unknown(self, keys: set) -> list:
+        return [k for k in keys if k not in self and k not in self.older]
 
 
 class MergeAutomaton:
@@ -77,7 +88,7 @@ class MergeAutomaton:
         self.special = {text: array("I", [i]).tobytes() for text, i in special.items()}
         self.labels |= {i: text.encode() for text, i in special.items()}
         self.marks = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
-        self.arcs = Cache(self._arc, 1_000_000)
+        self.arcs = Cache(self._arc, 500_000)
         self.pieces = Cache(self._walk)
         self.stretches = Cache(lambda text: b"".join([self.pieces[p] for p in PIECES.findall(text)]))
 

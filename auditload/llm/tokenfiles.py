@@ -30,64 +30,73 @@ from auditload.session import new_run_folder
 END_ID = 1
 BLOCK_IDS = 1 << 14
 ROW_IDS = 1 << 19
+# Words given to the tokenizer at once.
+LEARN_WORDS = 2000
 FILE_SCHEMA = (
     "part int, first bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>,"
     " blocks array<struct<n_ids: int, planes: array<int>>>, payload binary"
 )
-# Stretches without white space that need no Unicode normalisation, and the pieces they are always encoded in.
-PLAIN = regex.compile(r"[\x21-\x7e\xa1-įı-ɏ]+")
-PIECES = regex.compile(r"'[sS]|'[tT]|'[rR][eE]|'[vV][eE]|'[mM]|'[lL][lL]|'[dD]|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+# Words of characters that no neighbour changes in Unicode normalisation, without the mark set between words.
+PLAIN = regex.compile(r"[\x21-\x5f\x61-\x7e\xa1-\u012f\u0131-\u024f]+")
+MARK = "`"
+# The pieces of a lower-cased word that are encoded each for itself.
+PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
 class WordEncoder:
-    """Encodes texts with a word-level tokenizer that drops white space, each different word only once.
+    """Encodes texts with a lower-casing word-level tokenizer that drops white space, each different word only once.
 
     Words never influence each other, so a text's ids are its words' ids.
-    New pieces go to the tokenizer many at a time; the ids that end a word tell them apart.
+    New plain words are cut here and only their new pieces go to the
+    tokenizer, many at a time; the ids that end a piece tell them apart.  Any
+    other word goes through the whole tokenizer.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        vocabulary = json.loads(definition)["model"]["vocab"]
+        given = json.loads(definition)
+        vocabulary = given["model"]["vocab"]
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.pieces = Cache(self._ids)
-        self.words = Cache(self._word)
+        bytewise = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        given |= {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, bytewise]}}
+        self.whole, self.by_piece = Tokenizer.from_str(definition), Tokenizer.from_str(json.dumps(given))
+        for tokenizer in (self.whole, self.by_piece):
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+        self.words = Cache(lambda word: self._ids(self.whole, word.decode()).tobytes(), 400_000)
+        self.pieces = Cache(lambda piece: self._ids(self.by_piece, piece).tobytes())
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    @staticmethod
+    def _ids(tokenizer, text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     @staticmethod
-    def _split(word: bytes) -> list[str]:
-        text = word.decode()
-        return PIECES.findall(text) if PLAIN.fullmatch(text) and "<|" not in text else [text]
-
-    def _word(self, word: bytes) -> bytes:
-        return b"".join([self.pieces[p] for p in self._split(word)])
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Encode the unknown pieces of new words together."""
-        new = {p for w in words for p in self._split(w) if PLAIN.fullmatch(p) and "<|" not in p and p not in self.pieces}
-        new = sorted(new)
-        for at in range(0, len(new), 2000):
-            part = new[at: at + 2000]
-            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
+    def _cut(ids: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip((4 * begins).tolist(), (4 * ends).tolist(), strict=True)]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode new plain words together."""
+        new = [text for w in words if PLAIN.fullmatch(text := w.decode()) and "<|" not in text]
+        for at in range(0, len(new), LEARN_WORDS):
+            part = new[at: at + LEARN_WORDS]
+            found = PIECES.findall("".join([f"{w} {MARK} " for w in part]).lower())
+            pieces = self.pieces.unknown(set(found))
+            ids = self._ids(self.by_piece, " ".join(pieces))
             ends = np.flatnonzero(self.ends[ids]) + 1
-            if len(ends) == len(part):
-                if len(self.pieces) + len(part) > self.pieces.entries:
-                    self.pieces.clear()
-                self.pieces.update(zip(part, (x.tobytes() for x in np.split(ids, ends[:-1])), strict=True))
+            self.pieces.learn(zip(pieces, self._cut(ids, np.append(0, ends)[:-1], ends), strict=True))
+            ids = np.frombuffer(b"".join(map(self.pieces.__getitem__, found)), "<u4")
+            marks = np.flatnonzero(ids == np.frombuffer(self.pieces[MARK], "<u4"))
+            self.words.learn(zip([w.encode() for w in part], self._cut(ids, np.append(0, marks + 1)[:-1], marks), strict=True))
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text."""
         split = [(t or "").encode().split() for t in texts]
-        self._learn({w for words in split for w in words if w not in self.words})
+        self._learn(self.words.unknown(set().union(*split)))
         for words in split:
-            yield b"".join([self.words[w] for w in words])
+            yield b"".join(map(self.words.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
