@@ -32,6 +32,9 @@ BLOCK_IDS = 1 << 14
 ROW_IDS = 1 << 19
 # Words given to the tokenizer at once.
 LEARN_WORDS = 2000
+# Entries of the caches, which may hold twice as many for a while; about 160 bytes each.
+WORD_ENTRIES = 300_000
+PIECE_ENTRIES = 100_000
 FILE_SCHEMA = (
     "part int, first bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>,"
     " blocks array<struct<n_ids: int, planes: array<int>>>, payload binary"
@@ -65,8 +68,8 @@ class WordEncoder:
         for tokenizer in (self.whole, self.by_piece):
             tokenizer.no_truncation()
             tokenizer.no_padding()
-        self.words = Cache(lambda word: self._ids(self.whole, word.decode()).tobytes(), 400_000)
-        self.pieces = Cache(lambda piece: self._ids(self.by_piece, piece).tobytes())
+        self.words = Cache(lambda word: self._ids(self.whole, word.decode()).tobytes(), WORD_ENTRIES)
+        self.pieces = Cache(lambda piece: self._ids(self.by_piece, piece).tobytes(), PIECE_ENTRIES)
 
     @staticmethod
     def _ids(tokenizer, text: str) -> np.ndarray:
@@ -101,7 +104,8 @@ class WordEncoder:
 
 @lru_cache(maxsize=2)
 def word_encoder(definition: str) -> WordEncoder:
-    """One encoder per Python worker and vocabulary."""
+    """One encoder per Python worker and vocabulary; its library starts no threads, as every core has a task already."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(definition)
 
 
