@@ -48,7 +48,7 @@ def approx_duration_quantiles(ledger: DataFrame, accuracy: int = 10000) -> DataF
 
 
 def top_error_codes(failures: DataFrame, k: int = 5) -> DataFrame:
-    """The k most frequent failure codes per job, repeated events counted.
+    """The k most frequent failure codes per job and all others above 1% of its events, repeated events counted.
 
     Counts are exact: a grouped count is already a single pass with a
     per-partition partial count, and exact counts satisfy any error bound.
@@ -56,15 +56,18 @@ def top_error_codes(failures: DataFrame, k: int = 5) -> DataFrame:
     """
     counts = failures.groupBy("job_name", "error_code").agg(F.count(F.lit(1)).alias("events"))
     rank = Window.partitionBy("job_name").orderBy(F.desc("events"), F.asc_nulls_first("error_code"))
-    return counts.withColumn("_r", F.row_number().over(rank)).where(F.col("_r") <= k).drop("_r")
+    total = F.sum("events").over(Window.partitionBy("job_name"))
+    listed = (F.col("_r") <= k) | (100 * F.col("events") > F.col("_total"))
+    return counts.withColumns({"_r": F.row_number().over(rank), "_total": total}).where(listed).drop("_r", "_total")
 
 
 APPROX_TOP_ERROR_CODES_SQL = """
 SELECT job_name, error_code, events FROM (
   SELECT job_name, error_code, count(*) AS events,
-         row_number() OVER (PARTITION BY job_name ORDER BY count(*) DESC, error_code NULLS FIRST) AS r
+         row_number() OVER (PARTITION BY job_name ORDER BY count(*) DESC, error_code NULLS FIRST) AS r,
+         sum(count(*)) OVER (PARTITION BY job_name) AS total
   FROM item_failures GROUP BY job_name, error_code)
-WHERE r <= 5
+WHERE r <= 5 OR 100 * events > total
 """
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditload import schema as S
-from auditload.operators import discovery, estimates, models, numbering, quality, registry, reports, transitions
+from auditload.operators import discovery, estimates, followup, models, numbering, quality, registry, reports, transitions
 from auditload.plans import jobs, load, params, staging_ops
 from auditload.plans.workspace import Workspace
 from auditload.session import materialize
@@ -592,3 +592,28 @@ def target_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
 def item_failure_history(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return quality.item_failure_history(t.failures, t.ledger)
+
+
+def batches_to_resume(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return followup.batches_to_resume(t.batch_results, t.ledger)
+
+
+def batch_durations(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return followup.batch_durations(t.batch_results, t.ledger)
+
+
+def error_trends(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return followup.error_trends(t.failures)
+
+
+def ledger_history(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return followup.ledger_history(t.feed)
+
+
+def closed_item_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return followup.closed_item_gaps(t.registry, t.ledger, t.sources, t.targets)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from auditload.operators import discovery, estimates, numbering, quality, registry, reports, transitions
+from auditload.operators import discovery, estimates, followup, numbering, quality, registry, reports, transitions
 from auditload.plans import catalogue
 from auditload.streaming import jobs as streaming
 from fixtures import scale_folder
@@ -65,6 +65,11 @@ CASES = {
     "late_source_rows": (catalogue.late_source_rows, quality.LATE_SOURCE_ROWS_SQL, False),
     "target_duplicate_rows": (catalogue.target_duplicate_rows, quality.TARGET_DUPLICATE_ROWS_SQL, False),
     "item_failure_history": (catalogue.item_failure_history, quality.ITEM_FAILURE_HISTORY_SQL, False),
+    "batches_to_resume": (catalogue.batches_to_resume, followup.BATCHES_TO_RESUME_SQL, False),
+    "batch_durations": (catalogue.batch_durations, followup.BATCH_DURATIONS_SQL, False),
+    "error_trends": (catalogue.error_trends, followup.ERROR_TRENDS_SQL, False),
+    "ledger_history": (catalogue.ledger_history, followup.LEDGER_HISTORY_SQL, False),
+    "closed_item_gaps": (catalogue.closed_item_gaps, followup.CLOSED_ITEM_GAPS_SQL, False),
     "job_lookup": (catalogue.job_lookup, registry.JOB_LOOKUP_SQL, False),
     "check_constraints": (catalogue.check_constraints, quality.CHECK_CONSTRAINTS_SQL, False),
     "job_by_name": (catalogue.job_by_name, registry.JOB_BY_NAME_SQL, False),
