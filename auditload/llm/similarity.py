@@ -35,7 +35,7 @@ FIRST_FRAGMENT = np.uint64(1 << 62)
 SKETCH_SCHEMA = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, fragment array<bigint>"
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Distinct shingles by group of texts: first text, end of each text's shingles, and the shingles, sorted by text."""
     factors = np.cumprod(np.full(width, wordscan.BASE, np.uint64))
     for words in wordscan.scan(texts, lower=True):
@@ -63,7 +63,7 @@ def _sketches(width: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, ends, shingles in _shingle_sets(batch.column("text"), width):
+            for first, ends, shingles in shingle_sets(batch.column("text"), width):
                 early = shingles < FIRST_FRAGMENT
                 early_ends = np.concatenate([[0], np.cumsum(early)])[np.concatenate([[0], ends])]
                 yield pa.record_batch({
@@ -81,7 +81,7 @@ def _shingle_rows(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            for first, ends, shingles in _shingle_sets(batch.column("text"), width):
+            for first, ends, shingles in shingle_sets(batch.column("text"), width):
                 sizes = np.diff(ends, prepend=0).astype(np.int64)
                 yield pa.record_batch({
                     "id": np.repeat(ids[first: first + len(sizes)], sizes),

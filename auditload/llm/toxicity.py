@@ -13,10 +13,13 @@ import math
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditload.llm import wordscan
+from auditload.llm.similarity import shingle_sets
 from auditload.llm.tables import if_small, read_table, stored
 
 # Words by their part in the grammar, for English, German, French and Spanish.
@@ -33,7 +36,9 @@ CLAUSE = re.compile(r"[.!?;:\n]+")
 # Labelled documents the words' weights are learned from, chosen by the hash of their id.
 TRAINING_DOCUMENTS = 20_000
 # A word outside the list is learned when at least this many labelled documents have it and this share of them is toxic.
-LEARNED_DOCUMENTS, LEARNED_SHARE = 12, 0.8
+LEARNED_DOCUMENTS, LEARNED_SHARE = 5, 0.8
+# Each text is sketched by so many smallest hashes of its five-word sequences; near copies share at least one.
+SKETCH_HASHES = 4
 DEFAULT_WEIGHT = 4.0
 THRESHOLD = 0.7
 
@@ -86,28 +91,61 @@ def evidence(text: str, words: dict[str, tuple[str, float]]) -> float:
     return max(found, default=0.0) * 0.9 + 0.1 * sum(found)
 
 
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The smallest hashes of each text's five-word sequences, one row each; texts without words have none."""
+    for batch in batches:
+        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+        for first, ends, shingles in shingle_sets(batch.column("text"), 5):
+            begins = np.append(0, ends[:-1])
+            full = np.flatnonzero(ends > begins)
+            for k in range(SKETCH_HASHES if len(full) else 0):
+                least = np.minimum.reduceat(wordscan.mix(shingles + np.uint64(k + 1)), begins[full])
+                yield pa.record_batch({
+                    "doc_id": pa.array(ids[first + full], pa.int64()), "k": np.full(len(full), k, np.int32), "least": least.view(np.int64),
+                })
+
+
+def without_near_copies(docs: DataFrame) -> DataFrame:
+    """Ids of the documents that share no sketch hash with a document of a smaller id.
+
+    A text copied a thousand times would otherwise make all its words look like signs of its label.
+    """
+    sketches = stored(docs.select("doc_id", "text").mapInArrow(_sketches, "doc_id bigint, k int, least bigint"), "label_sketches")
+    firsts = sketches.groupBy("k", "least").agg(F.min("doc_id").alias("first"))
+    return (
+        sketches.join(if_small(firsts, 20), ["k", "least"])
+        .groupBy("doc_id").agg(F.min(F.col("first") == F.col("doc_id")).alias("own")).where("own").select("doc_id")
+    )
+
+
 def learn_weights(docs: DataFrame, labels: DataFrame) -> tuple[float, dict[str, float]]:
     """The log odds of a document being toxic, and by how much words raise them.
 
-    Counts in how many toxic and other labelled documents each word occurs.
-    Listed insults keep their default weight as far as the documents are few.
+    Counts in how many toxic and other labelled documents each word occurs,
+    near copies left out.  As far as the documents are few, listed insults keep
+    their default weight and other words raise nothing.
     """
-    chosen = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    chosen = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
+        F.max("toxic").alias("toxic"))
     chosen = stored(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS), "toxic_labels")
-    toxic, total = chosen.agg(F.sum("toxic"), F.count(F.lit(1))).first()
-    prior = math.log(((toxic or 0) + 1) / (total - (toxic or 0) + 9))
+    different = without_near_copies(docs.join(if_small(chosen, 16), "doc_id"))
+    chosen = stored(chosen.join(different, "doc_id"), "different_labels")
+    toxic, total = chosen.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count(F.lit(1))).first()
+    prior = math.log((toxic + 1) / (total - toxic + 9))
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     counts = (
         docs.join(if_small(chosen, 16), "doc_id").select("toxic", F.explode(words).alias("word")).where("word <> ''")
         .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n"))
         .where(F.col("word").isin(INSULTS) | ((F.col("n") >= LEARNED_DOCUMENTS) & (F.col("toxic") >= LEARNED_SHARE * F.col("n"))))
     )
-    pull = 2.0  # pseudo-documents with the default weight
-    share = 1 / (1 + math.exp(-(prior + DEFAULT_WEIGHT)))
-    return prior, {
-        r["word"]: max(0.0, math.log((r["toxic"] + pull * share) / (r["n"] - r["toxic"] + pull * (1 - share))) - prior)
-        for r in counts.collect()
-    }
+
+    def weight(word: str, toxic: int, n: int) -> float:
+        """Log odds the word adds, two imagined documents included that are as toxic as its default weight says."""
+        share = 1 / (1 + math.exp(-(prior + (DEFAULT_WEIGHT if word in INSULTS else 0.0))))
+        return max(0.0, math.log((toxic + 2 * share) / (n - toxic + 2 * (1 - share))) - prior)
+
+    return prior, {r["word"]: weight(*r) for r in counts.collect()}
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:

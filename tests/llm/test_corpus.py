@@ -159,6 +159,18 @@ def test_negated_and_reported_insults_count_less(spark):
     assert [r.predicted for r in sorted(scores)] == [0, 1]
 
 
+def test_toxic_words_are_learned_from_different_texts_only(spark):
+    """The texts are made up: one toxic text copied often, and a marked word in many different toxic ones."""
+    rng = random.Random(3)
+    plain = [" ".join(rng.choices([f"p{chr(97 + n % 26)}{chr(97 + n // 26)}" for n in range(300)], k=30)) for _ in range(240)]
+    copied = "several quiet words about gardens and rivers that nobody would mind reading twice"
+    rows = [(i, t + " zork", 1) if i % 8 == 0 else (i, t, 0) for i, t in enumerate(plain)]
+    rows += [(1000 + i, f"{copied} n{i}", 1) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    _, weights = toxicity.learn_weights(docs.drop("toxic"), docs.drop("text"))
+    assert weights["zork"] > 3 and "gardens" not in weights
+
+
 @pytest.mark.parametrize("run", [
     similarity.similar_groups, repeats.without_repeats, quality.judge_quality, sharding.shard_documents,
     mixing.mix_sources, fingerprints.fingerprint_documents,
