@@ -1,10 +1,10 @@
 """Joining raw source rows to one-row-per-item sides.
 
 Source rows are the largest table and one item may hold a large share of
-them.  When the item side is small -- proven by counting it, not assumed --
-it is broadcast, so the source rows are joined where they are read and never
-shuffled, and a hot item costs nothing extra.  Above the bound the join is a
-sort-merge join whose skewed partitions adaptive execution splits.
+them.  When the item side is small -- proven by measuring its bytes, not
+assumed -- it is broadcast, so the source rows are joined where they are read
+and never shuffled, and a hot item costs nothing extra.  Above the bound the
+join is a sort-merge join whose skewed partitions adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -12,13 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest item side broadcast to every executor: one row is an item id and a
-# batch number, so a million rows stay in the tens of megabytes.
-BROADCAST_ITEM_ROWS = 1_000_000
+# Largest item side broadcast to every executor, in bytes of its ids and a fixed width for each row's other columns.
+BROADCAST_BYTES = 64 << 20
+ROW_BYTES = 32
 
 
-def join_to_items(rows: DataFrame, items: DataFrame, on: str = "item_id",
-                  max_broadcast_rows: int = BROADCAST_ITEM_ROWS) -> DataFrame:
+def join_to_items(rows: DataFrame, items: DataFrame, on: str = "item_id", max_broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Inner join of raw rows to a side with one row per key, broadcasting that side when it is small."""
-    small = items.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
-    return rows.join(F.broadcast(items) if small else items, on)
+    size = items.agg(F.sum(F.coalesce(F.octet_length(on), F.lit(0)) + ROW_BYTES)).first()[0] or 0
+    return rows.join(F.broadcast(items) if size <= max_broadcast_bytes else items, on)

@@ -11,11 +11,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from auditload import schema as S
-from auditload.operators import discovery, estimates, followup, models, numbering, quality, registry, reports, transitions
+from auditload.functions import equals
+from auditload.operators import (
+    discovery, estimates, followup, models, numbering, quality, registry, reports, transitions, upkeep,
+)
 from auditload.plans import jobs, load, params, staging_ops
 from auditload.plans.workspace import Workspace
 from auditload.session import materialize
@@ -533,19 +536,7 @@ def stream_hourly_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace(spark, "stream_hourly")
     sources = stream_sinks.stream_table_file(spark, table_path(folder, "source_rows"))
     _run_stream(stream_jobs.hourly_arrivals(sources, ws.path("hours"), ws.path("checkpoint")))
-    if not _path_exists(spark, ws.path("hours")):
-        return sources.sparkSession.read.parquet(table_path(folder, "source_rows")).select(
-            "source_table", F.lit(None).cast("timestamp_ntz").alias("hour_start"),
-            F.lit(None).cast("timestamp_ntz").alias("hour_end"),
-            F.lit(0).cast("bigint").alias("rows"), F.lit(0).cast("bigint").alias("late_rows"),
-        ).where(F.lit(False))
-    return spark.read.parquet(ws.path("hours"))
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return stream_jobs.arrival_hours(spark, ws.path("hours"))
 
 
 # ---------------------------------------------------------------- building blocks
@@ -617,3 +608,48 @@ def ledger_history(spark: SparkSession, folder: str) -> DataFrame:
 def closed_item_gaps(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return followup.closed_item_gaps(t.registry, t.ledger, t.sources, t.targets)
+
+
+def quarantine_source_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Source rows no run would load, written to a table of their own."""
+    t = _tables(spark, folder)
+    ws = Workspace(spark, "quarantine")
+    rows = spark.table(ws.save(upkeep.unloadable_rows(t.registry, t.sources), "quarantined_source_rows"))
+    log.info("quarantined rows: %s", [tuple(r) for r in rows.groupBy("source_table", "reason").count().collect()])
+    return rows
+
+
+def apply_staged_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest such job's staged changes applied to a master table, which starts as the rows of its other target.
+
+    The master's next contents are written before the staging rows are marked processed.
+    """
+    t = _tables(spark, folder)
+    choice = params.staged_job(t.registry, t.ledger)
+    ws = Workspace(spark, "apply")
+    staging = ws.save(t.targets.where(equals("target_table", choice.source)), "staging")
+    outcomes = Observation()
+    merged = upkeep.merged_records(t.targets.where(equals("target_table", choice.target)), spark.table(staging)).observe(
+        outcomes, *[F.count_if(F.col("outcome") == o).alias(o) for o in ("ADDED", "CHANGED", "REMOVED")])
+    master = ws.save(merged.where(~F.col("outcome").isin("REMOVED", "IGNORED")).drop("outcome"), "master")
+    taken_up = spark.table(staging).withColumn("processed_flag", F.lit(S.FLAG_DONE))
+    sinks.publish_version(spark, taken_up, staging, ws.root)
+    log.info("records of %s after staged changes: %s", choice.target, outcomes.get)
+    return spark.table(master)
+
+
+def repair_final_target(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest job's FINAL target with the rows of wrongly loaded items replaced by those of the source."""
+    t = _tables(spark, folder)
+    choice = _final(t)
+    registry.require_job(t.registry, choice.job, choice.source)
+    if registry.target_route(t.registry, choice.job, choice.target) != S.KIND_FINAL:
+        raise ValueError(f"target {choice.target!r} of job {choice.job!r} is replaced by each run and can't be repaired")
+    ws = Workspace(spark, "repair")
+    target = t.targets.where(equals("target_table", choice.target))
+    wrong = materialize(upkeep.wrongly_loaded_items(t.ledger, t.sources, target, choice.job, choice.source))
+    repaired = upkeep.repaired_target(target, t.sources, wrong, choice.source, choice.target, params.ledger_clock(t.ledger))
+    sinks.publish_version(spark, repaired, ws.name("target"), ws.root)
+    done = wrong.agg(F.count(F.lit(1)), F.sum("target_rows"), F.sum("source_rows")).first()
+    log.info("repair of %s: %s items reloaded, %s rows removed, %s added", choice.target, *done)
+    return spark.table(ws.name("target"))

@@ -77,6 +77,20 @@ def multi_target_job(registry: DataFrame, ledger: DataFrame) -> JobChoice:
     return _busiest(cand, ledger)
 
 
+def staged_job(registry: DataFrame, ledger: DataFrame) -> JobChoice:
+    """The busiest active job with a CHG staging target and another one: the source is the staging table."""
+    cand = (
+        registry.where(is_active())
+        .groupBy("job_name")
+        .agg(
+            F.min(F.when(is_chg_kind(), F.col("target_table"))).alias("source_table"),
+            F.min(F.when(~is_chg_kind(), F.col("target_table"))).alias("target_table"),
+        )
+        .where("source_table <> target_table")
+    )
+    return _busiest(cand, ledger)
+
+
 def ledger_clock(ledger: DataFrame):
     """The latest update time in the ledger, as a naive UTC datetime."""
     return ledger.agg(F.max("update_ts").alias("now")).first()["now"]
@@ -102,3 +116,11 @@ CHG_JOB_SQL = _BUSIEST_SQL.format(where="active_flag = 'Y' AND target_kind = 'CH
 MULTI_TARGET_JOB_SQL = _BUSIEST_SQL.format(
     where="active_flag = 'Y'", having="HAVING count(DISTINCT target_table) >= 2"
 )
+STAGED_JOB_SQL = """
+SELECT r.job_name AS job, min(target_table) FILTER (target_kind = 'CHG') AS source,
+       min(target_table) FILTER (target_kind IS DISTINCT FROM 'CHG') AS target
+FROM job_registry r WHERE active_flag = 'Y' GROUP BY r.job_name
+HAVING min(target_table) FILTER (target_kind = 'CHG') <> min(target_table) FILTER (target_kind IS DISTINCT FROM 'CHG')
+ORDER BY (SELECT count(*) FROM audit_ledger l WHERE l.job_name = r.job_name) DESC, r.job_name
+LIMIT 1
+"""

@@ -154,33 +154,36 @@ def failure_alerts(failures: DataFrame, result_path: str, checkpoint: str, thres
 
 def hourly_arrivals(sources: DataFrame, result_path: str, checkpoint: str, lateness: str = "1 day",
                     trigger_once: bool = True) -> StreamingQuery:
-    """Source rows per event hour and source, emitted once the watermark closes the hour.
+    """Running source rows per event hour and source, upserted per micro-batch; read them with ``arrival_hours``.
 
-    The watermark trails the latest event time by ``lateness``; a window is
-    final when the watermark passes its end.  ``late_rows`` counts rows of the
-    hour that were loaded more than ``lateness`` after their event time.
+    ``late_rows`` counts rows loaded more than ``lateness`` after their event.
+    A Spark watermark would drop such rows uncounted, so the state keeps every
+    hour: one small row per hour and source.  Rows without an event time are
+    counted under no hour.
     """
     late = F.col("load_ts") > F.col("event_ts") + F.expr(f"INTERVAL {lateness}")
-    counts = (
-        sources.where(F.col("event_ts").isNotNull())
-        .withColumn("event_time", F.col("event_ts").cast("timestamp"))
-        .withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 hour").alias("w"), "source_table")
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"))
-        .select(
-            "source_table",
-            F.col("w.start").cast("timestamp_ntz").alias("hour_start"),
-            F.col("w.end").cast("timestamp_ntz").alias("hour_end"),
-            "rows",
-            "late_rows",
-        )
+    counts = sources.groupBy("source_table", F.date_trunc("hour", "event_ts").cast("timestamp_ntz").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"), F.max("event_ts").alias("latest_event")
     )
     return _start(
-        counts, checkpoint, lambda batch, _id: batch.write.mode("append").parquet(result_path),
-        "append", trigger_once, "hourly_arrivals",
+        counts, checkpoint,
+        lambda batch, _id: keyed_upsert(batch, result_path, ["source_table", "hour_start"]),
+        "update", trigger_once, "hourly_arrivals",
     )
 
 
+def arrival_hours(spark: SparkSession, result_path: str, lateness: str = "1 day") -> DataFrame:
+    """Hours counted by ``hourly_arrivals``; ``closed`` once the latest event of all is ``lateness`` past their end."""
+    hours = read_upserted(
+        spark, result_path,
+        "source_table string, hour_start timestamp_ntz, rows bigint, late_rows bigint, latest_event timestamp_ntz")
+    closed_before = F.lit(hours.agg(F.max("latest_event")).first()[0]).cast("timestamp_ntz") - F.expr(f"INTERVAL {lateness}")
+    end = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
+    return hours.select(
+        "source_table", "hour_start", end.alias("hour_end"), "rows", "late_rows",
+        F.coalesce(end <= closed_before, F.lit(False)).alias("closed"))
+
+
 LEDGER_STREAM_COLUMNS = ["audit_id", "job_name", "item_id", "processed_flag", "run_status", "error_count"]
 
 

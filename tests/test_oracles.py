@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from auditload.operators import discovery, estimates, followup, numbering, quality, registry, reports, transitions
+from auditload.operators import discovery, estimates, followup, numbering, quality, registry, reports, transitions, upkeep
 from auditload.plans import catalogue
 from auditload.streaming import jobs as streaming
 from fixtures import scale_folder
@@ -70,6 +70,9 @@ CASES = {
     "error_trends": (catalogue.error_trends, followup.ERROR_TRENDS_SQL, False),
     "ledger_history": (catalogue.ledger_history, followup.LEDGER_HISTORY_SQL, False),
     "closed_item_gaps": (catalogue.closed_item_gaps, followup.CLOSED_ITEM_GAPS_SQL, False),
+    "quarantine_source_rows": (catalogue.quarantine_source_rows, upkeep.QUARANTINE_SOURCE_ROWS_SQL, False),
+    "apply_staged_changes": (catalogue.apply_staged_changes, upkeep.APPLY_STAGED_CHANGES_SQL, False),
+    "repair_final_target": (catalogue.repair_final_target, upkeep.REPAIR_FINAL_TARGET_SQL, False),
     "job_lookup": (catalogue.job_lookup, registry.JOB_LOOKUP_SQL, False),
     "check_constraints": (catalogue.check_constraints, quality.CHECK_CONSTRAINTS_SQL, False),
     "job_by_name": (catalogue.job_by_name, registry.JOB_BY_NAME_SQL, False),

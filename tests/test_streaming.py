@@ -60,19 +60,22 @@ def test_item_counts_accumulate_across_micro_batches(spark):
     assert got == {"A": 3, "B": 1, None: 2}
 
 
-def test_hourly_windows_close_behind_the_watermark(spark):
+def test_hourly_arrivals_count_every_row_late_ones_included(spark):
+    """Files arrive one by one; the last brings a row of an hour that closed long before, and one without an event time."""
     root = folder(spark)
     schema = spark.createDataFrame([], SOURCE_SCHEMA).schema
-    base = fx.NOW.replace(hour=0)
-    rows = [("A", "src", base.replace(hour=h) + (fx.NOW - fx.NOW), base.replace(hour=h)) for h in range(0, 24, 3)]
-    rows.append(("B", "src", fx.NOW, base.replace(hour=1) - (fx.NOW - fx.NOW.replace(day=1))))
-    spark.createDataFrame(rows, schema).write.parquet(f"{root}/in/p0")
-    stream = spark.readStream.schema(schema).parquet(f"{root}/in/*")
-    jobs.hourly_arrivals(stream, f"{root}/hours", f"{root}/ck", lateness="2 hours").awaitTermination()
-    out = spark.read.parquet(f"{root}/hours").collect()
-    latest = max(r[3] for r in rows)
-    assert out and all(r["hour_end"] <= latest for r in out)
-    assert sum(r["late_rows"] for r in out) <= 1
+    at = [fx.NOW.replace(hour=h) for h in range(24)]
+    files = [
+        [("A", "src", at[0], at[0]), ("B", "src", at[1], at[0])],
+        [("C", "src", at[9], at[9])],
+        [("D", "src", at[10], at[0]), ("E", "src", at[10], None)],
+    ]
+    for n, rows in enumerate(files):
+        spark.createDataFrame(rows, schema).write.parquet(f"{root}/in/p{n}")
+        stream = spark.readStream.schema(schema).parquet(f"{root}/in/*")
+        jobs.hourly_arrivals(stream, f"{root}/hours", f"{root}/ck", lateness="2 hours").awaitTermination()
+    out = {r["hour_start"]: (r["rows"], r["late_rows"], r["closed"]) for r in jobs.arrival_hours(spark, f"{root}/hours", "2 hours").collect()}
+    assert out == {at[0]: (3, 1, True), at[9]: (1, 0, False), None: (1, 0, False)}
 
 
 def test_ledger_state_keeps_deletes_as_tombstones(spark):
