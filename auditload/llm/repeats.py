@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditload.llm import wordscan
-from auditload.llm.tables import if_small, read_table, stored
+from auditload.llm.tables import if_small, read_table, release_shuffles, stored
 
 WINDOW = 20
 # Words in the sequences whose smallest hash is the minimiser.
@@ -172,6 +172,7 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         (F.col("runs") > 1) | F.col("again"))
     sent = stored(
         runs.join(often.select("minimiser"), "minimiser").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "minimiser")).alias("runs")), "sent_runs")
+    release_shuffles(docs.sparkSession)
     size = 24 * F.size("runs") + 16
     packed = docs.join(if_small(sent, size), "doc_id").mapInArrow(
         _pack(window), "minimiser bigint, packed string, doc_id bigint, start int")
