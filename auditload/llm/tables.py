@@ -31,15 +31,6 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let executors delete the shuffle files of steps whose results are stored.
-
-    Spark deletes them once the driver's JVM has collected the finished plans,
-    which may take half an hour; until then every step's files add up.
-    """
-    spark.sparkContext._jvm.System.gc()
-
-
 def if_small(side: DataFrame, row_bytes: Column | int) -> DataFrame:
     """The side marked for broadcast when its measured bytes are within the limit, else unchanged.
 
