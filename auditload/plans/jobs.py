@@ -16,6 +16,10 @@ ledger, the source rows, the job's targets and a batch-results table.  It
 The target is always written before the ledger closes an item, and FINAL
 loads skip items already loaded, so rerunning a run that stopped in between
 finishes it without loading anything twice.
+
+An item that several sources of a job hold stays open until a run over each of
+them has loaded its rows.  What the sources have loaded of such open items is
+kept in a side table of the ledger, since a CHG target no longer shows it.
 """
 
 from __future__ import annotations
@@ -49,6 +53,11 @@ class RunTables:
     purged: str | None = None
     database: str | None = None
 
+    @property
+    def source_loads(self) -> str:
+        """The side table of sources that have loaded an item still waiting for another source."""
+        return f"{self.ledger}_source_loads"
+
     def target(self, registered_name: str) -> str:
         """The physical table behind a registry target name; bare names are qualified with the database."""
         return self.targets.get(registered_name, qualified(registered_name, self.database))
@@ -159,11 +168,13 @@ def _mismatch_events(items: DataFrame, job: str, now) -> DataFrame:
 
 
 def close_state(ledger: DataFrame, counts: DataFrame | None, events: DataFrame | None, closable: DataFrame,
-                job: str, now) -> DataFrame:
+                job: str, now, waiting: DataFrame | None = None) -> DataFrame:
     """Next ledger state after loading: counts stored, failures recorded, loaded items closed.
 
     ``closable`` holds the item ids every target loaded; only those pending
     rows of the job close, so nothing that failed or was skipped closes.
+    Items in ``waiting`` still need a run over another source: they stay
+    pending and no longer count as RUNNING.
     """
     state = ledger
     if counts is not None:
@@ -176,9 +187,14 @@ def close_state(ledger: DataFrame, counts: DataFrame | None, events: DataFrame |
     if events is not None:
         state = transitions.record_failures(state, events, now)
     mark = closable.select("item_id").distinct().withColumn("_close", F.lit(True))
+    if waiting is not None:
+        mark = mark.unionByName(waiting.select("item_id").distinct().withColumn("_close", F.lit(False)))
     state = state.join(mark, "item_id", "left")
-    hit = is_pending() & equals("job_name", job) & holds(F.col("_close"))
     now_col = ts_lit(now)
+    if waiting is not None:
+        paused = is_pending() & equals("job_name", job) & equals("run_status", S.STATUS_RUNNING) & holds(~F.col("_close"))
+        state = state.withColumns(set_where(paused, {"run_status": F.lit(None).cast("string"), "update_ts": now_col}))
+    hit = is_pending() & equals("job_name", job) & holds(F.col("_close"))
     return state.withColumns(
         set_where(
             hit,
@@ -193,20 +209,56 @@ def close_state(ledger: DataFrame, counts: DataFrame | None, events: DataFrame |
 
 
 def items_of_other_sources(reg: DataFrame, sources: DataFrame, job: str, source_table: str) -> DataFrame | None:
-    """Items that only the job's other sources hold, which a run over this source must leave alone.
-
-    None when the job reads a single source.
-    """
+    """The (item_id, source_table) pairs of the job's other active sources; None when the job reads a single source."""
     others = reg.where(equals("job_name", job) & is_active() & ~equals("source_table", source_table))
     others = others.select("source_table").distinct()
     if others.isEmpty():
         return None
-    theirs = sources.join(others, "source_table", "left_semi").select("item_id").distinct()
-    return materialize(theirs.join(discovery.source_items(sources, source_table), "item_id", "left_anti"))
+    return materialize(sources.join(others, "source_table", "left_semi").select("item_id", "source_table").distinct())
+
+
+def _open_source_loads(spark: SparkSession, tables: RunTables) -> DataFrame | None:
+    """What single sources have loaded of items that are still open; None if nothing was ever kept.
+
+    An item that was closed and reopened since has to be loaded again, so
+    a row counts only while its item's times of creation and closing are the same.
+    """
+    if not spark.catalog.tableExists(tables.source_loads):
+        return None
+    loads = spark.table(tables.source_loads)
+    opened = _opened(spark.table(tables.ledger))
+    return materialize(loads.join(opened, [loads[c].eqNullSafe(opened[c]) for c in opened.columns], "left_semi"))
+
+
+def _opened(ledger: DataFrame) -> DataFrame:
+    """Per open item of each job, when it was registered and last closed."""
+    return ledger.where(is_pending()).groupBy("job_name", "item_id").agg(
+        F.max("create_ts").alias("create_ts"), F.max("job_end_time").alias("job_end_time"))
+
+
+def _source_load_rows(ledger: DataFrame, waiting: DataFrame, counts: DataFrame | None, job: str, source_table: str) -> DataFrame:
+    """Rows for the side table: this source has loaded the waiting items, with their row counts where known."""
+    rows = _opened(ledger.where(equals("job_name", job))).join(waiting, "item_id", "left_semi")
+    if counts is None:
+        rows = rows.withColumns({c: F.lit(None).cast("bigint") for c in ("source_count", "target_count")})
+    else:
+        per_item = counts.groupBy("item_id").agg(
+            F.max("source_count").alias("source_count"), F.max("target_count").alias("target_count"))
+        rows = rows.join(per_item, "item_id", "left")
+    return rows.withColumn("source_table", F.lit(source_table))
+
+
+def _with_other_sources(counts: DataFrame, loads: DataFrame) -> DataFrame:
+    """Counts of this source's rows plus those of the sources that loaded the item before."""
+    before = loads.groupBy("item_id").agg(F.sum("source_count").alias("_s"), F.sum("target_count").alias("_t"))
+    return counts.join(before, "item_id", "left").withColumns({
+        "source_count": F.col("source_count") + F.coalesce("_s", F.lit(0)),
+        "target_count": F.col("target_count") + F.coalesce("_t", F.lit(0)),
+    }).drop("_s", "_t")
 
 
 def _mark_own_running(ledger: DataFrame, others: DataFrame | None, assigned: DataFrame | None, job: str, now) -> DataFrame:
-    """Mark the loadable rows RUNNING, except those of items that only other sources hold."""
+    """Mark the loadable rows RUNNING, except those of items in ``others``, which this run leaves alone."""
     if others is None:
         return mark_loadable_running(_with_assigned(ledger, assigned), job, "load", now)
     own = ledger.join(others, "item_id", "left_anti").select(ledger.columns)
@@ -242,7 +294,8 @@ def run_audited_load(
     """One whole run of a job over one of its sources; returns the batch results it wrote.
 
     Only the targets registered for the job with this source are loaded, and
-    only this source's items are marked, loaded and closed.
+    only this source's items are marked, loaded and closed.  An item that other
+    sources of the job hold too closes in the run that loads the last of them.
 
     ``stop_after_load`` ends the run after the targets are written and before
     the ledger closes anything, which is where an interrupted run stops.
@@ -256,7 +309,16 @@ def run_audited_load(
     sources = scan_table(spark, tables.sources)
 
     register_new_items(spark, tables, job, source_table, now, batch_size)
-    others = items_of_other_sources(reg, sources, job, source_table)
+    elsewhere = items_of_other_sources(reg, sources, job, source_table)
+    loads = _open_source_loads(spark, tables)
+    loads_of_job = None if loads is None else loads.where(equals("job_name", job))
+    others = loaded_before = None
+    if elsewhere is not None:
+        own = discovery.source_items(sources, source_table)
+        others = materialize(elsewhere.select("item_id").distinct().join(own, "item_id", "left_anti"))
+    if loads is not None:
+        loaded_before = loads_of_job.where(equals("source_table", source_table)).select("item_id")
+        others = loaded_before if others is None else others.unionByName(loaded_before).distinct()
     reg = reg.where(equals("source_table", source_table))
 
     ledger = spark.table(tables.ledger)
@@ -277,8 +339,8 @@ def run_audited_load(
     )
 
     ledger = spark.table(tables.ledger)
-    items = load.loadable_items(ledger, job)
-    items = materialize(items if others is None else items.join(others, "item_id", "left_anti"))
+    to_load = ledger if others is None else ledger.join(others, "item_id", "left_anti")
+    items = materialize(load.loadable_items(to_load, job))
     results: list[DataFrame] = []
     failed: dict[int, str] = {}
     chg_failed = False
@@ -288,10 +350,10 @@ def run_audited_load(
     for target, route in targets:
         physical = tables.target(target)
         if route == S.KIND_CHG:
-            rows = load.chg_load_rows(sources, ledger, job, source_table, target)
+            rows = load.chg_load_rows(sources, to_load, job, source_table, target)
             chg_targets.append(physical)
         else:
-            rows = load.final_load_rows(sources, ledger, spark.table(physical), job, source_table, target)
+            rows = load.final_load_rows(sources, to_load, spark.table(physical), job, source_table, target)
         outcome = load.load_batches(rows, items, physical, route, run_id, job, now, step)
         results.append(outcome.results)
         failed.update({b: m for b, m in _messages(outcome).items()})
@@ -333,16 +395,35 @@ def run_audited_load(
         closable = closable.join(mismatched, "item_id", "left_anti")
         mismatch_events = _mismatch_events(mismatched, job, now)
         events = mismatch_events if events is None else events.unionByName(mismatch_events)
+    waiting = None
+    if elsewhere is not None or loads is not None:
+        done = materialize(closable.select("item_id"))
+        closable = done
+        if loaded_before is not None:
+            closable = closable.unionByName(load.loadable_items(ledger, job).join(loaded_before, "item_id", "left_semi").select("item_id"))
+        if elsewhere is not None:
+            missing = elsewhere if loads is None else elsewhere.join(loads_of_job, ["item_id", "source_table"], "left_anti")
+            closable = closable.join(missing, "item_id", "left_anti")
+            waiting = materialize(done.join(missing, "item_id", "left_semi"))
+            new_loads = _source_load_rows(ledger, waiting, counts, job, source_table)
+            kept = new_loads if loads is None else loads.unionByName(new_loads)
+            sinks.publish_version(spark, kept, tables.source_loads, f"{root}/auditload/ledger_states")
+        if counts is not None and loads is not None:
+            counts = _with_other_sources(counts, loads_of_job)
+            counts = materialize(counts) if in_place else counts
     if in_place:
         closable = materialize(closable)
         events = materialize(events) if events is not None else None
     sinks.apply_transition(
         spark,
         tables.ledger,
-        lambda rows: close_state(rows, counts, events, closable, job, now),
+        lambda rows: close_state(rows, counts, events, closable, job, now, waiting),
         is_pending() & equals("job_name", job),
         f"{root}/auditload/ledger_states",
     )
+    still_open = _open_source_loads(spark, tables)
+    if still_open is not None:
+        sinks.publish_version(spark, still_open, tables.source_loads, f"{root}/auditload/ledger_states")
 
     if purge_chg and chg_targets and not failed:
         for physical in chg_targets:

@@ -319,3 +319,29 @@ def test_every_permanent_target_is_counted(spark, setup):
     jobs.run_audited_load(spark, tables, "J", "s1", fx.NOW, fail_on_mismatch=True)
     row = state(spark, tables)["A"]
     assert (row["processed_flag"], row["run_status"], row["source_count"], row["target_count"]) == ("N", "FAILED", 3, 1)
+
+
+@pytest.mark.parametrize("order", [("s1", "s2"), ("s2", "s1")])
+@pytest.mark.parametrize("kinds", [("FINAL", "FINAL"), ("FINAL", "CHG"), ("CHG", "CHG")])
+def test_an_item_in_two_sources_closes_once_both_are_loaded(spark, setup, order, kinds):
+    """Each source's rows of A reach its target exactly once, whichever source runs first."""
+    rows = [("J", "s1", "tgt_final", kinds[0], "Y"), ("J", "s2", "tgt_chg", kinds[1], "Y")]
+    tables = _two_target_tables(spark, setup, rows)
+    fx.sources(spark, ids=("A", "A"), table="s2").write.mode("append").parquet(tables.sources)
+    consumed = []
+
+    def run(source):
+        jobs.run_audited_load(spark, tables, "J", source, fx.NOW, consumer=lambda df: consumed.extend(
+            (r["target_table"], r["item_id"]) for r in df.collect()))
+
+    run(order[0])
+    assert state(spark, tables)["A"]["processed_flag"] == "N" and state(spark, tables)["A"]["run_status"] is None
+    run(order[0])  # nothing is loaded twice while the item waits
+    run(order[1])
+    after = state(spark, tables)
+    assert {(i, r["processed_flag"], r["run_status"]) for i, r in after.items()} == {("A", "Y", "SUCCESS"), ("B", "Y", "SUCCESS")}
+    if kinds == ("FINAL", "FINAL"):
+        assert (after["A"]["source_count"], after["A"]["target_count"]) == (5, 5)
+    held = [(r["target_table"], r["item_id"]) for t in ("tgt_final", "tgt_chg") for r in spark.table(tables.target(t)).collect()]
+    assert sorted(held + consumed) == [("tgt_chg", "A")] * 2 + [("tgt_chg", "B")] * 2 + [("tgt_final", "A")] * 3
+    assert spark.table(tables.source_loads).count() == 0
