@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from auditload.llm.tables import if_small, read_table, stored
+from auditload.llm.tables import if_small, read_table, stored, with_own_keys
 
 # The commonest function words of English, German, French and Spanish.
 ANCHORS = """the of and to in is a that it was for on are as with be at by this from der die und den von zu das mit sich
@@ -91,27 +91,30 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     The edited version has its second half replaced by the beginning of the
     next document's text, documents taken by descending id and the first
     after the last.  Equal texts have equal fingerprints.  NULL texts count
-    as empty.  Ids must be unique; rows without one are left out.
+    as empty.  Rows that repeat both id and text give one row; further texts
+    of an id and rows without one count as documents after the largest id.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id IS NOT NULL")
+    docs = with_own_keys(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    docs = docs.select(F.col("_key").alias("doc_id"), F.col("doc_id").alias("own_id"), "text")
     signed = stored(
-        add_signatures(docs, "text", "signatures").select("doc_id", F.length("text").cast("long").alias("n_chars"), "signatures"),
+        add_signatures(docs, "text", "signatures").select("doc_id", "own_id", F.length("text").cast("long").alias("n_chars"), "signatures"),
         "signatures",
     )
     pairs = stored(next_smaller(signed.select("doc_id")).join(signed.select("doc_id", "n_chars"), "doc_id"), "next_documents")
     wanted = pairs.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("of"), F.expr("CAST(n_chars DIV 2 AS INT)").alias("half"))
+    docs = docs.drop("own_id")
     begins = docs.join(if_small(wanted, 28), "doc_id").select(
         F.col("of").alias("doc_id"), "half", F.substring("text", F.lit(1), F.col("half")).alias("begin"))
     following = signed.select(F.col("doc_id").alias("next_id"), F.col("signatures").alias("next_signatures"))
     near_next = stored(
         pairs.select("doc_id", "next_id").join(signed, "doc_id").join(following, "next_id")
-        .select("doc_id", "n_chars", "signatures", likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next")),
+        .select("doc_id", "own_id", "n_chars", "signatures", likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next")),
         "near_next",
     )
     both = docs.join(begins, "doc_id").join(near_next, "doc_id").withColumn(
         "edited", F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - F.col("half")).cast("int")), "begin")).drop("text", "begin")
     return add_signatures(both, "edited", "edited_signatures").select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        F.col("own_id").alias("doc_id"), "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         F.array_join(F.col("signatures").cast("array<string>"), " ").alias("fingerprint"),
         F.array_join(F.col("edited_signatures").cast("array<string>"), " ").alias("edited_fingerprint"),
         likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditload.operators.numbering import dense_number
 from auditload.session import new_run_folder
 from auditload.sources.tables import table_path
 
@@ -39,3 +40,28 @@ def if_small(side: DataFrame, row_bytes: Column | int) -> DataFrame:
     width = F.lit(row_bytes) if isinstance(row_bytes, int) else row_bytes
     total = side.agg(F.sum(width.cast("long"))).first()[0] or 0
     return F.broadcast(side) if total <= BROADCAST_BYTES else side
+
+
+def with_own_keys(docs: DataFrame) -> DataFrame:
+    """Every document once, with a key of its own in ``_key``: its id where that is unique.
+
+    Rows that repeat both id and text are one document.  Where an id stands
+    for several texts, the smallest text keeps it as key; the others, and
+    rows without an id, get keys above the largest id.
+    """
+    ids = docs.agg(F.max("doc_id").cast("long").alias("largest"), F.count_if(F.col("doc_id").isNull()).alias("missing")).first()
+    repeated = stored(docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"), "repeated_ids")
+    keyed = docs.withColumn("_key", F.col("doc_id").cast("long"))
+    if not ids["missing"] and not repeated.head(1):
+        return keyed
+    side = if_small(repeated, 8)
+    several = stored(docs.join(side, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns), "repeated_documents")
+    least = several.groupBy("doc_id").agg(F.min("text").alias("_least"))
+    several = several.join(least, "doc_id").withColumn("_own", F.col("text").eqNullSafe(F.col("_least"))).select(*docs.columns, "_own")
+    others = several.where("NOT _own").drop("_own").unionByName(docs.where("doc_id IS NULL"))
+    others = dense_number(others.withColumn("_row", F.monotonically_increasing_id()), ["_row"], "_key", start=(ids["largest"] or 0) + 1)
+    return (
+        keyed.where("doc_id IS NOT NULL").join(side, "doc_id", "left_anti").select(keyed.columns)
+        .unionByName(several.where("_own").withColumn("_key", F.col("doc_id").cast("long")).select(keyed.columns))
+        .unionByName(others.select(keyed.columns))
+    )

@@ -17,7 +17,7 @@ from auditload.llm.mixing import mix_sources
 from auditload.llm.quality import judge_quality
 from auditload.llm.repeats import repeated_ranges, without_repeats
 from auditload.llm.similarity import similar_groups
-from auditload.llm.tables import if_small, read_table, stored
+from auditload.llm.tables import if_small, read_table, stored, with_own_keys
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,23 +26,31 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents sharing 80 of 100 five-word sequences, directly or through others, the one with the smallest id."""
-    groups = similar_groups(docs, width=5, percent=80)
-    others = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near_copies")
-    return docs.join(if_small(others, 16), "doc_id", "left_anti").select(docs.columns)
+    """Of documents sharing 80 of 100 five-word sequences, directly or through others, the one with the smallest id.
+
+    Rows that repeat both id and text become one; rows without an id take part as documents of their own.
+    """
+    keyed = with_own_keys(docs)
+    groups = similar_groups(keyed.select(F.col("_key").alias("doc_id"), "text"), width=5, percent=80)
+    others = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_key")).distinct(), "near_copies")
+    return keyed.join(if_small(others, 16), "_key", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the twenty-word passages that appeared earlier; those with nothing left go.
 
     Texts without such passages stay as they are, white space included.
+    Rows that repeat both id and text become one, and rows without an id are cut like all others.
     """
-    ranges = repeated_ranges(docs)
+    keyed = with_own_keys(docs)
+    texts = keyed.select(F.col("_key").alias("doc_id"), "text")
+    ranges = repeated_ranges(texts)
     touched = if_small(ranges.select("doc_id"), 16)
-    cut = without_repeats(docs.join(touched, "doc_id", "left_semi"), ranges=ranges)
-    cut = cut.where("kept_text <> ''").select("doc_id", F.col("kept_text").alias("_kept"))
-    changed = docs.join(cut, "doc_id").withColumn("text", F.col("_kept")).withColumn("n_chars", F.length("_kept").cast(docs.schema["n_chars"].dataType))
-    return docs.join(touched, "doc_id", "left_anti").select(docs.columns).unionByName(changed.select(docs.columns))
+    cut = without_repeats(texts.join(touched, "doc_id", "left_semi"), ranges=ranges)
+    cut = cut.where("kept_text <> ''").select(F.col("doc_id").alias("_key"), F.col("kept_text").alias("_kept"))
+    touched = touched.withColumnRenamed("doc_id", "_key")
+    changed = keyed.join(cut, "_key").withColumn("text", F.col("_kept")).withColumn("n_chars", F.length("_kept").cast(docs.schema["n_chars"].dataType))
+    return keyed.join(touched, "_key", "left_anti").select(docs.columns).unionByName(changed.select(docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

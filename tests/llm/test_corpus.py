@@ -13,6 +13,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from auditload.llm import automaton, conversations, fingerprints, mixing, quality, repeats, sharding, similarity, tokenfiles, toxicity
 from auditload.session import new_run_folder
 
@@ -177,3 +178,18 @@ def test_toxic_words_are_learned_from_different_texts_only(spark):
 ])
 def test_empty_tables_give_no_rows(docs, run):
     assert run(docs.limit(0)).collect() == []
+
+
+def test_repeated_and_missing_ids_are_deduplicated_like_others(spark):
+    """Rows made up for the test: id 1 three times, id 2 with two texts, and two equal texts without an id."""
+    passage, other, third = (" ".join(f"{c}{n}" for n in range(30)) for c in "abc")
+    rows = [(1, f"{passage} {passage} end")] * 3 + [(2, other), (2, "short text")] + [(None, third)] * 2 + [(None, f"new {other} " + " ".join(f"z{n}" for n in range(25)))]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id bigint, text string, n_chars bigint").coalesce(1)
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    got = collections.Counter((r.doc_id, r.text) for r in cut.collect())
+    left = "new " + " ".join(f"z{n}" for n in range(25))
+    assert got == {(1, f"{passage} end"): 1, (2, other): 1, (2, "short text"): 1, (None, third): 1, (None, left): 1}
+    one = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert collections.Counter((r.doc_id, r.text) for r in one.collect()) == collections.Counter(set(rows))
+    signed = fingerprints.fingerprint_documents(docs).collect()
+    assert collections.Counter(r.doc_id for r in signed) == {1: 1, 2: 2, None: 3}
