@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditload.llm.tables import read_table
+from auditload.llm.tables import read_table, stored
 
 # Known shapes in order of report, each with the group that is measured and its least length.
 SHAPES = {
@@ -63,8 +63,11 @@ def common_identifiers(docs: DataFrame) -> bytes:
         yield counted()
 
     parts = docs.where("text IS NOT NULL").select("text").mapInArrow(count, "part string, n long").where(F.length("part") <= 64)
-    top = parts.groupBy("part").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "part").limit(DICTIONARY_BYTES // 5).collect()
-    joined = b" ".join(r["part"].encode() for r in reversed(top))
+    parts = stored(parts.groupBy("part").agg(F.sum("n").alias("n")), "identifiers")
+    total = parts.agg(F.sum("n")).first()[0] or 0
+    # At most this many parts can each hold one in this many occurrences.
+    frequent = parts.where(F.col("n") * (DICTIONARY_BYTES // 5) >= total).collect()
+    joined = b" ".join(r["part"].encode() for r in sorted(frequent, key=lambda r: (r["n"], r["part"])))
     return joined[-DICTIONARY_BYTES:]
 
 
