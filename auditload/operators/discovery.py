@@ -108,7 +108,7 @@ WHERE s.source_table = (SELECT source FROM p) AND s.item_id IS NOT NULL
 def new_ledger_rows(items: DataFrame, job: str | None, now, create_ts=None) -> DataFrame:
     """Ledger rows for newly registered items.
 
-    ``items`` holds ``item_id`` and may hold ``audit_id`` and ``batch_no``.
+    ``items`` holds ``item_id`` and may hold ``audit_id``, ``batch_no`` and a ``job_name`` of each item's own.
     New rows are pending with no status and no errors, ``update_ts`` is now,
     ``create_ts`` is the given time (NULL when none) and the rest is NULL.
     """
@@ -120,7 +120,7 @@ def new_ledger_rows(items: DataFrame, job: str | None, now, create_ts=None) -> D
     now_col = ts_lit(now)
     values = {
         "audit_id": given("audit_id", F.lit(None)),
-        "job_name": F.lit(job),
+        "job_name": given("job_name", F.lit(job)),
         "item_id": F.col("item_id"),
         "processed_flag": F.lit(S.FLAG_PENDING),
         "run_status": F.lit(None),

@@ -9,7 +9,7 @@ join is a sort-merge join whose skewed partitions adaptive execution splits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest item side broadcast to every executor, in bytes of its ids and a fixed width for each row's other columns.
@@ -17,7 +17,14 @@ BROADCAST_BYTES = 64 << 20
 ROW_BYTES = 32
 
 
-def join_to_items(rows: DataFrame, items: DataFrame, on: str = "item_id", max_broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Inner join of raw rows to a side with one row per key, broadcasting that side when it is small."""
-    size = items.agg(F.sum(F.coalesce(F.octet_length(on), F.lit(0)) + ROW_BYTES)).first()[0] or 0
+def join_to_items(rows: DataFrame, items: DataFrame, on: str | list[str] = "item_id", max_broadcast_bytes: int = BROADCAST_BYTES,
+                  row_bytes: Column | int = ROW_BYTES) -> DataFrame:
+    """Inner join of raw rows to a side with one row per key, broadcasting that side when it is small.
+
+    ``row_bytes`` is the width of an item row's other columns.
+    """
+    width = F.lit(row_bytes) if isinstance(row_bytes, int) else row_bytes
+    for name in [on] if isinstance(on, str) else on:
+        width = width + F.coalesce(F.octet_length(name), F.lit(0))
+    size = items.agg(F.sum(width)).first()[0] or 0
     return rows.join(F.broadcast(items) if size <= max_broadcast_bytes else items, on)

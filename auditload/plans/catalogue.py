@@ -19,7 +19,7 @@ from auditload.functions import equals
 from auditload.operators import (
     discovery, estimates, followup, models, numbering, quality, registry, reports, transitions, upkeep,
 )
-from auditload.plans import jobs, load, params, staging_ops
+from auditload.plans import jobs, load, params, registry_run, staging_ops
 from auditload.plans.workspace import Workspace
 from auditload.session import materialize
 from auditload.sources import sinks
@@ -317,7 +317,7 @@ def _run_tables(spark: SparkSession, t: TableFolder, ws: Workspace, job: str | N
         names = [r["target_table"] for r in registry.job_by_name(t.registry, job).select("target_table").distinct().collect()]
         for i, name in enumerate(sorted(n for n in names if n is not None)):
             rows = t.targets.where(F.col("target_table") == name)
-            targets[name] = ws.save(rows.select(*S.TARGET_COLUMNS, "processed_flag"), f"target_{i}")
+            targets[name] = ws.save_partitioned(rows.select(*S.TARGET_COLUMNS, "processed_flag"), f"target_{i}", "batch_no")
     return jobs.RunTables(
         registry=table_path(t.folder, "job_registry"),
         ledger=ledger,
@@ -352,15 +352,13 @@ def _load_target(spark: SparkSession, folder: str, route: str) -> DataFrame:
         raise ValueError(f"target {choice.target!r} of job {choice.job!r} does not load as {route}")
     ws = Workspace(spark, f"load_{route.lower()}")
     columns = [*S.TARGET_COLUMNS, "processed_flag"]
-    target = ws.empty("target", t.targets.select(*columns).schema)
+    schema = t.targets.select(*columns).schema
+    target = ws.empty("target", schema, "batch_no" if route == S.KIND_FINAL else None)
     results = ws.empty("batch_results", S.BATCH_RESULT_SCHEMA)
     items = materialize(load.loadable_items(t.ledger, choice.job))
-    if route == S.KIND_FINAL:
-        held = t.targets.select(*columns).unionByName(spark.table(target))
-        rows = load.final_load_rows(t.sources, t.ledger, held, choice.job, choice.source, choice.target)
-    else:
-        rows = load.chg_load_rows(t.sources, t.ledger, choice.job, choice.source, choice.target)
-    outcome = load.load_batches(rows, items, target, route, "catalogue-run", choice.job, params.ledger_clock(t.ledger))
+    missing = items if route == S.KIND_CHG else load.final_items(t.ledger, t.targets, choice.job, choice.target)
+    outcome = load.load_batches(t.sources, missing, items, choice.source, choice.target, target, route, "catalogue-run", choice.job,
+                                params.ledger_clock(t.ledger))
     sinks.append(outcome.results, results)
     if route == S.KIND_FINAL:
         return outcome.loaded.select(*S.TARGET_COLUMNS)
@@ -457,6 +455,20 @@ def drain_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.drain_backlog(spark, tables, choice.job, choice.source, params.ledger_clock(t.ledger), max_rounds=3)
 
 
+def load_all_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """One run over the whole registry: per registration and open item, its source and target rows after loading."""
+    t = _tables(spark, folder)
+    ws = Workspace(spark, "registry_run")
+    tables = registry_run.SharedTables(
+        registry=table_path(folder, "job_registry"),
+        ledger=ws.save(t.ledger, "audit_ledger"),
+        sources=table_path(folder, "source_rows"),
+        targets=ws.save_partitioned(t.targets.select(*S.TARGET_COLUMNS, "processed_flag"), "targets", "target_table"),
+        batch_results=ws.empty("batch_results", S.BATCH_RESULT_SCHEMA),
+    )
+    return registry_run.load_all_jobs(spark, tables, params.ledger_clock(t.ledger))
+
+
 # ---------------------------------------------------------------- estimates and models
 
 
@@ -564,9 +576,9 @@ def process_batches(spark: SparkSession, folder: str) -> DataFrame:
     ledger = spark.table(tables.ledger)
     items = materialize(load.loadable_items(ledger, choice.job))
     target = tables.target(choice.target)
-    rows = load.final_load_rows(t.sources, ledger, spark.table(target), choice.job, choice.source, choice.target)
-    outcome = load.load_batches(rows, items, target, S.KIND_FINAL, "process-batches", choice.job,
-                                params.ledger_clock(t.ledger))
+    missing = load.final_items(ledger, spark.table(target), choice.job, choice.target)
+    outcome = load.load_batches(t.sources, missing, items, choice.source, choice.target, target, S.KIND_FINAL, "process-batches",
+                                choice.job, params.ledger_clock(t.ledger))
     return outcome.results
 
 

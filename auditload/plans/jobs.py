@@ -349,12 +349,12 @@ def run_audited_load(
     targets = registry.active_targets(reg, job)
     for target, route in targets:
         physical = tables.target(target)
+        missing = items
         if route == S.KIND_CHG:
-            rows = load.chg_load_rows(sources, to_load, job, source_table, target)
             chg_targets.append(physical)
         else:
-            rows = load.final_load_rows(sources, to_load, spark.table(physical), job, source_table, target)
-        outcome = load.load_batches(rows, items, physical, route, run_id, job, now, step)
+            missing = load.final_items(to_load, spark.table(physical), job, target)
+        outcome = load.load_batches(sources, missing, items, source_table, target, physical, route, run_id, job, now, step)
         results.append(outcome.results)
         failed.update({b: m for b, m in _messages(outcome).items()})
         chg_failed = chg_failed or (route == S.KIND_CHG and bool(outcome.failed_batches))

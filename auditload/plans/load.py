@@ -4,11 +4,11 @@ A FINAL target accumulates rows: items the target already holds are skipped
 with an anti join, so a retried load adds no duplicates.  A CHG target is a
 staging table replaced once per run with the rows of every batch together.
 
-All batches load in one Spark job.  The rows to write are materialized with
-``checkpoint`` before the write, which fixes them (the anti join reads the
-target being appended to) and surfaces a failing load step before anything
-is written.  If that fails, each batch is retried on its own so one bad
-batch does not stop the others; an item is always loaded whole or not at all.
+Rows go from the source to the target in one write of all batches.  If that
+fails, nothing of it is kept and the range of batches is halved until the
+failing ones stand alone, so one bad batch among n costs about 2 log2(n)
+writes and the others load.  In a FINAL target partitioned by ``batch_no`` a
+write exchanges its batches' partitions, which makes a stopped one repeatable.
 """
 
 from __future__ import annotations
@@ -34,28 +34,20 @@ def loadable_items(ledger: DataFrame, job: str) -> DataFrame:
     return batched_pending_items(ledger, job, loadable_only=True)
 
 
-def final_load_rows(sources: DataFrame, ledger: DataFrame, target: DataFrame, job: str,
-                    source_table: str, target_table: str) -> DataFrame:
-    """Source rows of a job's loadable items that a FINAL target does not hold yet.
-
-    Rows are copied as they are, repeats included, once per item however many
-    pending ledger rows it has.  Items the target holds are removed at item
-    level first, so the raw source rows meet a single one-row-per-item side.
-    """
+def final_items(ledger: DataFrame, target: DataFrame, job: str, target_table: str) -> DataFrame:
+    """A job's loadable items that a FINAL target holds no row of yet, computed before the target changes."""
     held = target.where(equals("target_table", target_table)).select("item_id").distinct()
-    to_load = materialize(loadable_items(ledger, job).join(held, "item_id", "left_anti"))
-    return join_to_items(sources.where(equals("source_table", source_table)), to_load).select(
-        F.lit(target_table).alias("target_table"), *S.TARGET_COLUMNS[1:]
-    )
+    return materialize(loadable_items(ledger, job).join(held, "item_id", "left_anti"))
+
 
+def load_rows(sources: DataFrame, items: DataFrame, source_table: str, target_table: str, route: str) -> DataFrame:
+    """The rows that a target receives: every source row of the given items, repeats included, tagged with its batch.
 
-def chg_load_rows(sources: DataFrame, ledger: DataFrame, job: str, source_table: str,
-                  target_table: str) -> DataFrame:
-    """The complete new contents of a CHG staging target: every source row of the loadable items."""
-    items = materialize(loadable_items(ledger, job))
+    Rows for a CHG staging target start as unprocessed.
+    """
+    flag = [F.lit(S.FLAG_PENDING).alias("processed_flag")] if route == S.KIND_CHG else []
     return join_to_items(sources.where(equals("source_table", source_table)), items).select(
-        F.lit(target_table).alias("target_table"), *S.TARGET_COLUMNS[1:],
-        F.lit(S.FLAG_PENDING).alias("processed_flag"),
+        F.lit(target_table).alias("target_table"), *S.TARGET_COLUMNS[1:], *flag
     )
 
 
@@ -95,39 +87,52 @@ def batch_results(items: DataFrame, loaded: DataFrame, failed: dict[int, str], r
     )
 
 
-def load_batches(rows: DataFrame, items: DataFrame, target_table: str, route: str, run_id: str, job: str,
-                 now, step: LoadStep | None = None) -> LoadOutcome:
-    """Apply the load step to all batches and write them to the target by its route.
+def load_by_halves(write: Callable[[int, int], None], lowest: int, highest: int) -> dict[int, str]:
+    """Write the batches from lowest to highest, halving a range whose write fails.
 
-    FINAL appends; CHG replaces the staging table once for the whole run.
-    Returns what was written and the per-batch results.
+    ``write`` must leave nothing behind when it fails.  Returns the message of
+    every batch that fails on its own.
     """
-    step = step or (lambda df: df)
-    failed: dict[int, str] = {}
     try:
-        staged = materialize(step(rows))
-    except Exception:
-        staged, failed = _per_batch(rows, items, step)
+        write(lowest, highest)
+        return {}
+    except Exception as exc:
+        if lowest == highest:
+            return {lowest: (str(exc) or type(exc).__name__)[: S.LEDGER_LENGTHS["error_message"] - len("FAILED: ")]}
+    middle = (lowest + highest) // 2
+    return load_by_halves(write, lowest, middle) | load_by_halves(write, middle + 1, highest)
+
+
+def batch_range(items: DataFrame) -> tuple[int, int] | None:
+    """The lowest and highest batch number of some items; None without items."""
+    found = items.agg(F.min("batch_no"), F.max("batch_no")).first()
+    return None if found[0] is None else (found[0], found[1])
+
+
+def load_batches(sources: DataFrame, to_load: DataFrame, items: DataFrame, source_table: str, target_table: str, physical: str,
+                 route: str, run_id: str, job: str, now, step: LoadStep | None = None) -> LoadOutcome:
+    """Apply the load step to the source rows of ``to_load`` and write them to the target by its route.
+
+    ``items`` are all items of the run's batches, those included that the
+    target already holds; every batch of them gets a result row.  FINAL adds
+    rows; CHG replaces the staging table ``physical`` once for the whole run.
+    """
+    spark = sources.sparkSession
+    step = step or (lambda df: df)
+    rows = load_rows(sources, to_load, source_table, target_table, route)
+    batches = batch_range(to_load)
+    by_batch = "batch_no" in sinks.partition_columns(spark, physical)
     if route == S.KIND_CHG:
-        sinks.replace_contents(staged, target_table)
-    else:
-        sinks.append(staged, target_table)
-    results = batch_results(items, staged, failed, run_id, job, now)
-    return LoadOutcome(staged, results, sorted(failed))
-
-
-def _per_batch(rows: DataFrame, items: DataFrame, step: LoadStep) -> tuple[DataFrame, dict[int, str]]:
-    """Run the load step batch by batch, keeping the batches that succeed."""
-    batch_nos = [r["batch_no"] for r in items.select("batch_no").distinct().orderBy("batch_no").collect()]
-    good: list[DataFrame] = []
-    failed: dict[int, str] = {}
-    for b in batch_nos:
-        try:
-            good.append(materialize(step(rows.where(F.col("batch_no") == b))))
-        except Exception as exc:
-            text = str(exc).splitlines()[0] if str(exc) else type(exc).__name__
-            failed[b] = text[: S.LEDGER_LENGTHS["error_message"] - len("FAILED: ")]
-    staged = rows.where(F.lit(False)) if not good else good[0]
-    for part in good[1:]:
-        staged = staged.unionByName(part)
-    return staged, failed
+        sinks.empty_table(spark, physical)
+
+    def write(lowest: int, highest: int) -> None:
+        wanted = F.col("batch_no").between(lowest, highest)
+        loaded = step(rows.where(wanted))
+        if by_batch and route != S.KIND_CHG:
+            sinks.replace_batches(loaded, physical, to_load.where(wanted))
+        else:
+            sinks.append(loaded, physical)
+
+    failed = load_by_halves(write, *batches) if batches else {}
+    written = spark.table(physical).where(equals("target_table", target_table)).join(to_load.select("item_id"), "item_id", "left_semi")
+    return LoadOutcome(written, batch_results(items, written, failed, run_id, job, now), sorted(failed))

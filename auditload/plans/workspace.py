@@ -40,11 +40,15 @@ class Workspace:
     def save_partitioned(self, df: DataFrame, table: str, column: str) -> str:
         """Store rows as a new table of this workspace, partitioned by ``column``."""
         full = self.name(table)
-        df.write.format("parquet").partitionBy(column).saveAsTable(full)
+        df.hint("rebalance", column).write.format("parquet").partitionBy(column).saveAsTable(full)
         return full
 
-    def empty(self, table: str, schema: StructType) -> str:
+    def empty(self, table: str, schema: StructType, partition_by: str | None = None) -> str:
         """Create an empty Parquet table of this workspace (a catalog entry, no Spark job)."""
         full = self.name(table)
-        self.spark.catalog.createTable(full, source="parquet", schema=schema)
+        if partition_by is None:
+            self.spark.catalog.createTable(full, source="parquet", schema=schema)
+        else:
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            self.spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet PARTITIONED BY (`{partition_by}`)")
         return full

@@ -90,6 +90,22 @@ def replace_contents(df: DataFrame, table: str) -> int:
     return int(obs.get.get("rows", 0))
 
 
+def replace_batches(df: DataFrame, table: str, batches: DataFrame) -> None:
+    """Write rows into a table partitioned by ``batch_no``, replacing what an earlier attempt left of their items.
+
+    ``batches`` has the (batch_no, item_id) being written.  Rows of other
+    items in the same batches are kept.  Whole partitions are exchanged after
+    the job succeeds, so a stopped write can simply be repeated.
+    """
+    spark = df.sparkSession
+    current = spark.table(table)
+    others = current.join(batches.select("batch_no").distinct(), "batch_no", "left_semi").join(batches.select("item_id"), "item_id", "left_anti")
+    rows = _aligned(df, table).unionByName(others.select(*current.columns))
+    with dynamic_partition_overwrite(spark):
+        rows.hint("rebalance", "batch_no").write.insertInto(table, overwrite=True)
+    spark.catalog.refreshTable(table)
+
+
 def publish_version(spark: SparkSession, df: DataFrame, table: str, root: str,
                     partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the next state of ``table`` and switch the table to it after success.
@@ -128,8 +144,13 @@ def empty_table(spark: SparkSession, table: str, mode: str = "DELETE") -> None:
 
 
 def write_partitioned(df: DataFrame, path: str, column: str) -> str:
-    """Write rows laid out in one folder per value of ``column`` (NULL gets its own folder)."""
-    df.repartition(column).write.mode("errorifexists").partitionBy(column).parquet(path)
+    """Write rows laid out in one folder per value of ``column`` (NULL gets its own folder).
+
+    Rows of one value are brought together, but a value with very many rows
+    is split over several tasks, which adaptive execution decides from the
+    shuffled sizes.
+    """
+    df.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(path)
     return path
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from auditload.operators import discovery, estimates, followup, numbering, quality, registry, reports, transitions, upkeep
-from auditload.plans import catalogue
+from auditload.plans import catalogue, registry_run
 from auditload.streaming import jobs as streaming
 from fixtures import scale_folder
 from rowcompare import assert_same_rows, duck_over, duck_rows, spark_rows
@@ -77,6 +77,7 @@ CASES = {
     "check_constraints": (catalogue.check_constraints, quality.CHECK_CONSTRAINTS_SQL, False),
     "job_by_name": (catalogue.job_by_name, registry.JOB_BY_NAME_SQL, False),
     "approx_top_error_codes": (catalogue.approx_top_error_codes, estimates.APPROX_TOP_ERROR_CODES_SQL, False),
+    "load_all_jobs": (catalogue.load_all_jobs, registry_run.LOAD_ALL_JOBS_SQL, False),
     "duration_outliers": (catalogue.duration_outliers, estimates.DURATION_OUTLIERS_SQL, False),
     "assign_weighted_batches": (catalogue.assign_weighted_batches, numbering.ASSIGN_WEIGHTED_BATCHES_SQL, False),
     "retention_purge": (catalogue.retention_purge, transitions.RETENTION_PURGE_SQL, False),
