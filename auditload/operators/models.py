@@ -7,17 +7,23 @@ and the forecast is a windowed aggregate over a zero-filled daily series.
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditload import schema as S
 from auditload.functions import count_where, equals, is_closed, is_pending
 from auditload.session import materialize
 
+log = logging.getLogger("auditload")
+
 # Closed statuses a model learns from; every status but SUCCESS counts as a failure.
 TRAINING_STATUSES = (S.STATUS_SUCCESS, S.STATUS_FAILED, S.STATUS_WITH_ERRORS)
 ITEM_FEATURES = [
@@ -116,10 +122,49 @@ def score(model: FailureModel, rows: DataFrame, features: DataFrame) -> DataFram
     return model.score(rows, features)
 
 
+@dataclass(frozen=True)
+class HeldOutQuality:
+    """How well a model did on rows it didn't learn from.
+
+    ``base_log_loss`` is the loss of giving every row the failure share of
+    the rows learned from; ``auc`` is the area under the ROC curve.
+    """
+
+    rows: int
+    log_loss: float
+    base_log_loss: float
+    auc: float
+
+
+def held_out_quality(train: DataFrame, features: DataFrame) -> HeldOutQuality | None:
+    """Quality of the failure model on a fifth of the labelled rows, learned from the others; None if either part is empty."""
+    held = F.pmod(F.xxhash64("audit_id"), F.lit(5)) == 0
+    counts = train.groupBy(held.alias("held")).agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("share")).collect()
+    parts = {r["held"]: r for r in counts}
+    if len(parts) < 2:
+        return None
+    model = fit_failure_model(train.where(~held), features)
+    scored = materialize(model.score(train.where(held), features).join(train.select("audit_id", "label"), "audit_id"))
+
+    def loss(probability: Column) -> Column:
+        """Mean negative log likelihood, with probabilities kept off 0 and 1."""
+        p = F.least(F.greatest(probability, F.lit(1e-15)), F.lit(1 - 1e-15))
+        return F.avg(-F.log(F.when(F.col("label") == 1, p).otherwise(1 - p)))
+
+    found = scored.agg(loss(F.col("failure_probability")), loss(F.lit(parts[False]["share"]))).first()
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="failure_probability").evaluate(scored)
+    return HeldOutQuality(parts[True]["n"], found[0], found[1], auc)
+
+
 def predict_item_failure(ledger: DataFrame, sources: DataFrame) -> DataFrame:
-    """Train on closed items and score every pending ledger row."""
+    """Score every pending ledger row with a model of all closed items; its held-out quality goes to the log."""
     features = materialize(item_features(sources))
-    model = fit_failure_model(training_rows(ledger), features)
+    train = materialize(training_rows(ledger))
+    quality = held_out_quality(train, features)
+    if quality is not None:
+        log.info("failure model on %d held-out rows: log loss %.4f (%.4f without a model), area under the ROC curve %.3f",
+                 quality.rows, quality.log_loss, quality.base_log_loss, quality.auc)
+    model = fit_failure_model(train, features)
     pending = ledger.where(is_pending()).select("audit_id", "job_name", "item_id", "batch_no")
     return score(model, pending, features)
 

@@ -7,8 +7,8 @@ rules pick them from the data, the same way every time:
 * the clock ``now`` is the latest ``update_ts`` in the ledger, so look-back
   windows are measured from the ledger's last activity;
 * the FINAL job is the active job with a non-CHG target that has the most
-  ledger rows (ties by name); its source and target are the smallest names
-  among its active registry rows of that route;
+  ledger rows (ties by name); its source and target are those of one of its
+  active registry rows of that route, the first by source and target name;
 * the CHG job is chosen alike among jobs with an active target of kind CHG;
 * the multi-target job is the busiest job with at least two distinct active targets.
 
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditload.functions import is_active, is_chg_kind
@@ -33,9 +33,14 @@ class JobChoice:
     target: str
 
 
+def _first_row() -> Column:
+    """Source and target of a job's first registry row; both belong to one registration."""
+    return F.min(F.struct("source_table", "target_table")).alias("row")
+
+
 def _busiest(candidates: DataFrame, ledger: DataFrame) -> JobChoice:
     counts = ledger.groupBy("job_name").agg(F.count(F.lit(1)).alias("n"))
-    row = candidates.join(counts, "job_name").orderBy(F.desc("n"), F.asc("job_name")).first()
+    row = candidates.select("job_name", "row.*").join(counts, "job_name").orderBy(F.desc("n"), F.asc("job_name")).first()
     if row is None:
         raise ValueError("no active registry job has ledger rows")
     return JobChoice(row["job_name"], row["source_table"], row["target_table"])
@@ -46,7 +51,7 @@ def final_job(registry: DataFrame, ledger: DataFrame) -> JobChoice:
     cand = (
         registry.where(is_active() & ~is_chg_kind())
         .groupBy("job_name")
-        .agg(F.min("source_table").alias("source_table"), F.min("target_table").alias("target_table"))
+        .agg(_first_row())
     )
     return _busiest(cand, ledger)
 
@@ -56,7 +61,7 @@ def chg_job(registry: DataFrame, ledger: DataFrame) -> JobChoice:
     cand = (
         registry.where(is_active() & is_chg_kind())
         .groupBy("job_name")
-        .agg(F.min("source_table").alias("source_table"), F.min("target_table").alias("target_table"))
+        .agg(_first_row())
     )
     return _busiest(cand, ledger)
 
@@ -66,11 +71,7 @@ def multi_target_job(registry: DataFrame, ledger: DataFrame) -> JobChoice:
     cand = (
         registry.where(is_active())
         .groupBy("job_name")
-        .agg(
-            F.min("source_table").alias("source_table"),
-            F.min("target_table").alias("target_table"),
-            F.count_distinct("target_table").alias("targets"),
-        )
+        .agg(_first_row(), F.count_distinct("target_table").alias("targets"))
         .where(F.col("targets") >= 2)
         .drop("targets")
     )
@@ -87,6 +88,7 @@ def staged_job(registry: DataFrame, ledger: DataFrame) -> JobChoice:
             F.min(F.when(~is_chg_kind(), F.col("target_table"))).alias("target_table"),
         )
         .where("source_table <> target_table")
+        .select("job_name", F.struct("source_table", "target_table").alias("row"))
     )
     return _busiest(cand, ledger)
 
@@ -100,8 +102,8 @@ def ledger_clock(ledger: DataFrame):
 CLOCK_SQL = "SELECT max(update_ts) AS now FROM audit_ledger"
 
 _BUSIEST_SQL = """
-SELECT c.job_name AS job, c.source_table AS source, c.target_table AS target
-FROM (SELECT job_name, min(source_table) AS source_table, min(target_table) AS target_table
+SELECT c.job_name AS job, c.first_row.source_table AS source, c.first_row.target_table AS target
+FROM (SELECT job_name, min(struct_pack(source_table := source_table, target_table := target_table)) AS first_row
       FROM job_registry WHERE {where} GROUP BY job_name {having}) c
 JOIN (SELECT job_name, count(*) AS n FROM audit_ledger GROUP BY job_name) l
   ON l.job_name = c.job_name

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from auditload.functions import duration_seconds
@@ -48,42 +48,35 @@ def test_top_error_codes_are_exact_counts(spark):
              failures.groupBy("job_name", "error_code").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert all(exact[(r["job_name"], r["error_code"])] == r["events"] for r in got)
     per_job = {}
-    for r in got:
-        per_job.setdefault(r["job_name"], []).append(r["events"])
-    assert all(len(v) <= 3 for v in per_job.values())
+    for (job, _), n in exact.items():
+        per_job.setdefault(job, []).append(n)
+    listed = {(r["job_name"], r["error_code"]) for r in got}
+    for (job, code), n in exact.items():
+        more_frequent = sum(other > n for other in per_job[job])
+        assert ((job, code) in listed) or (more_frequent >= 3 and n <= 0.01 * sum(per_job[job]))
+    for job, counts in per_job.items():
+        expected = max(min(3, len(counts)), sum(n > 0.01 * sum(counts) for n in counts))
+        assert sum(j == job for j, _ in listed) == expected
 
 
-def test_forecast_no_worse_than_the_prior_28_day_mean_on_a_held_out_week(spark):
-    ledger = TableFolder(spark, scale_folder("sf0.01")).ledger
-    last = ledger.agg(F.max(F.to_date("create_ts")).alias("d")).first()["d"]
-    cut = last - dt.timedelta(days=7)
-    history = ledger.where(F.to_date("create_ts") <= F.lit(cut))
-    forecast = {(r["job_name"], r["forecast_date"]): r["registrations"]
-                for r in models.forecast_daily_registrations(history).collect()}
-    series = {(r["job_name"], r["day"]): r["registrations"] for r in models.daily_registrations(ledger).collect()}
-    jobs = {j for j, _ in forecast}
-    days = [cut + dt.timedelta(days=i) for i in range(1, 8)]
-    ours = base = 0.0
-    for job in jobs:
-        prior = [series.get((job, cut - dt.timedelta(days=i)), 0.0) for i in range(28)]
-        mean = sum(prior) / 28
-        for d in days:
-            actual = series.get((job, d), 0.0)
-            ours += abs(forecast[(job, d)] - actual)
-            base += abs(mean - actual)
-    assert ours <= base + 1e-9
+def test_forecast_is_each_jobs_daily_mean_over_four_weeks(spark):
+    """Days without registrations count as 0, older rows don't count, and rows without a job form a series of their own."""
+    last = dt.datetime(2024, 3, 31, 18)
+    ages = {"J1": [0, 0, 3, 27, 28, 60], None: [5, 5, 5], "OLD": [40]}
+    rows = [(job, last - dt.timedelta(days=age)) for job, days in ages.items() for age in days] + [("J1", None)]
+    ledger = spark.createDataFrame(rows, "job_name string, create_ts timestamp_ntz")
+    got = {(r.job_name, r.forecast_date): r.registrations for r in models.forecast_daily_registrations(ledger).collect()}
+    means = {"J1": 4 / 28, None: 3 / 28, "OLD": 0.0}
+    assert got == {(job, last.date() + dt.timedelta(days=n)): mean for job, mean in means.items() for n in range(1, 8)}
 
 
-def test_failure_model_scores_every_pending_row_and_ranks_held_out_rows(spark):
+def test_failure_model_scores_every_pending_row_and_reports_its_held_out_quality(spark, caplog):
+    caplog.set_level("INFO", "auditload")
     t = TableFolder(spark, scale_folder("sf0.1"))
     scored = models.predict_item_failure(t.ledger, t.sources)
     pending = t.ledger.where(F.col("processed_flag") == "N").count()
     assert scored.count() == pending
     assert scored.where((F.col("failure_probability") < 0) | (F.col("failure_probability") > 1)).count() == 0
-    features = models.item_features(t.sources)
-    train = models.training_rows(t.ledger)
-    held = F.abs(F.xxhash64("audit_id")) % 5 == 0
-    model = models.fit_failure_model(train.where(~held), features)
-    scored_held = model.score(train.where(held), features).join(train.select("audit_id", "label"), "audit_id")
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="failure_probability").evaluate(scored_held)
-    assert auc >= 0.55
+    reported = re.search(r"on (\d+) held-out rows: log loss ([\d.]+) \(([\d.]+) without a model\), area under the ROC curve ([\d.]+)", caplog.text)
+    rows, loss, base, auc = map(float, reported.groups())
+    assert rows >= 1000 and loss < base and auc >= 0.55
