@@ -12,14 +12,12 @@ positions into dense numbers in key order.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditload.functions import equals, is_pending, matches_optional
 from auditload.plans.params import FINAL_JOB_SQL
-from auditload.session import work_root
+from auditload.session import materialize, work_root
 
 _POSITION_MASK = (1 << 33) - 1
 
@@ -100,29 +98,53 @@ FROM c JOIN k ON c.item_id = k.item_id
 #
 # Greedy packing in item order: an item joins the open batch if the batch's
 # weight plus its own stays within the limit, else it opens the next batch.
-# With prefix sums P (P_i = w_1 + ... + w_i) a batch opened at item a ends at
-# the last item j with P_j <= P_(a-1) + limit (at least a itself), so the
-# batch openings form a chain a -> next(a).  Items are range partitioned in
-# item order; each partition works out, for every way a batch carried in from
-# the left could end inside it, where its own chain of openings continues and
-# how many batches it opens.  Those summaries hold one row per distinct prefix
-# value within one limit of the partition start; resolving them left to right
-# on the driver gives every partition its entry point and first batch number,
-# and a second partition-local pass numbers the items.
+# An item is known by its offset, the weight of all items before it.  A batch
+# opened at offset o ends before the item with the largest offset up to
+# o + limit, which opens the next one; so every item has a single successor,
+# and the batches are the chain of successors from the first item on.  Doubling
+# the length of the jumps finds the whole chain in about log2(batches) joins.
 
-_SUMMARY_SCHEMA = "part int, entry long, prev_weight long, exit long, exit_prev_weight long, opened long"
-_OUT_SCHEMA = "item_id string, weight long, batch_no int"
 
+def _running_total(ranged: DataFrame, value: str) -> DataFrame:
+    """Add ``_total``, the sum of ``value`` over the rows up to each one, to rows ranged by item_id with their partition in ``_part``.
+
+    Only the partitions' sums are added up in one place, and they are few.
+    """
+    sums = ranged.groupBy("_part").agg(F.sum(value).alias("_sum"))
+    before = sums.select("_part", (F.sum("_sum").over(Window.orderBy("_part")) - F.col("_sum")).alias("_before"))
+    within = F.sum(value).over(Window.partitionBy("_part").orderBy("item_id").rowsBetween(Window.unboundedPreceding, 0))
+    return ranged.join(F.broadcast(before), "_part").withColumn("_total", F.col("_before") + within).drop("_before")
 
-def _chain(prev: np.ndarray, total: np.ndarray, limit: int) -> np.ndarray:
-    """Local index of the next batch opening after a batch opened at each item (n if beyond)."""
-    last_fit = np.searchsorted(total, prev + limit, side="right") - 1
-    return np.maximum(np.arange(len(prev)), last_fit) + 1
 
+def _successors(nodes: DataFrame, limit: int) -> DataFrame:
+    """For items with a weight (offset, weight), the offset at which the next batch opens: (node, jump).
 
-def _partition_frame(batches) -> pd.DataFrame:
-    frames = list(batches)
-    return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
+    Offsets are looked up within stretches of one limit's length, which hold
+    at most ``limit`` items each.  The last batch has no successor.
+    """
+    end = nodes.agg(F.max(F.col("offset") + F.col("weight"))).first()[0] or 0
+    stretch = F.floor(F.col("offset") / limit)
+    last = F.max("offset").over(Window.partitionBy("stretch"))
+    points = nodes.withColumn("stretch", stretch).withColumn("last", last)
+    seekers = points.where((F.col("weight") <= limit) & (F.col("offset") + limit < end)).select(
+        F.col("stretch") + 1, (F.col("offset") + limit).alias("at"), F.col("offset").alias("node"), "last", F.lit(None).cast("long"))
+    places = points.select("stretch", F.col("offset").alias("at"), F.lit(None).cast("long"), "last", "offset")
+    passed = Window.partitionBy("stretch").orderBy("at", F.col("node").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    found = places.toDF("stretch", "at", "node", "last", "place").union(seekers).withColumn("place", F.last("place", True).over(passed))
+    light = found.where("node IS NOT NULL").select("node", F.coalesce("place", "last").alias("jump"))
+    heavy = nodes.where(F.col("weight") > limit).select(F.col("offset").alias("node"), (F.col("offset") + F.col("weight")).alias("jump"))
+    return light.unionByName(heavy)
+
+
+def _chain(successors: DataFrame) -> DataFrame:
+    """Offsets reached from offset 0 by following successors any number of times, 0 included: (node)."""
+    spark = successors.sparkSession
+    reached, jumps = spark.createDataFrame([(0,)], "node long"), materialize(successors)
+    while not jumps.isEmpty():
+        reached = materialize(reached.unionByName(reached.join(jumps, "node").select(F.col("jump").alias("node"))))
+        onward = jumps.select(F.col("node").alias("jump"), F.col("jump").alias("onward"))
+        jumps = materialize(jumps.join(onward, "jump").select("node", F.col("onward").alias("jump")))
+    return reached
 
 
 def weighted_batches(items: DataFrame, limit: int, first_batch: int, partitions: int | None = None) -> DataFrame:
@@ -133,105 +155,25 @@ def weighted_batches(items: DataFrame, limit: int, first_batch: int, partitions:
     """
     if limit < 1:
         raise ValueError("weight limit must be at least 1")
-    spark = items.sparkSession
-    work_root(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        items.select("item_id", F.col("weight").cast("long").alias("weight"))
-        .repartitionByRange(n_parts, "item_id")
-        .sortWithinPartitions("item_id")
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    sizes = {
-        r["_part"]: (r["n"], r["w"])
-        for r in ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("w")).collect()
-    }
-    offsets, running = {}, 0
-    for p in sorted(sizes):
-        offsets[p] = running
-        running += sizes[p][1]
-
-    def summarize(batches):
-        pdf = _partition_frame(batches)
-        if pdf.empty:
-            return
-        part = int(pdf["_part"].iloc[0])
-        w = pdf["weight"].to_numpy(dtype=np.int64)
-        total = offsets[part] + np.cumsum(w)
-        prev = total - w
-        nxt = _chain(prev, total, limit)
-        n = len(w)
-        exit_, opened = np.empty(n, dtype=np.int64), np.empty(n, dtype=np.int64)
-        for a in range(n - 1, -1, -1):
-            if nxt[a] >= n:
-                exit_[a], opened[a] = a, 1
-            else:
-                exit_[a], opened[a] = exit_[nxt[a]], opened[nxt[a]] + 1
-        reach = int(np.searchsorted(prev, offsets[part] + limit, side="right"))
-        cand = pd.DataFrame({"entry": np.arange(reach), "prev_weight": prev[:reach]})
-        cand = cand.groupby("prev_weight", as_index=False)["entry"].max()
-        e = np.union1d(cand["entry"].to_numpy(), [0])
-        yield pd.DataFrame(
-            {
-                "part": part,
-                "entry": e,
-                "prev_weight": prev[e],
-                "exit": exit_[e],
-                "exit_prev_weight": prev[exit_[e]],
-                "opened": opened[e],
-            }
-        )
-
-    # Partitions are resolved left to right as their summaries stream in
-    # (toLocalIterator fetches one partition at a time, in order), so the
-    # driver holds one partition's summary at most.
-    plan: dict[int, tuple[int, int, int]] = {}
-    state = {"prev": None, "batch": first_batch - 1}
-
-    def resolve(p: int, rows: list[tuple]) -> None:
-        rows.sort()
-        if state["prev"] is None:
-            entry = rows[0]
-        else:
-            bound = state["prev"] + limit
-            if bound >= offsets[p] + sizes[p][1]:
-                plan[p] = (sizes[p][0], state["batch"], state["batch"])
-                return
-            fitting = [r for r in rows if r[1] <= bound]
-            entry = fitting[-1] if fitting else rows[0]
-        plan[p] = (int(entry[0]), state["batch"], state["batch"])
-        state["prev"], state["batch"] = int(entry[2]), state["batch"] + int(entry[3])
-
-    current, rows = None, []
-    for r in ranged.mapInPandas(summarize, _SUMMARY_SCHEMA).toLocalIterator():
-        if r["part"] != current and current is not None:
-            resolve(current, rows)
-            rows = []
-        current = r["part"]
-        rows.append((r["entry"], r["prev_weight"], r["exit_prev_weight"], r["opened"]))
-    if current is not None:
-        resolve(current, rows)
-
-    def assign(batches):
-        pdf = _partition_frame(batches)
-        if pdf.empty:
-            return
-        part = int(pdf["_part"].iloc[0])
-        entry, carried, base = plan[part]
-        w = pdf["weight"].to_numpy(dtype=np.int64)
-        total = offsets[part] + np.cumsum(w)
-        nxt = _chain(total - w, total, limit)
-        opens = np.zeros(len(w), dtype=np.int64)
-        s = entry
-        while s < len(w):
-            opens[s] = 1
-            s = int(nxt[s])
-        batch = base + np.cumsum(opens)
-        batch[:entry] = carried
-        yield pd.DataFrame({"item_id": pdf["item_id"], "weight": w, "batch_no": batch.astype(np.int32)})
-
-    return ranged.mapInPandas(assign, _OUT_SCHEMA)
+    n_parts = partitions or int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(
+        items.select("item_id", F.col("weight").cast("long").alias("weight")).repartitionByRange(n_parts, "item_id")
+        .withColumn("_part", F.spark_partition_id()))
+    placed = materialize(_running_total(ranged, "weight").withColumn("offset", F.col("_total") - F.col("weight")).drop("_total"))
+
+    nodes = placed.where("weight > 0")
+    openings = nodes.join(_chain(_successors(nodes.select("offset", "weight"), limit)).withColumnRenamed("node", "offset"), "offset")
+    # Items without weight stay in the open batch.  After an overweight item, or at the start, none is open:
+    # the first of them opens one, which the next item joins unless it is overweight itself.
+    full = nodes.where(F.col("weight") > limit).select((F.col("offset") + F.col("weight")).alias("offset"))
+    full = full.unionByName(items.sparkSession.createDataFrame([(0,)], "offset long"))
+    weightless = placed.where("weight = 0").groupBy("offset").agg(F.min("item_id").alias("item_id")).join(full, "offset", "left_semi")
+    joined = openings.where(F.col("weight") <= limit).join(weightless, "offset", "left_semi").select("item_id")
+    opened = openings.select("item_id").join(joined, "item_id", "left_anti").unionByName(weightless.select("item_id"))
+
+    marked = placed.join(opened.withColumn("_opens", F.lit(1)), "item_id", "left").withColumn("_opens", F.coalesce("_opens", F.lit(0)))
+    return _running_total(materialize(marked), "_opens").select(
+        "item_id", "weight", (F.col("_total") + first_batch - 1).cast("int").alias("batch_no"))
 
 
 def assign_weighted_batches(ledger: DataFrame, sources: DataFrame, job: str, source_table: str,
