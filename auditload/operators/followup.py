@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from auditload import schema as S
 from auditload.functions import count_where, duration_seconds, equals, is_active, is_pending
+from auditload.operators.quality import FEED_VALUE_COLUMNS
 from auditload.operators.reports import DURATION_SECONDS_SQL
 
 BATCH = ["job_name", "batch_no"]
@@ -161,3 +162,47 @@ JOIN s ON s.source_table = r.source_table AND s.item_id = c.item_id
 LEFT JOIN t ON t.target_table = r.target_table AND t.item_id = c.item_id
 WHERE coalesce(t.n, 0) < s.n
 """
+
+
+def unrecorded_ledger_changes(ledger: DataFrame, feed: DataFrame) -> DataFrame:
+    """Ledger rows whose stored state their change history doesn't explain: (audit_id, finding).
+
+    NO_HISTORY: the feed doesn't know the row.  LOST: the row is gone without
+    a delete in its latest version.  DELETED: it is there despite one.
+    CHANGED: no state recorded in the latest version equals the stored row.
+    Both tables are shuffled once, on the row's id.
+    """
+    stored = ledger.select("audit_id", F.struct(*FEED_VALUE_COLUMNS).alias("stored"))
+    recorded = feed.select(
+        "audit_id", "commit_version", (F.col("change_type") == "delete").alias("deleted"),
+        F.when(F.col("change_type").isin("insert", "update_postimage"), F.struct(*FEED_VALUE_COLUMNS)).alias("state"))
+    equal = F.col("state").isNotNull() & F.col("state").eqNullSafe(F.col("stored"))
+    latest = recorded.join(stored, "audit_id", "full").groupBy("audit_id").agg(
+        F.bool_or(F.col("stored").isNotNull()).alias("there"),
+        F.max(F.struct("commit_version", "deleted"))["deleted"].alias("deleted"),
+        F.max(F.struct("commit_version", equal.alias("equal")))["equal"].alias("equal"))
+    finding = (
+        F.when(F.col("deleted").isNull(), "NO_HISTORY")
+        .when(~F.col("there") & ~F.col("deleted"), "LOST")
+        .when(F.col("there") & F.col("deleted"), "DELETED")
+        .when(F.col("there") & ~F.col("equal"), "CHANGED"))
+    return latest.select("audit_id", finding.alias("finding")).where("finding IS NOT NULL")
+
+
+UNRECORDED_LEDGER_CHANGES_SQL = """
+WITH latest AS (SELECT * FROM ledger_feed QUALIFY commit_version = max(commit_version) OVER (PARTITION BY audit_id)),
+f AS (SELECT audit_id, bool_or(change_type = 'delete') AS deleted FROM latest GROUP BY audit_id)
+SELECT audit_id, finding FROM (
+  SELECT coalesce(l.audit_id, f.audit_id) AS audit_id,
+         CASE WHEN f.audit_id IS NULL THEN 'NO_HISTORY'
+              WHEN l.audit_id IS NULL AND NOT f.deleted THEN 'LOST'
+              WHEN l.audit_id IS NOT NULL AND f.deleted THEN 'DELETED'
+              WHEN l.audit_id IS NOT NULL AND NOT EXISTS (
+                SELECT 1 FROM latest r WHERE r.audit_id = l.audit_id AND r.change_type IN ('insert', 'update_postimage')
+                  AND r.job_name IS NOT DISTINCT FROM l.job_name AND r.item_id IS NOT DISTINCT FROM l.item_id
+                  AND r.processed_flag IS NOT DISTINCT FROM l.processed_flag AND r.run_status IS NOT DISTINCT FROM l.run_status
+                  AND r.error_count IS NOT DISTINCT FROM l.error_count AND r.batch_no IS NOT DISTINCT FROM l.batch_no
+                  AND r.update_ts IS NOT DISTINCT FROM l.update_ts) THEN 'CHANGED' END AS finding
+  FROM audit_ledger l FULL JOIN f ON f.audit_id = l.audit_id)
+WHERE finding IS NOT NULL
+"""

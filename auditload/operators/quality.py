@@ -19,6 +19,7 @@ from auditload.functions import (
     matches_optional,
 )
 from auditload.plans.params import FINAL_JOB_SQL, MULTI_TARGET_JOB_SQL
+from auditload.session import materialize
 
 
 def target_count_pending(targets: DataFrame, ledger: DataFrame, target_table: str, batch_no: int | None = None):
@@ -259,6 +260,44 @@ def ledger_changes(feed: DataFrame, v1: int, v2: int) -> DataFrame:
     )
 
 
+# Neighbouring keys compared by one digest.
+RANGE_KEYS = 1 << 16
+
+
+def changed_ranges(before: DataFrame, after: DataFrame, key: str, columns: list[str], keys: int = RANGE_KEYS) -> DataFrame:
+    """Ranges of ``keys`` neighbouring keys in which two tables differ: (range).
+
+    Each table is read once and shrinks to one digest per range before
+    anything is shuffled.
+    """
+    def digests(table: DataFrame, side: str) -> DataFrame:
+        rows = table.select(F.floor(F.col(key) / keys).alias("range"), F.xxhash64(key, *columns).alias("h"), F.hash(*columns, key).alias("g"))
+        return rows.groupBy("range").agg(F.struct(
+            F.count(F.lit(1)).alias("n"), F.bit_xor("h").alias("h"), F.sum("g").alias("g")).alias(side))
+
+    both = digests(before, "a").join(digests(after, "b"), "range", "full")
+    return both.where(~F.col("a").eqNullSafe(F.col("b"))).select("range")
+
+
+def stored_ledger_changes(before: DataFrame, after: DataFrame, keys: int = RANGE_KEYS) -> DataFrame:
+    """Per audit_id, how a ledger changed between two stored states, in the form of ``ledger_changes``.
+
+    Only rows of ranges that differ are compared, so the rest of the ledger is
+    read for its digests but never shuffled.  A changed column of any kind
+    counts as an update.
+    """
+    columns = [c for c in after.columns if c != "audit_id" and c in before.columns]
+    ranges = materialize(changed_ranges(before, after, "audit_id", columns, keys))
+
+    def side(table: DataFrame, name: str) -> DataFrame:
+        rows = table.withColumn("range", F.floor(F.col("audit_id") / keys)).join(ranges, "range", "left_semi")
+        return rows.select("audit_id", F.struct(*columns).alias(name))
+
+    both = side(before, "old").join(side(after, "new"), "audit_id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+    return both.select("audit_id", change.alias("change"), *[F.col(f"new.{c}").alias(c) for c in ["processed_flag", "run_status", "error_count"]])
+
+
 def feed_versions(feed: DataFrame) -> tuple[int, int]:
     """Default comparison versions: the midpoint and the last version of the feed."""
     row = feed.agg(F.min("commit_version").alias("lo"), F.max("commit_version").alias("hi")).first()

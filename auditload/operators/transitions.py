@@ -242,6 +242,13 @@ REQUEUE_FAILED_ITEMS_SQL = _ledger_sql(
 )
 
 
+REQUEUE_CHANGES_SQL = f"""
+SELECT n.audit_id, 'update' AS change, n.processed_flag, n.run_status, n.error_count
+FROM ({REQUEUE_FAILED_ITEMS_SQL}) n JOIN audit_ledger l ON l.audit_id = n.audit_id
+WHERE n IS DISTINCT FROM l
+"""
+
+
 def registry_upsert(registry: DataFrame, updates: DataFrame, now) -> DataFrame:
     """Insert or update registry rows by (job_name, target_table).
 

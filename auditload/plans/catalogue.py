@@ -22,7 +22,7 @@ from auditload.operators import (
 from auditload.plans import jobs, load, params, registry_run, staging_ops
 from auditload.plans.workspace import Workspace
 from auditload.session import materialize
-from auditload.sources import sinks
+from auditload.sources import arrivals, sinks
 from auditload.sources.tables import TableFolder, table_path
 from auditload.sources.tables import scan_table as scan
 from auditload.streaming import jobs as stream_jobs
@@ -665,3 +665,22 @@ def repair_final_target(spark: SparkSession, folder: str) -> DataFrame:
     done = wrong.agg(F.count(F.lit(1)), F.sum("target_rows"), F.sum("source_rows")).first()
     log.info("repair of %s: %s items reloaded, %s rows removed, %s added", choice.target, *done)
     return spark.table(ws.name("target"))
+
+
+def unrecorded_ledger_changes(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return followup.unrecorded_ledger_changes(t.ledger, t.feed)
+
+
+def requeue_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What requeueing failed items changes in the ledger, from the stored tables before and after."""
+    return quality.stored_ledger_changes(_tables(spark, folder).ledger, requeue_failed_items(spark, folder))
+
+
+def unregistered_items_of_new_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest job's unregistered items in source files that no earlier run has seen."""
+    t = _tables(spark, folder)
+    choice = _final(t)
+    source, seen = table_path(folder, "source_rows"), Workspace(spark, "arrivals").name("seen_files")
+    files = arrivals.new_files(spark, source, seen)
+    return arrivals.newly_unregistered_items(spark, source, files, t.ledger, choice.source, choice.job)

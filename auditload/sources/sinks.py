@@ -159,46 +159,52 @@ def ledger_with_audit_date(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("audit_date", F.to_date("create_ts"))
 
 
-def compact(spark: SparkSession, table: str, root: str, target_files: int | None = None,
-            target_file_bytes: int = 128 * 1024 * 1024) -> dict:
-    """Rewrite a catalog table's files into fewer, larger ones, keeping every row.
-
-    The number of output files comes from the table's size on storage and a
-    target file size; the rows are written to a new folder with an even
-    spread (``repartition``), checked by count, and only then does the table
-    switch to the new folder.
+def small_file_partitions(table: DataFrame, parts: list[str], target_file_bytes: int) -> DataFrame:
+    """Partitions whose files could be packed into fewer: their columns, files, rows and bins.
+
+    ``bins`` is the number of files of the target size that hold the
+    partition.  File sizes come with the rows themselves, so no file is asked
+    for its size; a table without partition columns is one partition.
+    """
+    files = table.select(*parts, F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_size").alias("_size"))
+    files = files.groupBy(*parts, "_path").agg(F.max("_size").alias("_size"), F.count(F.lit(1)).alias("_rows"))
+    found = files.groupBy(*parts).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("_rows").alias("rows"),
+        F.greatest(F.lit(1), F.ceil(F.sum("_size") / target_file_bytes)).alias("bins"))
+    return found.where(F.col("files") > F.col("bins"))
+
+
+def compact(spark: SparkSession, table: str, root: str, target_file_bytes: int = 128 * 1024 * 1024) -> dict:
+    """Rewrite the partitions of a catalog table that have more files than their size needs, keeping every row.
+
+    Other partitions keep their files.  A partition's rows are spread evenly
+    over its new files.  A table without partitions is written to a new
+    folder, checked by count, and only then switches to it.
     """
     before = spark.table(table)
-    files = before.inputFiles()
-    size = _total_bytes(spark, files)
-    n = target_files or max(1, -(-size // target_file_bytes))
-    rows_before = before.count()
-    location = f"{root.rstrip('/')}/{table.replace('.', '__')}/v_{uuid.uuid4().hex}"
-    before.repartition(n).write.mode("errorifexists").parquet(location)
-    written = spark.read.parquet(location)
-    rows_after = written.count()
-    if rows_after != rows_before:
-        raise RuntimeError(f"compaction of {table} wrote {rows_after} rows, expected {rows_before}")
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    parts = partition_columns(spark, table)
+    crowded = materialize(small_file_partitions(before, parts, target_file_bytes))
+    done = crowded.agg(F.count(F.lit(1)), F.sum("files"), F.sum("bins"), F.sum("rows")).first()
+    outcome = {"table": table, "partitions": done[0], "files_before": done[1] or 0, "rows": done[3] or 0, "success": True}
+    if not done[0]:
+        return outcome | {"files_after": 0}
+    row_hash = F.xxhash64(*before.columns)
+    if not parts:
+        location = f"{root.rstrip('/')}/{table.replace('.', '__')}/v_{uuid.uuid4().hex}"
+        before.repartition(done[2], row_hash).write.mode("errorifexists").parquet(location)
+        rows_after = spark.read.parquet(location).count()
+        if rows_after != done[3]:
+            raise RuntimeError(f"compaction of {table} wrote {rows_after} rows, expected {done[3]}")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(table)
+        return outcome | {"files_after": done[2], "location": location}
+    crowded = crowded.select(*[F.col(c).alias(f"_{c}") for c in parts], "bins")
+    same = [before[c].eqNullSafe(crowded[f"_{c}"]) for c in parts]
+    rows = before.join(crowded, same).repartition(done[2], *parts, F.pmod(row_hash, F.col("bins")))
+    with dynamic_partition_overwrite(spark):
+        rows.select(*before.columns).write.insertInto(table, overwrite=True)
     spark.catalog.refreshTable(table)
-    return {
-        "table": table,
-        "files_before": len(files),
-        "files_after": len(spark.table(table).inputFiles()),
-        "rows": rows_after,
-        "location": location,
-        "success": True,
-    }
-
-
-def _total_bytes(spark: SparkSession, files: list[str]) -> int:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
+    return outcome | {"files_after": done[2]}
 
 
 def create_control_tables(spark: SparkSession, namespace: str, location: str | None = None) -> DataFrame:

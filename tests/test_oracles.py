@@ -70,6 +70,10 @@ CASES = {
     "error_trends": (catalogue.error_trends, followup.ERROR_TRENDS_SQL, False),
     "ledger_history": (catalogue.ledger_history, followup.LEDGER_HISTORY_SQL, False),
     "closed_item_gaps": (catalogue.closed_item_gaps, followup.CLOSED_ITEM_GAPS_SQL, False),
+    "unrecorded_ledger_changes": (catalogue.unrecorded_ledger_changes, followup.UNRECORDED_LEDGER_CHANGES_SQL, False),
+    "requeue_changes": (catalogue.requeue_changes, transitions.REQUEUE_CHANGES_SQL, False),
+    "unregistered_items_of_new_files": (
+        catalogue.unregistered_items_of_new_files, discovery.UNREGISTERED_ITEMS_SQL, False),
     "quarantine_source_rows": (catalogue.quarantine_source_rows, upkeep.QUARANTINE_SOURCE_ROWS_SQL, False),
     "apply_staged_changes": (catalogue.apply_staged_changes, upkeep.APPLY_STAGED_CHANGES_SQL, False),
     "repair_final_target": (catalogue.repair_final_target, upkeep.REPAIR_FINAL_TARGET_SQL, False),
