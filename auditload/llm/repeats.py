@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditload.llm import wordscan
@@ -23,8 +23,8 @@ from auditload.llm.tables import if_small, read_table, stored
 WINDOW = 20
 # Words in the sequences whose smallest hash is the minimiser.
 GRAM = 7
-# Windows sent on from one task at a time.
-BATCH_WINDOWS = 20_000
+# Runs of one minimiser beyond which its windows go to buckets by their own words, so that no bucket grows with the corpus.
+FREQUENT = 10_000
 
 
 def _runs(words: wordscan.Words, window: int) -> tuple[np.ndarray, ...]:
@@ -76,63 +76,60 @@ def _run_rows(window: int):
 
 
 def _pack(window: int):
-    """The words of each run as one string, with its place."""
+    """The words of each run as one string, with its place; equal strings of a group of texts as one, at the first place.
+
+    The windows of frequent minimisers go one by one, without a minimiser.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, runs = batch.column("doc_id").to_pylist(), batch.column("runs")
             for words in wordscan.scan(batch.column("text")):
-                packed, minimiser, doc, place = [], [], [], []
+                packed: dict[tuple[int | None, bytes], tuple[int, int]] = {}
                 for k in range(len(words.texts) - 1):
-                    own = words.words(k)
+                    own, doc = words.words(k), ids[words.first + k]
                     for r in runs[words.first + k].as_py():
-                        packed.append(b" ".join(own[r["start"]: r["start"] + r["windows"] + window - 1]))
-                        minimiser.append(r["minimiser"])
-                        doc.append(ids[words.first + k])
-                        place.append(r["start"])
+                        start, windows = r["start"], r["windows"]
+                        frequent = r["frequent"]
+                        pieces = [(at, 1) for at in range(start, start + windows)] if frequent else [(start, windows)]
+                        for at, length in pieces:
+                            key = None if frequent else r["minimiser"], b" ".join(own[at: at + length + window - 1])
+                            packed[key] = min(packed.get(key, (doc, at)), (doc, at))
+                minimisers, strings = zip(*packed, strict=True) if packed else ((), ())
+                docs, places = zip(*packed.values(), strict=True) if packed else ((), ())
                 yield pa.record_batch({
-                    "minimiser": pa.array(minimiser, pa.int64()), "packed": pa.array(packed, pa.binary()).cast(pa.string()),
-                    "doc_id": pa.array(doc, pa.int64()), "start": pa.array(place, pa.int32()),
+                    "minimiser": pa.array(minimisers, pa.int64()), "packed": pa.array(strings, pa.binary()).cast(pa.string()),
+                    "doc_id": pa.array(docs, pa.int64()), "start": pa.array(places, pa.int32()),
                 })
     return run
 
 
-def _unpack(window: int):
-    """Every window of each packed string, with its place.
+def first_windows(packed: DataFrame, window: int) -> DataFrame:
+    """The first place of every different window of the packed strings: (doc_id, start, windows).
 
-    The windows of the only string of its minimiser have no equal elsewhere.
-    They go on as one row, under a key no words can have, unless the string
-    repeats a window itself.
+    Strings go to the bucket of their minimiser, where equal windows meet and
+    are sorted together; nothing travels again.  Windows that came alone have
+    a bucket of their own words.  The only string of its bucket has no equal
+    windows elsewhere, so unless it repeats one itself its windows stay one row.
     """
-    def rows(batch: pa.RecordBatch) -> Iterator[tuple[bytes, int, int, int]]:
-        for packed, strings, doc, start in zip(*(batch.column(c).to_pylist() for c in ("packed", "strings", "doc_id", "start")), strict=True):
-            text = packed.encode()
-            edges = np.flatnonzero(np.frombuffer(text, np.uint8) == 32).tolist()
-            begins, ends = [0, *(e + 1 for e in edges)], [*edges, len(text)]
-            windows = [text[a:b] for a, b in zip(begins, ends[window - 1:], strict=False)]
-            if strings == 1 and len(set(windows)) == len(windows):
-                yield b" %d %d" % (doc, start), doc, start, len(windows)
-            else:
-                for k, words in enumerate(windows):
-                    yield words, doc, start + k, 1
-
-    def send(part: list) -> pa.RecordBatch:
-        words, doc, start, windows = zip(*part, strict=True)
-        return pa.record_batch({
-            "words": pa.array(words, pa.binary()).cast(pa.string()), "doc_id": pa.array(doc, pa.int64()),
-            "start": pa.array(start, pa.int32()), "windows": pa.array(windows, pa.int32()),
-        })
+    def windows_of(words: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(words) - window + 1), lambda k: F.array_join(F.slice(words, k, window), " "))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            part = []
-            for row in rows(batch):
-                part.append(row)
-                if len(part) == BATCH_WINDOWS:
-                    yield send(part)
-                    part = []
-            if part:
-                yield send(part)
-    return run
+    def entries(windows: Column) -> Column:
+        whole = F.struct(F.concat_ws(" ", F.lit(""), "first.doc_id", "first.start").alias("words"), F.lit(0).alias("step"), F.size(windows).alias("windows"))
+        each = F.transform(windows, lambda w, k: F.struct(w.alias("words"), k.alias("step"), F.lit(1).alias("windows")))
+        alone = (F.col("strings") == 1) & (F.size(F.array_distinct(windows)) == F.size(windows))
+        return F.when(alone, F.array(whole)).otherwise(each)
+
+    def once(value: Column, use) -> Column:
+        """use(value) with the value computed a single time."""
+        return F.get(F.transform(F.array(value), use), F.lit(0))
+
+    strings = packed.select(F.coalesce("minimiser", F.xxhash64("packed")).alias("bucket"), "packed", "doc_id", "start").repartition("bucket")
+    strings = strings.groupBy("bucket", "packed").agg(F.min(F.struct("doc_id", "start")).alias("first")).withColumn(
+        "strings", F.count(F.lit(1)).over(Window.partitionBy("bucket")))
+    found = strings.select("bucket", "first", F.explode(once(F.split("packed", " "), lambda words: once(windows_of(words), entries))).alias("entry"))
+    place = F.struct("first.doc_id", (F.col("first.start") + F.col("entry.step")).alias("start"), "entry.windows")
+    return found.groupBy("bucket", "entry.words").agg(F.min(place).alias("place")).select("place.*")
 
 
 def _repeated_ranges(window: int):
@@ -169,21 +166,14 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     runs = stored(docs.mapInArrow(_run_rows(window), "doc_id bigint, start int, windows int, minimiser bigint, again boolean"), "runs")
     often = runs.groupBy("minimiser").agg(F.count(F.lit(1)).alias("runs"), F.max("again").alias("again")).where(
-        (F.col("runs") > 1) | F.col("again"))
+        (F.col("runs") > 1) | F.col("again")).select("minimiser", (F.col("runs") > FREQUENT).alias("frequent"))
     sent = stored(
-        runs.join(often.select("minimiser"), "minimiser").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "minimiser")).alias("runs")), "sent_runs")
+        runs.join(often, "minimiser").groupBy("doc_id")
+        .agg(F.collect_list(F.struct("start", "windows", "minimiser", "frequent")).alias("runs")), "sent_runs")
     size = 24 * F.size("runs") + 16
     packed = docs.join(if_small(sent, size), "doc_id").mapInArrow(
         _pack(window), "minimiser bigint, packed string, doc_id bigint, start int")
-    distinct = (
-        packed.groupBy("minimiser", "packed").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-        .select("packed", "first.*", F.count(F.lit(1)).over(Window.partitionBy("minimiser")).alias("strings"))
-    )
-    firsts = (
-        distinct.mapInArrow(_unpack(window), "words string, doc_id bigint, start int, windows int")
-        .groupBy("words").agg(F.min(F.struct("doc_id", "start", "windows")).alias("first"))
-        .groupBy("first.doc_id").agg(F.collect_list(F.struct("first.start", "first.windows")).alias("firsts"))
-    )
+    firsts = first_windows(packed, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("firsts"))
     return stored(
         sent.join(firsts, "doc_id", "left")
         .mapInArrow(_repeated_ranges(window), "doc_id bigint, ranges array<struct<from: bigint, to: bigint>>"),
