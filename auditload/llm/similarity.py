@@ -122,11 +122,11 @@ def _rare_postings(docs: DataFrame, classes: DataFrame, sketches: DataFrame, wid
         .where(100 * F.coalesce("own", F.lit(0)) <= spare * F.col("n_shingles")).select(F.col("rep").alias("doc_id")),
         "open_documents",
     )
-    rows = stored(
-        docs.join(if_small(open_ids, 16), "doc_id", "left_semi").select("doc_id", "text")
-        .mapInArrow(_shingle_rows(width), "id bigint, n bigint, shingle bigint").distinct(),
-        "shingles",
-    )
+    rows = docs.join(if_small(open_ids, 16), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(
+        _shingle_rows(width), "id bigint, n bigint, shingle bigint")
+    # A document's shingles are distinct already, unless its row is repeated.
+    repeated = sketches.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    rows = stored(rows if repeated.isEmpty() else rows.distinct(), "shingles")
     shared = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     return stored(
         rows.join(shared, "shingle").selectExpr(
