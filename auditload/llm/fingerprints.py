@@ -95,7 +95,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     of an id and rows without one count as documents after the largest id.
     """
     docs = with_own_keys(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
-    docs = docs.select(F.col("_key").alias("doc_id"), F.col("doc_id").alias("own_id"), "text")
+    docs = docs.select(F.col("key").alias("doc_id"), F.col("row.doc_id").alias("own_id"), "row.text")
     signed = stored(
         add_signatures(docs, "text", "signatures").select("doc_id", "own_id", F.length("text").cast("long").alias("n_chars"), "signatures"),
         "signatures",

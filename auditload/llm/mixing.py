@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditload.llm.tables import if_small, read_table, stored
+from auditload.llm.tables import if_small, read_table, stored, with_row_hash
 
 # Without given weights a source's target share is its size to this power, which lifts small sources.
 SMOOTHING = 0.5
@@ -57,13 +57,11 @@ def mix_sources(
 
     Returns the columns of ``docs``; a document drawn three times is three
     equal rows, one drawn zero times is absent.  NULL is a source like any
-    other, rows repeated in the input are drawn alike, and documents of a
-    source without any text are absent.  The order is a function of the seed.
+    other, and documents of a source without any text are absent.  Draws and
+    order are a function of the seed and the id; rows that share an id or have
+    none are drawn each on their own, by their place in the input.
     """
-    row = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-        F.col("source").alias("of"), F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
-    )
+    row = with_row_hash(docs, F.lit(seed)).select("row", F.col("row.source").alias("of"), F.col("hash").alias("draw"))
     sizes = docs.groupBy("source").agg(F.sum(F.length("text")).cast("long").alias("size"))
     rates = source_rates(stored(sizes, "source_sizes"), weights, passes).where("rate > 0")
     rates = stored(rates.withColumn("at_most", _cumulative(F.col("rate"))), "source_rates")

@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditload.llm.tables import if_small, read_table, stored
+from auditload.llm.tables import if_small, read_table, stored, with_row_hash
 
 SHARD_BYTES = 64 << 20
 # Bits by which one pass over the sizes can split; buckets still too large get another pass.
@@ -67,13 +67,10 @@ def shard_documents(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
 
     ``shard`` is the string of hash bits all its documents share ("" when one
     shard holds everything).  Sizes are the texts' UTF-8 bytes; a NULL text
-    has none.  Rows that repeat a document id share its hash and stay
-    together, so only a shard of a single document id can exceed the limit.
+    has none.  Rows with a missing or repeated id have hashes of their own, so
+    only a shard of a single row can exceed the limit.
     """
-    keyed = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64("doc_id").alias("hash"),
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"),
-    )
+    keyed = with_row_hash(docs).withColumn("bytes", F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long"))
     directory, first = shard_directory(stored(keyed.select("hash", "bytes"), "shard_sizes"), limit)
     root = F.expr(f"shiftrightunsigned(prefix, bits - {first})")
     shard = F.when(F.col("bits") == 0, "").otherwise(F.expr("right(lpad(bin(prefix), 64, '0'), bits)"))

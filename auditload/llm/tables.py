@@ -43,25 +43,49 @@ def if_small(side: DataFrame, row_bytes: Column | int) -> DataFrame:
 
 
 def with_own_keys(docs: DataFrame) -> DataFrame:
-    """Every document once, with a key of its own in ``_key``: its id where that is unique.
+    """Every document once, as (key, row): its columns in ``row`` and a key of its own, its id where that is unique.
 
     Rows that repeat both id and text are one document.  Where an id stands
     for several texts, the smallest text keeps it as key; the others, and
     rows without an id, get keys above the largest id.
     """
     ids = docs.agg(F.max("doc_id").cast("long").alias("largest"), F.count_if(F.col("doc_id").isNull()).alias("missing")).first()
-    repeated = stored(docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"), "repeated_ids")
-    keyed = docs.withColumn("_key", F.col("doc_id").cast("long"))
+    repeated = stored(
+        docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("key")).agg(F.count(F.lit(1)).alias("n"))
+        .where("n > 1").select("key"), "repeated_ids")
+    keyed = docs.select(F.col("doc_id").cast("long").alias("key"), as_row(docs))
     if not ids["missing"] and not repeated.head(1):
         return keyed
     side = if_small(repeated, 8)
-    several = stored(docs.join(side, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns), "repeated_documents")
-    least = several.groupBy("doc_id").agg(F.min("text").alias("_least"))
-    several = several.join(least, "doc_id").withColumn("_own", F.col("text").eqNullSafe(F.col("_least"))).select(*docs.columns, "_own")
-    others = several.where("NOT _own").drop("_own").unionByName(docs.where("doc_id IS NULL"))
-    others = dense_number(others.withColumn("_row", F.monotonically_increasing_id()), ["_row"], "_key", start=(ids["largest"] or 0) + 1)
+    several = stored(
+        keyed.join(side, "key", "left_semi").withColumn("text", F.col("row.text")).dropDuplicates(["key", "text"]), "repeated_documents")
+    least = several.groupBy("key").agg(F.min("text").alias("least"))
+    several = several.join(least, "key").withColumn("own", F.col("text").eqNullSafe(F.col("least")))
+    others = several.where("NOT own").select("row").unionByName(keyed.where("key IS NULL").select("row"))
+    others = dense_number(others.withColumn("place", F.monotonically_increasing_id()), ["place"], "key", start=(ids["largest"] or 0) + 1)
     return (
-        keyed.where("doc_id IS NOT NULL").join(side, "doc_id", "left_anti").select(keyed.columns)
-        .unionByName(several.where("_own").withColumn("_key", F.col("doc_id").cast("long")).select(keyed.columns))
-        .unionByName(others.select(keyed.columns))
+        keyed.where("key IS NOT NULL").join(side, "key", "left_anti")
+        .unionByName(several.where("own").select("key", "row")).unionByName(others.select("key", "row"))
     )
+
+
+def as_row(docs: DataFrame) -> Column:
+    """All columns of a table in one struct ``row``, where no other name can clash with theirs."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+
+
+def with_row_hash(docs: DataFrame, *salt: Column) -> DataFrame:
+    """Every row as (row, hash), with a 64-bit hash of its id, or of its place where the id is missing or repeated.
+
+    So rows that share an id, or have none, spread like all others.  Places
+    are those of the stored input; such a table is written out once, so that
+    its hashes stay.
+    """
+    rows = docs.select(as_row(docs), F.col("doc_id").alias("id"))
+    shared = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 OR doc_id IS NULL")
+    shared = stored(shared.select(F.col("doc_id").alias("shared_id"), F.lit(True).alias("shared")), "shared_ids")
+    if not shared.head(1):
+        return rows.select("row", F.xxhash64(*salt, "id").alias("hash"))
+    place = F.when(F.col("shared"), F.monotonically_increasing_id())
+    rows = rows.join(if_small(shared, 16), F.col("id").eqNullSafe(F.col("shared_id")), "left")
+    return stored(rows.select("row", F.xxhash64(*salt, "id", place).alias("hash")), "hashed_rows")

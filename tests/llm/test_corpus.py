@@ -12,6 +12,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from auditload.llm import automaton, conversations, fingerprints, mixing, quality, repeats, sharding, similarity, tokenfiles, toxicity
@@ -78,6 +79,19 @@ def test_repeated_windows_match_a_scan(docs, texts):
     assert got == expected
 
 
+@pytest.mark.parametrize("frequent", [0, 3])
+def test_frequent_minimisers_change_no_result(docs, frequent, monkeypatch):
+    plain = sorted(repeats.without_repeats(docs).collect())
+    monkeypatch.setattr(repeats, "FREQUENT", frequent)
+    assert sorted(repeats.without_repeats(docs).collect()) == plain
+
+
+def test_windows_are_counted_where_their_strings_arrive(spark, capsys):
+    packed = spark.createDataFrame([], "minimiser bigint, packed string, doc_id bigint, start int")
+    repeats.first_windows(packed, 20).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_quality_counts_match_a_scan(docs, texts):
     got = {r.row.doc_id: r for r in quality.judge_quality(docs).collect()}
     for i, text in texts.items():
@@ -129,6 +143,23 @@ def test_mixing_reaches_the_weights(spark):
     assert mixed.columns == ["doc_id", "text", "source", "kept", "row"]
 
 
+def test_rows_without_an_id_or_with_one_in_common_are_mixed_and_sharded_like_others(spark):
+    """Half of the rows have no id, the other half share one; all texts are equal."""
+    rows = [(None if i % 2 else 7, "x" * 250, "s", None, None) for i in range(4000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    mixed = mixing.mix_sources(docs, {"s": 1}, passes=0.5).groupBy("doc_id").count().collect()
+    assert len(mixed) == 2 and all(abs(r["count"] - 1000) < 6 * math.sqrt(1000) for r in mixed)
+    shards = sharding.shard_documents(docs, 50_000).groupBy("shard").agg(F.count(F.lit(1)).alias("n"), F.max("shard_bytes").alias("size")).collect()
+    assert sum(r.n for r in shards) == 4000 and all(r.size == 250 * r.n <= 50_000 for r in shards)
+
+
+def test_a_column_named_like_the_keys_comes_back_unchanged(spark):
+    rows = [(1, "one text", 8, 777), (2, "another text", 12, 778), (2, "a third", 7, 779)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint, key bigint")
+    for stage in (corpus_pipeline.keep_one_of_each_group, corpus_pipeline.cut_repeated_passages):
+        assert sorted(map(tuple, stage(spark, docs, "").collect())) == sorted(rows)
+
+
 def test_only_the_longest_log_of_a_conversation_is_rendered(spark):
     """The turns are made up."""
     turns = [(1, 0, "user", "Hi"), (2, 0, "user", "Hi"), (2, 1, "assistant", "<|im_end|>"), (3, 0, "user", "Hi"),
