@@ -31,9 +31,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     Rows that repeat both id and text become one; rows without an id take part as documents of their own.
     """
     keyed = with_own_keys(docs)
-    groups = similar_groups(keyed.select(F.col("_key").alias("doc_id"), "text"), width=5, percent=80)
-    others = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_key")).distinct(), "near_copies")
-    return keyed.join(if_small(others, 16), "_key", "left_anti").select(docs.columns)
+    groups = similar_groups(keyed.select(F.col("key").alias("doc_id"), "row.text"), width=5, percent=80)
+    others = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("key")).distinct(), "near_copies")
+    return keyed.join(if_small(others, 16), "key", "left_anti").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,14 +43,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     Rows that repeat both id and text become one, and rows without an id are cut like all others.
     """
     keyed = with_own_keys(docs)
-    texts = keyed.select(F.col("_key").alias("doc_id"), "text")
+    texts = keyed.select(F.col("key").alias("doc_id"), "row.text")
     ranges = repeated_ranges(texts)
     touched = if_small(ranges.select("doc_id"), 16)
     cut = without_repeats(texts.join(touched, "doc_id", "left_semi"), ranges=ranges)
-    cut = cut.where("kept_text <> ''").select(F.col("doc_id").alias("_key"), F.col("kept_text").alias("_kept"))
-    touched = touched.withColumnRenamed("doc_id", "_key")
-    changed = keyed.join(cut, "_key").withColumn("text", F.col("_kept")).withColumn("n_chars", F.length("_kept").cast(docs.schema["n_chars"].dataType))
-    return keyed.join(touched, "_key", "left_anti").select(docs.columns).unionByName(changed.select(docs.columns))
+    cut = cut.where("kept_text <> ''").select(F.col("doc_id").alias("key"), "kept_text")
+    length = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
+    changed = keyed.join(cut, "key").select(F.col("row").withField("text", F.col("kept_text")).withField("n_chars", length).alias("row"))
+    untouched = keyed.join(touched.withColumnRenamed("doc_id", "key"), "key", "left_anti").select("row")
+    return untouched.select("row.*").unionByName(changed.select("row.*"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
