@@ -18,8 +18,6 @@ ANCHORS = """the of and to in is a that it was for on are as with be at by this
  des auf für ist im dem nicht ein eine als le la les de et un une du en que qui dans par pour pas sur au avec est el los
  las y del se por con su para al lo como una""".split()
 CHAIN = 3
-# Sets whose sizes differ by more than this factor can't be alike to any useful degree and are not compared.
-LENGTH_RATIO = 8
 
 
 def add_signatures(docs: DataFrame, text: str, into: str) -> DataFrame:
@@ -51,22 +49,10 @@ def add_signatures(docs: DataFrame, text: str, into: str) -> DataFrame:
     )
 
 
-def length_partition(signatures: Column) -> Column:
-    """Partition of a set by its size; alike sets lie in the same or in neighbouring ones."""
-    return F.floor(F.log(float(LENGTH_RATIO), F.size(signatures) + F.lit(1.0)))
-
-
 def likeness(a: Column, b: Column) -> Column:
-    """Jaccard similarity of two signature sets; 0 without a comparison when their sizes are too far apart.
-
-    Two empty sets are equal, so their likeness is 1.
-    """
+    """Jaccard similarity of two signature sets; two empty sets are equal, so their likeness is 1."""
     shared = F.size(F.array_intersect(a, b))
-    return (
-        F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0)
-        .when(F.abs(length_partition(a) - length_partition(b)) > 1, 0.0)
-        .otherwise(shared / (F.size(a) + F.size(b) - shared))
-    )
+    return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(shared / (F.size(a) + F.size(b) - shared))
 
 
 def next_smaller(ids: DataFrame) -> DataFrame:

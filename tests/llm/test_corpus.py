@@ -178,7 +178,9 @@ def test_fingerprints_of_edited_texts(docs, texts):
         half = len(text) // 2
         edited = text[: len(text) - half] + after[:half]
         assert (rows[i].n_chars, rows[i].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-        assert 0 <= rows[i].near_edited <= 1 and 0 <= rows[i].near_next <= 1
+        own, changed, following = (set(x.split()) for x in (rows[i].fingerprint, rows[i].edited_fingerprint, rows[order[(k + 1) % len(order)]].fingerprint))
+        for near, other in ((rows[i].near_edited, changed), (rows[i].near_next, following)):
+            assert near == pytest.approx(len(own & other) / len(own | other) if own | other else 1.0)
 
 
 def test_negated_and_reported_insults_count_less(spark):
