@@ -31,6 +31,8 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 CUT = re.compile(r"(?<=\S) (?=\S)")
 # Entries a cache may hold before it drops the unused ones; it may have twice as many for a while.
 CACHE_ENTRIES = 200_000
+# Longer arguments are not kept, so entries bound a cache's bytes also for texts without spaces.
+LONGEST_KEPT = 100
 
 
 def _letters_of_bytes() -> dict[str, int]:
@@ -51,7 +53,10 @@ class Cache(dict):
         value = self.older.get(key)
         if value is None:
             value = self.function(key)
-        self.learn(((key, value),))
+        if len(key) <= LONGEST_KEPT:
+            if len(self) >= self.entries:
+                self.learn(())
+            self[key] = value
         return value
 
     def learn(self, results) -> None:
@@ -61,8 +66,9 @@ class Cache(dict):
             self.clear()
         self.update(results)
 
-    def unknown(self, keys: set) -> list:
-        return [k for k in keys if k not in self and k not in self.older]
+    def unknown(self, keys) -> list:
+        """Those of different arguments that would be kept but aren't yet."""
+        return [k for k in keys if k not in self and k not in self.older and len(k) <= LONGEST_KEPT]
 
 
 class MergeAutomaton:

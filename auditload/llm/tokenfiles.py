@@ -14,6 +14,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,14 @@ from pyspark.sql import functions as F
 
 from auditload.llm.automaton import Cache
 from auditload.llm.tables import read_table
+from auditload.llm.wordscan import scan
 from auditload.session import new_run_folder
 
 END_ID = 1
 BLOCK_IDS = 1 << 14
 ROW_IDS = 1 << 19
+# Bytes of text whose words are looked up together.
+GROUP_BYTES = 1 << 22
 # Words given to the tokenizer at once.
 LEARN_WORDS = 2000
 # Entries of the caches, which may hold twice as many for a while; about 160 bytes each.
@@ -80,11 +84,16 @@ class WordEncoder:
         data = ids.tobytes()
         return [data[a:b] for a, b in zip((4 * begins).tolist(), (4 * ends).tolist(), strict=True)]
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode new plain words together."""
-        new = [text for w in words if PLAIN.fullmatch(text := w.decode()) and "<|" not in text]
-        for at in range(0, len(new), LEARN_WORDS):
-            part = new[at: at + LEARN_WORDS]
+    def _encode_new(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of words not seen yet, all encoded together."""
+        plain, other, ids_of = [], [], {}
+        for word in words:
+            text = word.decode()
+            (plain if PLAIN.fullmatch(text) and "<|" not in text else other).append(text)
+        for text, coded in zip(other, self.whole.encode_batch_fast(other, add_special_tokens=False), strict=True):
+            ids_of[text.encode()] = np.array(coded.ids, "<u4").tobytes()
+        for at in range(0, len(plain), LEARN_WORDS):
+            part = plain[at: at + LEARN_WORDS]
             found = PIECES.findall("".join([f"{w} {MARK} " for w in part]).lower())
             pieces = self.pieces.unknown(set(found))
             ids = self._ids(self.by_piece, " ".join(pieces))
@@ -92,14 +101,24 @@ class WordEncoder:
             self.pieces.learn(zip(pieces, self._cut(ids, np.append(0, ends)[:-1], ends), strict=True))
             ids = np.frombuffer(b"".join(map(self.pieces.__getitem__, found)), "<u4")
             marks = np.flatnonzero(ids == np.frombuffer(self.pieces[MARK], "<u4"))
-            self.words.learn(zip([w.encode() for w in part], self._cut(ids, np.append(0, marks + 1)[:-1], marks), strict=True))
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        split = [(t or "").encode().split() for t in texts]
-        self._learn(self.words.unknown(set().union(*split)))
-        for words in split:
-            yield b"".join(map(self.words.__getitem__, words))
+            ids_of.update(zip([w.encode() for w in part], self._cut(ids, np.append(0, marks + 1)[:-1], marks), strict=True))
+        return ids_of
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Little-endian 32-bit ids of each text; each different word of a group of texts is looked up once."""
+        for group in scan(texts, group_bytes=GROUP_BYTES):
+            words, which = group.distinct()
+            new = self._encode_new(self.words.unknown(words))
+            known = [new[w] if w in new else self.words[w] for w in words]
+            self.words.learn(new.items())
+            lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
+            begins = np.cumsum(lengths) - lengths
+            n = lengths[which]
+            ends = np.append(0, np.cumsum(n))
+            places = np.arange(ends[-1]) + np.repeat(begins[which] - ends[:-1], n)
+            data = np.frombuffer(b"".join(known), "<u4")[places].tobytes()
+            for a, b in pairwise((4 * ends[group.texts]).tolist()):
+                yield data[a:b]
 
 
 @lru_cache(maxsize=2)
@@ -141,15 +160,13 @@ def _file_rows(definition: str, bits: bool):
         encoder, end = word_encoder(definition), np.array([END_ID], "<u4").tobytes()
         part, first, size, docs, texts = TaskContext.get().partitionId(), 0, 0, [], []
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                piece = batch.slice(at, 256)
-                for doc, ids in zip(piece.column("doc_id").to_pylist(), encoder.encode(piece.column("text").to_pylist()), strict=True):
-                    docs.append(doc)
-                    texts.append(ids + end)
-                    size += len(ids) // 4 + 1
-                    if size >= ROW_IDS:
-                        yield row(part, first, docs, texts)
-                        first, size, docs, texts = first + size, 0, [], []
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text")), strict=True):
+                docs.append(doc)
+                texts.append(ids + end)
+                size += len(ids) // 4 + 1
+                if size >= ROW_IDS:
+                    yield row(part, first, docs, texts)
+                    first, size, docs, texts = first + size, 0, [], []
         if docs:
             yield row(part, first, docs, texts)
     return run

@@ -50,6 +50,18 @@ class Words:
         powers = np.cumprod(np.full(int(lengths.max()), BASE, np.uint64))
         return mix(np.add.reduceat(letters * powers[place], begin) + lengths.astype(np.uint64))
 
+    def distinct(self) -> tuple[list[bytes], np.ndarray]:
+        """The different words, and for each word which of them it is."""
+        lengths = self.ends - self.starts
+        solid = np.zeros(len(self.data) + 1, np.int8)
+        solid[self.starts] += 1
+        solid[self.ends] -= 1
+        letters = self.data[np.cumsum(solid[:-1], dtype=np.int8).view(bool)]
+        offsets = np.append(0, np.cumsum(lengths)).astype(np.int64)
+        words = pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+        coded = words.dictionary_encode()
+        return coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+
     def word(self, i: int) -> bytes:
         return self.data[self.starts[i]: self.ends[i]].tobytes()
 
@@ -59,7 +71,7 @@ class Words:
         return self.data[self.starts[a]: self.ends[b - 1]].tobytes().split() if b > a else []
 
 
-def scan(column: pa.Array, lower: bool = False) -> Iterator[Words]:
+def scan(column: pa.Array, lower: bool = False, group_bytes: int = GROUP_BYTES) -> Iterator[Words]:
     """Scan a string column group by group; ``lower`` turns A-Z into a-z first."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -71,7 +83,7 @@ def scan(column: pa.Array, lower: bool = False) -> Iterator[Words]:
     data = np.frombuffer(data, np.uint8) if data is not None and at[-1] else np.zeros(0, np.uint8)
     first = 0
     while first < len(column):
-        last = max(first + 1, int(np.searchsorted(at, at[first] + GROUP_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(at, at[first] + group_bytes, "right")) - 1)
         last = min(last, len(column))
         yield _scan_group(data[at[first]: at[last]], at[first: last + 1] - at[first], first, lower)
         first = last
