@@ -18,6 +18,8 @@ ANCHORS = """the of and to in is a that it was for on are as with be at by this
  des auf für ist im dem nicht ein eine als le la les de et un une du en que qui dans par pour pas sur au avec est el los
  las y del se por con su para al lo como una""".split()
 CHAIN = 3
+# Lower bits of an id that tell the documents of one stretch apart; they are sorted together.
+STRETCH_BITS = 10
 
 
 def add_signatures(docs: DataFrame, text: str, into: str) -> DataFrame:
@@ -71,6 +73,25 @@ def next_smaller(ids: DataFrame) -> DataFrame:
         "doc_id", F.coalesce("next_id", "after").alias("next_id"))
 
 
+def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """Add columns ``next_...`` with values of the document with the next smaller id; the largest follows the smallest.
+
+    Ids are unique.  Rows travel once, to the stretch of ids they belong to.
+    The first document of each stretch also goes to the stretch before, whose
+    last document it follows, so no join carries texts.  A stretch covers
+    two to the power of ``STRETCH_BITS`` ids, so it never holds more documents; where ids lie
+    further apart than that, every document travels twice.
+    """
+    stretch = F.shiftright("doc_id", STRETCH_BITS)
+    firsts = stored(docs.groupBy(stretch.alias("stretch")).agg(F.max("doc_id").alias("doc_id")).select("doc_id"), "first_ids")
+    guests = next_smaller(firsts).select(F.col("next_id").alias("doc_id"), stretch.alias("before"))
+    places = F.array(F.struct(stretch.alias("stretch"), F.lit(False).alias("guest")), F.struct(F.col("before").alias("stretch"), F.lit(True).alias("guest")))
+    placed = docs.join(if_small(stored(guests, "guest_ids"), 16), "doc_id", "left").withColumn(
+        "place", F.explode(F.filter(places, lambda p: p["stretch"].isNotNull())))
+    order = Window.partitionBy("place.stretch").orderBy("place.guest", F.desc("doc_id"))
+    return placed.withColumns({f"next_{c}": F.lead(c).over(order) for c in columns}).where("NOT place.guest").drop("place", "before")
+
+
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """Fingerprints of every text, of an edited version of it, and how alike it is to that and to the next document.
 
@@ -82,23 +103,13 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """
     docs = with_own_keys(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     docs = docs.select(F.col("key").alias("doc_id"), F.col("row.doc_id").alias("own_id"), "row.text")
-    signed = stored(
-        add_signatures(docs, "text", "signatures").select("doc_id", "own_id", F.length("text").cast("long").alias("n_chars"), "signatures"),
-        "signatures",
-    )
-    pairs = stored(next_smaller(signed.select("doc_id")).join(signed.select("doc_id", "n_chars"), "doc_id"), "next_documents")
-    wanted = pairs.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("of"), F.expr("CAST(n_chars DIV 2 AS INT)").alias("half"))
-    docs = docs.drop("own_id")
-    begins = docs.join(if_small(wanted, 28), "doc_id").select(
-        F.col("of").alias("doc_id"), "half", F.substring("text", F.lit(1), F.col("half")).alias("begin"))
-    following = signed.select(F.col("doc_id").alias("next_id"), F.col("signatures").alias("next_signatures"))
-    near_next = stored(
-        pairs.select("doc_id", "next_id").join(signed, "doc_id").join(following, "next_id")
-        .select("doc_id", "own_id", "n_chars", "signatures", likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next")),
-        "near_next",
-    )
-    both = docs.join(begins, "doc_id").join(near_next, "doc_id").withColumn(
-        "edited", F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - F.col("half")).cast("int")), "begin")).drop("text", "begin")
+    both = with_next(add_signatures(docs, "text", "signatures"), ["text", "signatures"])
+    length = F.length("text")
+    half = F.floor(length / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), length - half), F.substring("next_text", F.lit(1), half))
+    both = both.select(
+        "own_id", length.cast("long").alias("n_chars"), "signatures", edited.alias("edited"),
+        likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next"))
     return add_signatures(both, "edited", "edited_signatures").select(
         F.col("own_id").alias("doc_id"), "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         F.array_join(F.col("signatures").cast("array<string>"), " ").alias("fingerprint"),

@@ -183,6 +183,24 @@ def test_fingerprints_of_edited_texts(docs, texts):
             assert near == pytest.approx(len(own & other) / len(own | other) if own | other else 1.0)
 
 
+def test_next_documents_across_stretches_of_ids(spark):
+    """Dense, scattered, negative and very large ids."""
+    ids = [*range(3000), -5, 10_000, 50_001, 2**62, 2**62 + 1]
+    docs = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id bigint, text string")
+    order = sorted(ids, reverse=True)
+    expected = {i: str(after) for i, after in zip(order, order[1:] + order[:1], strict=True)}
+    got = fingerprints.with_next(docs, ["text"]).collect()
+    assert len(got) == len(ids) and {r.doc_id: r.next_text for r in got} == expected
+    (only,) = fingerprints.with_next(docs.where("doc_id = 7"), ["text"]).collect()
+    assert only.next_text == "7"
+
+
+def test_long_words_are_encoded_but_not_kept():
+    """A text without spaces is one word; it must not stay in memory as a cache's key."""
+    cache = automaton.Cache(len)
+    assert cache["x" * 10_000] == 10_000 and cache["short"] == 5 and list(cache) == ["short"]
+
+
 def test_negated_and_reported_insults_count_less(spark):
     words = toxicity.kinds_of_words({})
     plain, aimed, negated, reported = (
