@@ -22,12 +22,13 @@ REPEAT_WINDOW = 5
 ITERATIONS = 25
 
 # Votes as column expressions over the counts: 1 good, 0 bad, NULL abstains.  A rule only ever votes one way.
+# Vocabulary grows with a power of the length, so the ratio of their logarithms suits texts of any length.
 RULES = {
     "symbols": "CASE WHEN n_symbols * 5 > n_words THEN 0 END",
     "word_length": "CASE WHEN word_chars < 2 * n_words OR word_chars > 14 * n_words THEN 0 END",
     "repeated_lines": "CASE WHEN n_dup_lines >= 3 AND n_dup_lines * 10 > 3 * n_lines THEN 0 END",
     "repeated_words": "CASE WHEN n_repeat_words * 100 > 15 * n_words THEN 0 END",
-    "vocabulary": "CASE WHEN n_words BETWEEN 50 AND 5000 AND n_distinct * 5 < n_words THEN 0 END",
+    "vocabulary": "CASE WHEN LN(n_distinct) < 0.6 * LN(n_words) THEN 0 END",
     "prose": "CASE WHEN n_symbols * 20 <= n_words AND word_chars BETWEEN 3 * n_words AND 10 * n_words"
              " AND n_repeat_words * 100 <= 15 * n_words AND (n_dup_lines < 3 OR n_dup_lines * 10 <= 3 * n_lines)"
              " THEN 1 END",
