@@ -8,6 +8,8 @@ it follows the running text.  Likeness is the Jaccard similarity of two sets.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -119,6 +121,58 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     )
 
 
+def first_signatures(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest signatures of each set, of which two sets as alike as ``percent`` always share one: (set_id, n, signature)."""
+    members = sets.select("set_id", F.explode("signatures").alias("signature"))
+    ranked = (
+        members.join(members.groupBy("signature").agg(F.count(F.lit(1)).alias("held_by")), "signature")
+        .groupBy("set_id").agg(F.array_sort(F.collect_list(F.struct("held_by", "signature"))).alias("ranked"))
+        .withColumn("n", F.size("ranked"))
+    )
+    needed = F.expr(f"CAST(n - (n * {percent}L + 99) DIV 100 + 1 AS INT)")
+    return ranked.select("set_id", "n", F.explode(F.slice("ranked", F.lit(1), needed)["signature"]).alias("signature"))
+
+
+def similar_documents(queries: DataFrame, docs: DataFrame, percent: int = 80) -> DataFrame:
+    """All documents whose signatures are at least ``percent`` alike to a query's: (query_id, doc_id, likeness).
+
+    Sets are divided by length so that similar ones lie in the same or in
+    neighbouring partitions.  There, only sets that share one of their
+    rarest signatures and whose lengths allow the likeness are compared.
+    Texts with equal signatures are compared once, however many they are.
+    Texts without words are like nothing; rows with missing or repeated ids
+    take part with the id they have; a query found in ``docs`` finds itself.
+    """
+    asked, given = (
+        stored(add_signatures(side.select("doc_id", "text"), "text", "signatures").drop("text"), "signatures").where(F.size("signatures") > 0)
+        for side in (queries, docs)
+    )
+    both = asked.select("signatures", F.lit(True).alias("asked")).unionByName(given.select("signatures", F.lit(False).alias("asked")))
+    sets = stored(
+        both.groupBy("signatures").agg(F.bool_or("asked").alias("asked"), F.bool_or(~F.col("asked")).alias("given"))
+        .withColumn("set_id", F.monotonically_increasing_id()), "signature_sets")
+    band = F.floor(F.log("n") / math.log(100 / percent)) if percent < 100 else F.col("n").cast("long")
+    firsts = stored(first_signatures(sets, percent).withColumn("band", band), "first_signatures")
+    left = firsts.join(sets.where("asked").select("set_id"), "set_id", "left_semi").select(
+        F.col("set_id").alias("a"), F.col("n").alias("n_a"), "signature", F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)).alias("band"))
+    right = firsts.join(sets.where("given").select("set_id"), "set_id", "left_semi").withColumnRenamed("set_id", "b")
+    candidates = left.join(right, ["band", "signature"]).where(
+        (100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a"))).select("a", "b").distinct()
+    pairs = (
+        candidates.join(sets.select(F.col("set_id").alias("a"), F.col("signatures").alias("of_a")), "a")
+        .join(sets.select(F.col("set_id").alias("b"), F.col("signatures").alias("of_b")), "b")
+        .withColumn("shared", F.size(F.array_intersect("of_a", "of_b")))
+        .withColumn("joint", F.size("of_a") + F.size("of_b") - F.col("shared"))
+        .where(100 * F.col("shared") >= percent * F.col("joint"))
+    )
+    return (
+        pairs.select("of_a", "of_b", (F.col("shared") / F.col("joint")).alias("likeness"))
+        .join(asked.select(F.col("doc_id").alias("query_id"), F.col("signatures").alias("of_a")), "of_a")
+        .join(given.select("doc_id", F.col("signatures").alias("of_b")), "of_b")
+        .select("query_id", "doc_id", "likeness")
+    )
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints and likenesses of the folder's ``documents``."""
     return fingerprint_documents(read_table(spark, folder, "documents"))

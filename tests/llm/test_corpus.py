@@ -183,6 +183,25 @@ def test_fingerprints_of_edited_texts(docs, texts):
             assert near == pytest.approx(len(own & other) / len(own | other) if own | other else 1.0)
 
 
+@pytest.mark.parametrize("percent", [60, 80, 100])
+def test_similar_documents_match_all_comparisons(docs, percent):
+    signed = {r.doc_id: set(r.signatures) for r in fingerprints.add_signatures(docs.select("doc_id", "text"), "text", "signatures").collect()}
+    expected = {
+        (a, b): len(signed[a] & signed[b]) / len(signed[a] | signed[b]) for a in signed if a % 3 == 0 for b in signed
+        if signed[a] and 100 * len(signed[a] & signed[b]) >= percent * len(signed[a] | signed[b])
+    }
+    got = fingerprints.similar_documents(docs.where("doc_id % 3 = 0"), docs, percent).collect()
+    assert len(got) == len(expected) and {(r.query_id, r.doc_id): r.likeness for r in got} == pytest.approx(expected)
+
+
+def test_a_poor_vocabulary_counts_at_any_length(spark):
+    rich = " ".join(f"w{n % 900}" for n in range(9000))
+    poor = [" ".join(f"w{n * n % k}" for n in range(size)) for k, size in ((5, 40), (60, 9000))]
+    docs = spark.createDataFrame(list(enumerate([rich, *poor])), "doc_id bigint, text string")
+    votes = {r.row.doc_id: r.vocabulary for r in quality.judge_quality(docs).collect()}
+    assert votes == {0: None, 1: 0, 2: 0}
+
+
 def test_next_documents_across_stretches_of_ids(spark):
     """Dense, scattered, negative and very large ids."""
     ids = [*range(3000), -5, 10_000, 50_001, 2**62, 2**62 + 1]
