@@ -33,11 +33,11 @@ END_ID = 1
 BLOCK_IDS = 1 << 14
 ROW_IDS = 1 << 19
 # Bytes of text whose words are looked up together.
-GROUP_BYTES = 1 << 22
+GROUP_BYTES = 1 << 20
 # Words given to the tokenizer at once.
 LEARN_WORDS = 2000
 # Entries of the caches, which may hold twice as many for a while; about 160 bytes each.
-WORD_ENTRIES = 300_000
+WORD_ENTRIES = 150_000
 PIECE_ENTRIES = 100_000
 FILE_SCHEMA = (
     "part int, first bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>,"
@@ -90,8 +90,10 @@ class WordEncoder:
         for word in words:
             text = word.decode()
             (plain if PLAIN.fullmatch(text) and "<|" not in text else other).append(text)
-        for text, coded in zip(other, self.whole.encode_batch_fast(other, add_special_tokens=False), strict=True):
-            ids_of[text.encode()] = np.array(coded.ids, "<u4").tobytes()
+        for at in range(0, len(other), LEARN_WORDS):
+            part = other[at: at + LEARN_WORDS]
+            for text, coded in zip(part, self.whole.encode_batch_fast(part, add_special_tokens=False), strict=True):
+                ids_of[text.encode()] = np.array(coded.ids, "<u4").tobytes()
         for at in range(0, len(plain), LEARN_WORDS):
             part = plain[at: at + LEARN_WORDS]
             found = PIECES.findall("".join([f"{w} {MARK} " for w in part]).lower())
