@@ -9,6 +9,7 @@ whole documents with the index of its blocks, and can be read alone.
 
 from __future__ import annotations
 
+import contextlib
 import json
 import os
 import zlib
@@ -39,6 +40,8 @@ LEARN_WORDS = 2000
 # Entries of the caches, which may hold twice as many for a while; about 160 bytes each.
 WORD_ENTRIES = 300_000
 PIECE_ENTRIES = 100_000
+# Texts handed to a Python worker at once.
+BATCH_TEXTS = 1000
 FILE_SCHEMA = (
     "part int, first bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>,"
     " blocks array<struct<n_ids: int, planes: array<int>>>, payload binary"
@@ -174,6 +177,18 @@ def _file_rows(definition: str, bits: bool):
     return run
 
 
+@contextlib.contextmanager
+def small_batches(spark: SparkSession):
+    """Within the block, Python workers get ``BATCH_TEXTS`` rows at a time, which both sides must hold in memory."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(BATCH_TEXTS))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def write_token_files(docs: DataFrame, vocabulary: str, path: str, bits: bool = False) -> None:
     """Encode every text, end it with id 1 and store all ids in ascending order of document id.
 
@@ -186,13 +201,14 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, bits: bool =
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
         .repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     )
-    ordered.mapInArrow(_file_rows(definition, bits), FILE_SCHEMA).write.option("compression", "none").parquet(path)
+    with small_batches(docs.sparkSession):
+        ordered.mapInArrow(_file_rows(definition, bits), FILE_SCHEMA).write.option("compression", "none").parquet(path)
 
 
 def _read_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in batch.to_pylist():
-            at, ids = 0, []
+        for i in range(batch.num_rows):
+            row, at, ids = batch.slice(i, 1).to_pylist()[0], 0, []
             for block in row["blocks"]:
                 planes = []
                 for size in block["planes"]:
