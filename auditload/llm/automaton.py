@@ -64,11 +64,17 @@ class Cache(dict):
         if len(self) >= self.entries:
             self.older = dict(self)
             self.clear()
-        self.update(results)
-
-    def unknown(self, keys) -> list:
-        """Those of different arguments that would be kept but aren't yet."""
-        return [k for k in keys if k not in self and k not in self.older and len(k) <= LONGEST_KEPT]
+        self.update([(key, value) for key, value in results if len(key) <= LONGEST_KEPT])
+
+    def find(self, keys: list) -> list:
+        """Results kept for arguments, None for the others."""
+        found = list(map(self.get, keys))
+        if self.older:
+            for i in [i for i, value in enumerate(found) if value is None]:
+                value = self.older.get(keys[i])
+                if value is not None:
+                    self[keys[i]] = found[i] = value
+        return found
 
 
 class MergeAutomaton:

@@ -15,7 +15,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,14 +34,14 @@ END_ID = 1
 BLOCK_IDS = 1 << 14
 ROW_IDS = 1 << 19
 # Bytes of text whose words are looked up together.
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 22
 # Words given to the tokenizer at once.
 LEARN_WORDS = 2000
 # Entries of the caches, which may hold twice as many for a while; about 160 bytes each.
-WORD_ENTRIES = 300_000
+WORD_ENTRIES = 500_000
 PIECE_ENTRIES = 100_000
 # Texts handed to a Python worker at once.
-BATCH_TEXTS = 1000
+BATCH_TEXTS = 2000
 FILE_SCHEMA = (
     "part int, first bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>,"
     " blocks array<struct<n_ids: int, planes: array<int>>>, payload binary"
@@ -87,35 +87,43 @@ class WordEncoder:
         data = ids.tobytes()
         return [data[a:b] for a, b in zip((4 * begins).tolist(), (4 * ends).tolist(), strict=True)]
 
-    def _encode_new(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Ids of words not seen yet, all encoded together."""
-        plain, other, ids_of = [], [], {}
-        for word in words:
-            text = word.decode()
-            (plain if PLAIN.fullmatch(text) and "<|" not in text else other).append(text)
-        for at in range(0, len(other), LEARN_WORDS):
-            part = other[at: at + LEARN_WORDS]
-            for text, coded in zip(part, self.whole.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                ids_of[text.encode()] = np.array(coded.ids, "<u4").tobytes()
-        for at in range(0, len(plain), LEARN_WORDS):
-            part = plain[at: at + LEARN_WORDS]
-            found = PIECES.findall("".join([f"{w} {MARK} " for w in part]).lower())
-            pieces = self.pieces.unknown(set(found))
-            ids = self._ids(self.by_piece, " ".join(pieces))
+    def _encode_plain(self, words: list[str]) -> list[bytes]:
+        """Ids of words whose pieces can be encoded apart from each other."""
+        found = PIECES.findall("".join([f"{w} {MARK} " for w in words]).lower())
+        known = self.pieces.find(found)
+        new = list({piece for piece, ids in zip(found, known, strict=True) if ids is None})
+        if new:
+            ids = self._ids(self.by_piece, " ".join(new))
             ends = np.flatnonzero(self.ends[ids]) + 1
-            self.pieces.learn(zip(pieces, self._cut(ids, np.append(0, ends)[:-1], ends), strict=True))
-            ids = np.frombuffer(b"".join(map(self.pieces.__getitem__, found)), "<u4")
-            marks = np.flatnonzero(ids == np.frombuffer(self.pieces[MARK], "<u4"))
-            ids_of.update(zip([w.encode() for w in part], self._cut(ids, np.append(0, marks + 1)[:-1], marks), strict=True))
+            coded = dict(zip(new, self._cut(ids, np.append(0, ends)[:-1], ends), strict=True))
+            known = [coded[piece] if ids is None else ids for piece, ids in zip(found, known, strict=True)]
+            self.pieces.learn(coded.items())
+        ids = np.frombuffer(b"".join(known), "<u4")
+        marks = np.flatnonzero(ids == np.frombuffer(self.pieces[MARK], "<u4"))
+        return self._cut(ids, np.append(0, marks + 1)[:-1], marks)
+
+    def _encode_new(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of words not seen yet, many encoded together."""
+        ids_of = {}
+        for at in range(0, len(words), LEARN_WORDS):
+            part = words[at: at + LEARN_WORDS]
+            texts = b" ".join(part).decode().split(" ")
+            is_plain = [PLAIN.fullmatch(text) is not None and "<|" not in text for text in texts]
+            ids_of.update(zip(compress(part, is_plain), self._encode_plain(list(compress(texts, is_plain))), strict=True))
+            is_other = [not p for p in is_plain]
+            coded = self.whole.encode_batch_fast(list(compress(texts, is_other)), add_special_tokens=False)
+            ids_of.update(zip(compress(part, is_other), [np.array(c.ids, "<u4").tobytes() for c in coded], strict=True))
         return ids_of
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text; each different word of a group of texts is looked up once."""
         for group in scan(texts, group_bytes=GROUP_BYTES):
             words, which = group.distinct()
-            new = self._encode_new(self.words.unknown(words))
-            known = [new[w] if w in new else self.words[w] for w in words]
-            self.words.learn(new.items())
+            known = self.words.find(words)
+            new = self._encode_new([word for word, ids in zip(words, known, strict=True) if ids is None])
+            if new:
+                known = [new[word] if ids is None else ids for word, ids in zip(words, known, strict=True)]
+                self.words.learn(new.items())
             lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
             begins = np.cumsum(lengths) - lengths
             n = lengths[which]
