@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditload.functions import duration_seconds
+from auditload.operators.joins import join_to_items
 from auditload.operators.reports import DURATION_SECONDS_SQL
+from auditload.session import materialize
 
 
 def approx_distinct_items(sources: DataFrame, relative_sd: float = 0.02) -> DataFrame:
@@ -74,17 +76,17 @@ WHERE r <= 5 OR 100 * events > total
 def duration_outliers(ledger: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Rows whose duration is strictly above their job's mean plus ``sigmas`` population deviations.
 
-    Per-job statistics are one grouped aggregation; they are joined back on
-    the job with a NULL-safe key (a NULL job is its own group).  The statistics
-    side has one row per job, so it is small and Spark broadcasts it.
+    Per-job statistics are one grouped aggregation, computed once and joined
+    back (a NULL job is its own group).  They have one row per job; while they
+    are small, as measured, the ledger is not shuffled, however many of its
+    rows belong to one job.
     """
-    d = duration_seconds()
-    rows = ledger.select("audit_id", "job_name", d.alias("duration_seconds")).where(F.col("duration_seconds").isNotNull())
-    stats = rows.groupBy("job_name").agg(
+    job = [F.coalesce("job_name", F.lit("")).alias("_job"), F.isnull("job_name").alias("_no_job")]
+    rows = ledger.select("audit_id", "job_name", duration_seconds().alias("duration_seconds"), *job).where("duration_seconds IS NOT NULL")
+    stats = materialize(rows.groupBy("_job", "_no_job").agg(
         F.avg("duration_seconds").alias("job_mean"), F.stddev_pop("duration_seconds").alias("_sd")
-    )
-    joined = rows.join(stats.withColumnRenamed("job_name", "_job"), rows["job_name"].eqNullSafe(F.col("_job")))
-    return joined.where(
+    ))
+    return join_to_items(rows, stats, ["_job", "_no_job"]).where(
         F.col("duration_seconds") > F.col("job_mean") + F.lit(sigmas) * F.col("_sd")
     ).select("audit_id", "job_name", "duration_seconds", "job_mean")
 

@@ -25,6 +25,6 @@ def join_to_items(rows: DataFrame, items: DataFrame, on: str | list[str] = "item
     """
     width = F.lit(row_bytes) if isinstance(row_bytes, int) else row_bytes
     for name in [on] if isinstance(on, str) else on:
-        width = width + F.coalesce(F.octet_length(name), F.lit(0))
+        width = width + F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
     size = items.agg(F.sum(width)).first()[0] or 0
     return rows.join(F.broadcast(items) if size <= max_broadcast_bytes else items, on)

@@ -365,18 +365,13 @@ def orphan_ledger_items(registry: DataFrame, ledger: DataFrame, sources: DataFra
     """Ledger rows whose item has no source row in any source of the row's job.
 
     Rows of a NULL job or of a job missing from the registry have no sources,
-    so they are orphans too.  The source side is reduced to distinct
-    (source, item) pairs before it meets the ledger.
+    so they are orphans too.  Source rows are reduced to the distinct items of
+    each job first, so the ledger is read once and meets them in one join.
     """
     pairs = registry.select("job_name", "source_table").where(F.col("job_name").isNotNull()).distinct()
-    src_items = sources.select("source_table", "item_id").where(F.col("item_id").isNotNull()).distinct()
-    found = (
-        ledger.select("audit_id", "job_name", "item_id")
-        .join(pairs, "job_name")
-        .join(src_items, ["source_table", "item_id"], "left_semi")
-        .select("audit_id")
-    )
-    return ledger.join(found, "audit_id", "left_anti").select(
+    source_items = sources.select("source_table", "item_id").where(F.col("item_id").isNotNull()).distinct()
+    held = source_items.join(pairs, "source_table").select("job_name", "item_id")
+    return ledger.join(held, ["job_name", "item_id"], "left_anti").select(
         "audit_id", "job_name", "item_id", "processed_flag", "run_status"
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import re
 
-from auditload.operators import discovery, quality, reports, transitions
+from auditload.operators import discovery, estimates, quality, reports, transitions
 from auditload.sources.tables import TableFolder
 from fixtures import scale_folder
 
@@ -90,3 +90,14 @@ def test_small_item_side_is_broadcast_so_source_rows_are_not_shuffled(spark):
     lines = text.splitlines()
     idx = lines.index(source_scan)
     assert not any("Exchange hashpartitioning" in line for line in lines[idx - 3:idx])
+
+
+def test_outliers_are_found_without_shuffling_the_ledger(spark):
+    executed = estimates.duration_outliers(tables(spark).ledger)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in executed and "hashpartitioning" not in executed
+
+
+def test_orphans_need_one_read_of_the_ledger(spark):
+    t = tables(spark)
+    text = plan(quality.orphan_ledger_items(t.registry, t.ledger, t.sources))
+    assert len([s for s in scans(text) if "audit_ledger" in s]) == 1
