@@ -1,14 +1,18 @@
 """Scoring toxic language with a small weighted grammar instead of single words.
 
-Each sentence part is read by a transducer composed of simple ones: one
-follows whom the words are aimed at, one negation, one reported speech.  An
-insult or threat counts in full when it stands plainly, more when aimed at a
-person, and less when negated or reported.  How much each insulting word
-weighs is learned from labelled documents, as are words the list lacks.
+Each sentence part is read by a transducer composed of simple ones: for
+insults, threats, whom the words are aimed at, negation and reported speech.
+A threat is a pattern of three parts, in any order: a violent act, an
+intention and the person addressed; the act alone counts little.  A "you"
+ahead of the others is who acts, not who is threatened.  Insults
+count more behind a word of degree and when aimed at someone.  All count less
+when negated or reported.  How much each insulting word weighs is learned
+from labelled documents, as are words the list lacks.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 from collections.abc import Iterator
@@ -27,7 +31,11 @@ INSULTS = """idiot moron scum trash loser clown stupid pathetic worthless disgus
  bastard asshole bitch dumbass retard pig dummkopf arschloch trottel abschaum widerlich connard crétin abruti ordure
  salaud imbécile estúpido idiota basura gilipollas cabrón asqueroso escoria""".split()
 THREATS = "kill hurt murder beat destroy burn stab shoot strangle töten umbringen tuer frapper matar golpear".split()
-TARGETS = "you your yourself he she they him her them du dich ihr sie toi tu vous tú usted ustedes".split()
+INTENTS = "will ll going gonna want should must werde werden sollte vais va veux voy vamos quiero".split()
+DEGREES = "such total complete absolute utter piece bunch so solch völliger stück espèce tellement tan pedazo".split()
+ADDRESSED = "you your yourself du ihr tu vous tú usted ustedes".split()
+OBJECTS = "dich dir euch toi te ti".split()
+OTHERS = "he she they him her them sie ihn ihnen il elle ils lui leur él ella ellos".split()
 NEGATIONS = "not never no isn aren wasn weren don doesn nicht kein keine nie pas jamais nunca jamás".split()
 REPORTS = "said says called calling wrote claimed quoted sagte nannte schrieb dit disait appelé dijo llamó escribió".split()
 WORD = re.compile(r"[^\W\d_]+")
@@ -42,18 +50,34 @@ SKETCH_HASHES = 4
 DEFAULT_WEIGHT = 4.0
 THRESHOLD = 0.7
 
+# What makes a threat whole, and how much more its last part then counts than a violent word alone.
+THREAT_PARTS = {"threat": 1, "intent": 2, "addressed": 4, "object": 4}
+WHOLE_THREAT = 4.0
+KINDS = ("insult", "degree", *THREAT_PARTS, "other", "negation", "report")
+
 Transducer = dict[tuple[int, str], tuple[int, float]]
 
 
-def follower(marks: str, hits: str, factor: float) -> Transducer:
-    """A transducer that multiplies the weight of ``hits`` by a factor once a word of kind ``marks`` has been read."""
-    kinds = ("insult", "threat", "target", "negation", "report")
+def follower(marks: tuple[str, ...], hits: tuple[str, ...], factor: float) -> Transducer:
+    """A transducer that multiplies the weight of ``hits`` by a factor once a word of a kind in ``marks`` has been read."""
     return {
-        (state, kind): (1 if kind == marks else state, factor if state and kind in hits else 1.0)
-        for state in (0, 1) for kind in kinds
+        (state, kind): (1 if kind in marks else state, factor if state and kind in hits else 1.0)
+        for state in (0, 1) for kind in KINDS
     }
 
 
+def threats() -> Transducer:
+    """A transducer whose state is the set of threat parts read; the part that completes a threat counts for it."""
+    arcs = {}
+    for state in range(7):
+        for kind in KINDS:
+            acting = kind == "addressed" and not state
+            heard = state if acting else state | THREAT_PARTS.get(kind, 0)
+            alone = 0.0 if kind in ("intent", "addressed", "object") else 1.0
+            arcs[state, kind] = (0, WHOLE_THREAT) if heard == 7 else (heard, alone)
+    return arcs
+
+
 def compose(first: Transducer, second: Transducer) -> Transducer:
     """Both transducers reading the same words: pairs of states, factors multiplied."""
     states = 1 + max(state for state, _ in second)
@@ -63,16 +87,22 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
     }
 
 
-GRAMMAR = compose(
-    compose(follower("target", "insult threat", 1.3), follower("negation", "insult threat", 0.25)),
-    follower("report", "insult threat", 0.4),
-)
+GRAMMAR = functools.reduce(compose, [
+    threats(),
+    follower(("degree",), ("insult",), 1.5),
+    follower(("addressed", "object", "other"), ("insult", "threat"), 1.3),
+    follower(("negation",), ("insult", *THREAT_PARTS), 0.25),
+    follower(("report",), ("insult", *THREAT_PARTS), 0.4),
+])
 
 
 def kinds_of_words(weights: dict[str, float]) -> dict[str, tuple[str, float]]:
     """Each word of the grammar with its kind and weight; words with learned weights count as insults."""
     listed = {w: ("insult", DEFAULT_WEIGHT) for w in INSULTS} | {w: ("threat", 1.0) for w in THREATS}
-    others = {w: (kind, 0.0) for kind, words in (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS)) for w in words}
+    others = {w: (kind, weight) for kind, weight, words in (
+        ("intent", 1.0, INTENTS), ("addressed", 1.0, ADDRESSED), ("object", 1.0, OBJECTS), ("other", 0.0, OTHERS),
+        ("degree", 0.0, DEGREES), ("negation", 0.0, NEGATIONS), ("report", 0.0, REPORTS),
+    ) for w in words}
     return listed | {w: ("insult", weight) for w, weight in weights.items() if w not in others} | others
 
 
@@ -157,7 +187,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     prior, weights = learn_weights(docs, labels)
     words = kinds_of_words(weights)
-    strong = frozenset(w for w, (_, weight) in words.items() if weight)
+    strong = frozenset(w for w, (kind, weight) in words.items() if weight and kind in ("insult", "threat"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

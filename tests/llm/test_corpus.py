@@ -230,6 +230,39 @@ def test_negated_and_reported_insults_count_less(spark):
     assert [r.predicted for r in sorted(scores)] == [0, 1]
 
 
+def test_clauses_weigh_what_the_rules_of_the_grammar_say():
+    """Random clauses, made up for the test, against the rules stated one by one."""
+    words = toxicity.kinds_of_words({"zork": 2.5})
+    rng = random.Random(11)
+    some = ["idiot", "zork", "kill", "hurt", "will", "you", "dich", "them", "such", "not", "said", "garden"]
+    for _ in range(3000):
+        clause = rng.choices(some, k=rng.randrange(1, 9))
+        total, parts = 0.0, set()
+        for i, word in enumerate(clause):
+            before = set(clause[:i])
+            weight = {"idiot": toxicity.DEFAULT_WEIGHT, "zork": 2.5, "kill": 1.0, "hurt": 1.0}.get(word, 0.0)
+            if word in ("idiot", "zork") and "such" in before:
+                weight *= 1.5
+            part = {"kill": "act", "hurt": "act", "will": "intention", "you": "person", "dich": "person"}.get(word)
+            if part and (parts or word != "you"):
+                parts.add(part)
+                if len(parts) == 3:
+                    weight, parts = toxicity.WHOLE_THREAT, set()
+            if word in ("idiot", "zork", "kill", "hurt") and before & {"you", "dich", "them"}:
+                weight *= 1.3
+            total += weight * (0.25 if "not" in before else 1) * (0.4 if "said" in before else 1)
+        assert toxicity.evidence(" ".join(clause), words) == pytest.approx(total)
+
+
+def test_threats_are_patterns_of_several_words(spark):
+    """The sentences are made up for the test."""
+    texts = ["I will kill you", "Ich werde dich töten!", "Je vais te tuer.", "te voy a matar", "you should kill the process",
+             "He said: kill the lights", "we will beat them", "Frost will kill the roses", "", "You will not hurt yourself"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    scores = toxicity.score_toxicity(docs, spark.createDataFrame([], "doc_id bigint, toxic int")).collect()
+    assert [r.doc_id for r in sorted(scores) if r.predicted] == [0, 1, 2, 3]
+
+
 def test_toxic_words_are_learned_from_different_texts_only(spark):
     """The texts are made up: one toxic text copied often, and a marked word in many different toxic ones."""
     rng = random.Random(3)
