@@ -33,6 +33,8 @@ CUT = re.compile(r"(?<=\S) (?=\S)")
 CACHE_ENTRIES = 200_000
 # Longer arguments are not kept, so entries bound a cache's bytes also for texts without spaces.
 LONGEST_KEPT = 100
+# Documents whose ids are held in memory together.
+ROWS_AT_ONCE = 500
 
 
 def _letters_of_bytes() -> dict[str, int]:
@@ -167,32 +169,38 @@ def automaton(definition: str) -> MergeAutomaton:
     return MergeAutomaton(definition)
 
 
-def _encode_rows(definition: str):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_rows(definition: str, keep_ids: bool):
+    def encode(docs: pa.Array, texts: pa.Array) -> pa.RecordBatch:
         model = automaton(definition)
+        coded = [model.encode(text.as_py() or "") for text in texts]
+        columns = {
+            "doc_id": docs, "n_tokens": pa.array([len(ids) // 4 for ids in coded], pa.int64()),
+            "ids_sha256": pa.array([hashlib.sha256(ids).hexdigest() for ids in coded], pa.string()),
+            "decoded_sha256": pa.array([hashlib.sha256(model.decode(ids).encode()).hexdigest() for ids in coded], pa.string()),
+        }
+        return pa.record_batch(columns | ({"ids": pa.array(coded, pa.binary())} if keep_ids else {}))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, ids_digest, text_digest = [], [], []
-            for text in batch.column("text"):
-                ids = model.encode(text.as_py() or "")
-                n.append(len(ids) // 4)
-                ids_digest.append(hashlib.sha256(ids).hexdigest())
-                text_digest.append(hashlib.sha256(model.decode(ids).encode()).hexdigest())
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_tokens": pa.array(n, pa.int64()),
-                                   "ids_sha256": pa.array(ids_digest, pa.string()), "decoded_sha256": pa.array(text_digest, pa.string())})
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                yield encode(part.column("doc_id"), part.column("text"))
     return run
 
 
-def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: str, keep_ids: bool = False) -> DataFrame:
     """Encode and decode every text: doc_id, n_tokens, and digests of the ids and of the decoded text.
 
     ``vocabulary`` is the path of a byte-level tokenizer's JSON file, read
     once here and sent along with the tasks.  NULL texts count as empty;
-    every input row gives one row.
+    every input row gives one row.  With ``keep_ids`` a binary column ``ids``
+    follows, the ids as little-endian unsigned 32-bit integers.
     """
     with open(vocabulary, encoding="utf-8") as file:
         definition = file.read()
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(_encode_rows(definition), "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string" + (", ids binary" if keep_ids else "")
+    return rows.mapInArrow(_encode_rows(definition, keep_ids), schema)
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:

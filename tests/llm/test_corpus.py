@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from auditload.llm import automaton, conversations, fingerprints, mixing, quality, repeats, sharding, similarity, tokenfiles, toxicity
+from auditload.llm.tables import stored
 from auditload.session import new_run_folder
 
 SCHEMA = "doc_id bigint, text string, source string, kept string, row string"
@@ -283,6 +284,24 @@ def test_empty_tables_give_no_rows(docs, run):
     assert run(docs.limit(0)).collect() == []
 
 
+def test_empty_tables_can_be_encoded_and_scored(spark, docs):
+    none, folder = docs.limit(0), os.environ["TOKENIZER_DIR"]
+    assert automaton.encode_documents(none, os.path.join(folder, "byte_bpe_50k.json")).collect() == []
+    path = new_run_folder(spark, "test_tokens")
+    tokenfiles.write_token_files(none, os.path.join(folder, "word_bpe_49k.json"), path)
+    assert tokenfiles.read_token_files(spark, path).collect() == []
+    assert toxicity.score_toxicity(none, spark.createDataFrame([], "doc_id bigint, toxic int")).collect() == []
+
+
+def test_pipeline_stores_the_ids_of_every_document(spark, docs, texts):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rows = stored(corpus_pipeline.encode(spark, docs, ""), "test_encoding").collect()
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in rows} == {
+        i: library.encode(text or "", add_special_tokens=False).ids for i, text in texts.items()}
+
+
 def test_repeated_and_missing_ids_are_deduplicated_like_others(spark):
     """Rows made up for the test: id 1 three times, id 2 with two texts, and two equal texts without an id."""
     passage, other, third = (" ".join(f"{c}{n}" for n in range(30)) for c in "abc")
