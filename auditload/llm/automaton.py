@@ -1,12 +1,13 @@
-"""Byte-pair encoding with a deterministic automaton compiled from the merges.
+"""Byte-pair encoding by walking the automaton that the merges define.
 
 The automaton accepts exactly the token sequences that merging produces.  It
 starts with the single bytes, any of which may follow any other.  Each merge
 of a pair is one gadget: the pair's second arc disappears behind the first
 token, and a new token's arc appears wherever the first one's was.  The state
 behind a new token begins as a copy of the state behind its second half.
-Copies are not stored: an arc is looked up through the gadgets that made it
-and then kept in a table, so encoding a word is a walk over that table.
+The automaton is not stored as a whole: an arc is looked up through the
+gadgets that made it and then kept.  Encoding a word tries long arcs first and
+steps back from dead ends; only one path spells the word.
 """
 
 from __future__ import annotations
