@@ -1,10 +1,12 @@
 """Removing passages that appeared earlier in the corpus, window by window of twenty words.
 
 Each window has a minimiser: the smallest hash among its short word
-sequences.  Consecutive windows with the same minimiser travel together as
-one string, so equal windows always meet in the same place.  Only minimisers
-that occur more than once can hold repeated windows; the others, most of a
-text, never travel.  Sorting the windows finds the first place of each.
+sequences.  Consecutive windows with the same minimiser form a run, so equal
+windows always lie in runs of one minimiser.  Runs first meet as hashes:
+where all words of two runs agree, the later one is a copy.  Only the first
+run of each kind, and only where its minimiser has other kinds as well,
+travels as a string.  Sorting the windows of these strings finds the first
+place of each.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from auditload.llm.tables import if_small, read_table, stored
 WINDOW = 20
 # Words in the sequences whose smallest hash is the minimiser.
 GRAM = 7
+# Undoes a multiplication by BASE.
+INVERSE = np.uint64(pow(int(wordscan.BASE), -1, 1 << 64))
 # Runs of one minimiser beyond which its windows go to buckets by their own words, so that no bucket grows with the corpus.
 FREQUENT = 10_000
 
@@ -30,13 +34,14 @@ FREQUENT = 10_000
 def _runs(words: wordscan.Words, window: int) -> tuple[np.ndarray, ...]:
     """Runs of consecutive windows with one minimiser.
 
-    For each: text, first word in the text, windows, minimiser, and whether
-    the text holds the minimiser's words again, perhaps in the same run.
+    For each: text, first word in the text, windows, minimiser, a hash of all
+    its words, and whether the text holds the minimiser's words again, perhaps
+    in the same run.
     """
     hashes, at = words.hashes(), words.texts
     none = np.zeros(0, np.int64)
     if len(hashes) < window:
-        return none, none, none, none, none.astype(bool)
+        return none, none, none, none, none, none.astype(bool)
     grams = np.zeros(len(hashes) - GRAM + 1, np.uint64)
     for j in range(GRAM):
         grams = grams * wordscan.BASE + hashes[j: len(grams) + j]
@@ -53,13 +58,17 @@ def _runs(words: wordscan.Words, window: int) -> tuple[np.ndarray, ...]:
     whole = np.arange(len(least)) + window <= at[owner + 1]
     first = np.flatnonzero(whole)
     if not len(first):
-        return none, none, none, none, none.astype(bool)
+        return none, none, none, none, none, none.astype(bool)
     new = np.ones(len(first), bool)
     new[1:] = (least[first[1:]] != least[first[:-1]]) | (np.diff(first) != 1) | (owner[first[1:]] != owner[first[:-1]])
     begin = np.flatnonzero(new)
     text = owner[first[begin]]
     lead = first[begin]
-    return text, lead - at[text], np.diff(np.append(begin, len(first))), least[lead].view(np.int64), again[spot[lead]]
+    windows = np.diff(np.append(begin, len(first)))
+    powers, inverse = (np.cumprod(np.full(len(hashes), x, np.uint64)) for x in (wordscan.BASE, INVERSE))
+    total = np.append(np.uint64(0), np.cumsum(hashes * powers, dtype=np.uint64))
+    code = wordscan.mix((total[lead + windows + window - 1] - total[lead]) * inverse[lead] + windows.astype(np.uint64))
+    return text, lead - at[text], windows, least[lead].view(np.int64), code.view(np.int64), again[spot[lead]]
 
 
 def _run_rows(window: int):
@@ -67,10 +76,10 @@ def _run_rows(window: int):
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for words in wordscan.scan(batch.column("text")):
-                text, start, windows, minimiser, again = _runs(words, window)
+                text, start, windows, minimiser, code, again = _runs(words, window)
                 yield pa.record_batch({
-                    "doc_id": pa.array(ids[words.first + text], pa.int64()), "start": start.astype(np.int32),
-                    "windows": windows.astype(np.int32), "minimiser": minimiser, "again": again,
+                    "again": again, "windows": windows.astype(np.int32), "start": start.astype(np.int32),
+                    "doc_id": pa.array(ids[words.first + text], pa.int64()), "minimiser": minimiser, "code": code,
                 })
     return run
 
@@ -132,19 +141,35 @@ def first_windows(packed: DataFrame, window: int) -> DataFrame:
     return found.groupBy("bucket", "entry.words").agg(F.min(place).alias("place")).select("place.*")
 
 
+def matching_runs(runs: DataFrame) -> DataFrame:
+    """Runs that are copies of an earlier one, and those whose words must be compared with other runs of their minimiser.
+
+    Adds ``copy`` and ``frequent``.  All is decided where the runs of a
+    minimiser meet, on a few bytes for each.
+    """
+    bucket = Window.partitionBy("minimiser")
+    kinds = (F.min("code").over(bucket) < F.max("code").over(bucket)) | F.max("again").over(bucket)
+    earlier = Window.partitionBy("minimiser", "code").orderBy("doc_id", "start")
+    return (
+        runs.repartition("minimiser").withColumns({"runs": F.count(F.lit(1)).over(bucket), "compared": kinds}).where("runs > 1 OR compared")
+        .withColumn("copy", F.rank().over(earlier) > 1).where("copy OR compared")
+        .select("doc_id", "start", "windows", "minimiser", "copy", (F.col("runs") > FREQUENT).alias("frequent"))
+    )
+
+
 def _repeated_ranges(window: int):
-    """Per document, the word ranges covered by its travelling windows that are not the first of their kind."""
+    """Per document, the word ranges covered by its copied runs, and by its compared windows that are not the first of their kind."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, ranges = [], []
-            for doc, runs, firsts in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "runs", "firsts")), strict=True):
-                last = max(r["start"] + r["windows"] for r in runs)
-                sent = np.zeros(last, bool)
-                for r in runs:
-                    sent[r["start"]: r["start"] + r["windows"]] = True
+            for doc, copies, runs, firsts in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "copies", "runs", "firsts")), strict=True):
+                last = max(r["start"] + r["windows"] for r in copies + runs)
+                repeated = np.zeros(last, bool)
+                for r in copies + runs:
+                    repeated[r["start"]: r["start"] + r["windows"]] = True
                 for f in firsts or ():
-                    sent[f["start"]: f["start"] + f["windows"]] = False
-                at = np.flatnonzero(sent)
+                    repeated[f["start"]: f["start"] + f["windows"]] = False
+                at = np.flatnonzero(repeated)
                 if len(at):
                     cut = np.flatnonzero(np.diff(at) > window)
                     begin, end = at[np.append(0, cut + 1)], at[np.append(cut, len(at) - 1)] + window
@@ -164,18 +189,20 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Documents without such words are absent, as are rows without an id.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    runs = stored(docs.mapInArrow(_run_rows(window), "doc_id bigint, start int, windows int, minimiser bigint, again boolean"), "runs")
-    often = runs.groupBy("minimiser").agg(F.count(F.lit(1)).alias("runs"), F.max("again").alias("again")).where(
-        (F.col("runs") > 1) | F.col("again")).select("minimiser", (F.col("runs") > FREQUENT).alias("frequent"))
-    sent = stored(
-        runs.join(often, "minimiser").groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "windows", "minimiser", "frequent")).alias("runs")), "sent_runs")
-    size = 24 * F.size("runs") + 16
-    packed = docs.join(if_small(sent, size), "doc_id").mapInArrow(
+    runs = docs.mapInArrow(_run_rows(window), "again boolean, windows int, start int, doc_id bigint, minimiser bigint, code bigint")
+    # Dealt by document before they are gathered, single rows take less room than partial lists.
+    found = stored(
+        matching_runs(runs).repartition("doc_id").groupBy("doc_id").agg(
+            F.collect_list(F.when(F.col("copy"), F.struct("start", "windows"))).alias("copies"),
+            F.collect_list(F.when(~F.col("copy"), F.struct("start", "windows", "minimiser", "frequent"))).alias("runs")),
+        "matching_runs")
+    compared = found.where(F.size("runs") > 0).select("doc_id", "runs")
+    packed = docs.join(if_small(compared, 24 * F.size("runs") + 16), "doc_id").mapInArrow(
         _pack(window), "minimiser bigint, packed string, doc_id bigint, start int")
-    firsts = first_windows(packed, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("firsts"))
+    firsts = first_windows(packed, window).repartition("doc_id").groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "windows")).alias("firsts"))
     return stored(
-        sent.join(firsts, "doc_id", "left")
+        found.join(firsts, "doc_id", "left")
         .mapInArrow(_repeated_ranges(window), "doc_id bigint, ranges array<struct<from: bigint, to: bigint>>"),
         "repeated_ranges",
     )

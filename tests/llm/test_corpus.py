@@ -93,6 +93,15 @@ def test_windows_are_counted_where_their_strings_arrive(spark, capsys):
     assert capsys.readouterr().out.count("Exchange") == 1
 
 
+def test_words_of_whole_copies_do_not_travel(spark, monkeypatch):
+    text = " ".join(f"w{n}" for n in range(100))
+    copies = spark.createDataFrame([(i, text) for i in range(5)], "doc_id bigint, text string")
+    strings, first_windows = [], repeats.first_windows
+    monkeypatch.setattr(repeats, "first_windows", lambda packed, window: strings.append(packed.count()) or first_windows(packed, window))
+    assert sorted((r.doc_id, r.n_removed) for r in repeats.without_repeats(copies).collect()) == [(0, 0)] + [(i, 100) for i in range(1, 5)]
+    assert strings == [0]
+
+
 def test_quality_counts_match_a_scan(docs, texts):
     got = {r.row.doc_id: r for r in quality.judge_quality(docs).collect()}
     for i, text in texts.items():
