@@ -105,7 +105,7 @@ def _overlaps(pairs: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
-def _rare_postings(docs: DataFrame, classes: DataFrame, sketches: DataFrame, width: int, percent: int) -> DataFrame:
+def _rare_postings(docs: DataFrame, classes: DataFrame, sketches: DataFrame, fragments: DataFrame, width: int, percent: int) -> DataFrame:
     """Shingles that several classes have, for every representative that could reach the threshold with another.
 
     Columns: id, n (set size), own (shingles no other class has), df (classes
@@ -113,7 +113,7 @@ def _rare_postings(docs: DataFrame, classes: DataFrame, sketches: DataFrame, wid
     """
     spare = 100 - percent
     alone = (
-        sketches.select("set_a", F.explode("fragment").alias("shingle"))
+        fragments.select("set_a", F.explode("fragment").alias("shingle"))
         .groupBy("shingle").agg(F.min("set_a").alias("set_a"), F.max("set_a").alias("other"))
         .where("set_a = other").groupBy("set_a").agg(F.count(F.lit(1)).alias("own"))
     )
@@ -147,10 +147,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     rows without an id get a NULL component.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = stored(docs.mapInArrow(_sketches(width), SKETCH_SCHEMA), "sketches")
+    # The fragments, most of a sketch, are needed once: they are computed again instead of kept on disk.
+    fragments = docs.mapInArrow(_sketches(width), SKETCH_SCHEMA)
+    sketches = stored(fragments.drop("fragment"), "sketches")
     same = ["n_shingles", "set_a", "set_b"]
     classes = stored(sketches.where("doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("rep")), "classes")
-    postings = _rare_postings(docs, classes, sketches, width, percent)
+    postings = _rare_postings(docs, classes, sketches, fragments, width, percent)
 
     # Ranges of the global order, which starts with the rarest shingles.
     segments = stored(

@@ -102,6 +102,13 @@ def test_words_of_whole_copies_do_not_travel(spark, monkeypatch):
     assert strings == [0]
 
 
+def test_similar_groups_keep_no_shingles_with_the_sketches(docs, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(similarity, "stored", lambda df, purpose: kept.update({purpose: df.dtypes}) or stored(df, purpose))
+    similarity.similar_groups(docs)
+    assert {kind for _, kind in kept["sketches"]} == {"bigint"}
+
+
 def test_quality_counts_match_a_scan(docs, texts):
     got = {r.row.doc_id: r for r in quality.judge_quality(docs).collect()}
     for i, text in texts.items():
