@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ from auditload.llm.tables import if_small, read_table, stored
 WINDOW = 20
 # Words in the sequences whose smallest hash is the minimiser.
 GRAM = 7
+# Documents whose windows are marked together, so that memory stays small whatever the batch.
+DOCUMENTS = 1_000
 # Undoes a multiplication by BASE.
 INVERSE = np.uint64(pow(int(wordscan.BASE), -1, 1 << 64))
 # Runs of one minimiser beyond which its windows go to buckets by their own words, so that no bucket grows with the corpus.
@@ -157,27 +160,37 @@ def matching_runs(runs: DataFrame) -> DataFrame:
     )
 
 
+def _covered(lists: pa.ListArray, at: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` places lie in the lists' stretches (start, windows), when list i counts from place ``at[i]``."""
+    stretches = lists.flatten()
+    start = at[pc.list_parent_indices(lists).to_numpy()] + stretches.field("start").to_numpy()
+    end = start + stretches.field("windows").to_numpy()
+    return np.cumsum(np.bincount(start, minlength=size + 1) - np.bincount(end, minlength=size + 1))[:size] > 0
+
+
 def _repeated_ranges(window: int):
     """Per document, the word ranges covered by its copied runs, and by its compared windows that are not the first of their kind."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, ranges = [], []
-            for doc, copies, runs, firsts in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "copies", "runs", "firsts")), strict=True):
-                last = max(r["start"] + r["windows"] for r in copies + runs)
-                repeated = np.zeros(last, bool)
-                for r in copies + runs:
-                    repeated[r["start"]: r["start"] + r["windows"]] = True
-                for f in firsts or ():
-                    repeated[f["start"]: f["start"] + f["windows"]] = False
-                at = np.flatnonzero(repeated)
-                if len(at):
-                    cut = np.flatnonzero(np.diff(at) > window)
-                    begin, end = at[np.append(0, cut + 1)], at[np.append(cut, len(at) - 1)] + window
-                    ids.append(doc)
-                    ranges.append([{"from": int(a), "to": int(b)} for a, b in zip(begin, end, strict=True)])
+        for batch in (whole.slice(k, DOCUMENTS) for whole in batches for k in range(0, whole.num_rows, DOCUMENTS)):
+            copies, runs, firsts = (batch.column(c) for c in ("copies", "runs", "firsts"))
+            last = np.zeros(batch.num_rows, np.int64)
+            for lists in (copies, runs):
+                stretches = lists.flatten()
+                ends = stretches.field("start").to_numpy().astype(np.int64) + stretches.field("windows").to_numpy()
+                np.maximum.at(last, pc.list_parent_indices(lists).to_numpy(), ends)
+            # The documents lie one behind the other, too far apart for a range to reach the next.
+            places = np.append(0, np.cumsum(last + window + 1))
+            size = int(places[-1])
+            repeated = (_covered(copies, places, size) | _covered(runs, places, size)) & ~_covered(firsts, places, size)
+            at = np.flatnonzero(repeated)
+            new = np.diff(at, prepend=-window - 1) > window
+            begin, end = at[new], at[np.append(new[1:], True)[: len(at)]] + window
+            owner = np.searchsorted(places, begin, "right") - 1
+            docs, first = np.unique(owner, return_index=True)
+            ranges = pa.StructArray.from_arrays([pa.array(begin - places[owner]), pa.array(end - places[owner])], ["from", "to"])
             yield pa.record_batch({
-                "doc_id": pa.array(ids, pa.int64()),
-                "ranges": pa.array(ranges, pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))),
+                "doc_id": batch.column("doc_id").take(pa.array(docs)),
+                "ranges": pa.ListArray.from_arrays(pa.array(np.append(first, len(owner)), pa.int32()), ranges),
             })
     return run
 

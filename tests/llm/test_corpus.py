@@ -8,9 +8,11 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,6 +104,21 @@ def test_words_of_whole_copies_do_not_travel(spark, monkeypatch):
     assert strings == [0]
 
 
+def test_ranges_of_many_documents_take_little_memory():
+    """5,000 documents: 40 compared windows of which all but one are first of their kind, and a copied run."""
+    stretch = pa.struct([("start", pa.int32()), ("windows", pa.int32())])
+    columns = {"copies": [(100, 5)], "runs": [(0, 40)], "firsts": [(k, 1) for k in range(40) if k != 10]}
+    batch = pa.record_batch({"doc_id": pa.array(range(5000), pa.int64())} | {
+        name: pa.array([[{"start": a, "windows": n} for a, n in places]] * 5000, pa.list_(stretch)) for name, places in columns.items()})
+    tracemalloc.start()
+    found = list(repeats._repeated_ranges(20)([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20e6
+    rows = [r for part in found for r in part.to_pylist()]
+    assert rows == [{"doc_id": i, "ranges": [{"from": 10, "to": 30}, {"from": 100, "to": 124}]} for i in range(5000)]
+
+
 def test_similar_groups_keep_no_shingles_with_the_sketches(docs, monkeypatch):
     kept = {}
     monkeypatch.setattr(similarity, "stored", lambda df, purpose: kept.update({purpose: df.dtypes}) or stored(df, purpose))
